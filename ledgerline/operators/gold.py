@@ -144,3 +144,43 @@ def top_customers_per_city(gold: DataFrame, k: int = 10) -> DataFrame:
             "transaction_count",
         )
     )
+
+
+class UnbalancedRefreshError(RuntimeError):
+    """Raised when gold does not add up to silver after a refresh."""
+
+
+def refresh_reconciliation(silver: DataFrame, gold: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
+    """One row comparing silver and gold row counts and amounts.
+
+    Both sides are reduced to one row each; they are combined by a union and
+    a second aggregation, so no join (and no cross product) is needed.
+    """
+    s = silver.agg(
+        F.count(F.lit(1)).alias("silver_rows"),
+        F.sum("amount").alias("silver_amount"),
+    )
+    g = gold.agg(
+        F.count(F.lit(1)).alias("gold_rows"),
+        F.coalesce(F.sum("transaction_count").cast("bigint"), F.lit(0)).cast("bigint").alias(
+            "gold_transactions"
+        ),
+        F.sum("total_amount").alias("gold_amount"),
+    )
+    cols = ["silver_rows", "gold_rows", "gold_transactions", "silver_amount", "gold_amount"]
+    both = s.unionByName(g, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in cols])
+    sa, ga = F.col("silver_amount"), F.col("gold_amount")
+    amounts_equal = (sa.isNull() & ga.isNull()) | (
+        sa.isNotNull()
+        & ga.isNotNull()
+        & (F.abs(sa - ga) <= F.lit(rel_tol) * F.greatest(F.abs(sa), F.abs(ga)))
+    )
+    balanced = (F.col("gold_transactions") == F.col("silver_rows")) & amounts_equal
+    return both.select(*cols, F.coalesce(balanced, F.lit(False)).alias("balanced"))
+
+
+def assert_balanced(report: DataFrame) -> None:
+    """Fail when the one-row reconciliation report is not balanced."""
+    row = report.first()
+    if row is None or not row.balanced:
+        raise UnbalancedRefreshError(f"gold does not add up to silver: {row}")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.bands import activity_band, ticket_band, value_segment
+from ledgerline.functions.text import city_key
 
 
 def _customers() -> Column:
@@ -152,3 +153,12 @@ def city_segment_rollup(gold: DataFrame) -> DataFrame:
     return grouped.select(
         level.alias("level"), "city", "value_segment", "customers", "total_amount"
     )
+
+
+def normalized_city_breakdown(gold: DataFrame) -> DataFrame:
+    """Customers, transactions and amount per city folded for case and spaces."""
+    return gold.groupBy(city_key("city").alias("city_key")).agg(
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("transaction_count").cast("bigint").alias("transactions"),
+        F.sum("total_amount").alias("total_amount"),
+    )

@@ -8,12 +8,20 @@ aggregates movements per account before joining them to their owners.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline import tables
+from ledgerline.operators import activity, audit, movements as mv, quality, sketches
 from ledgerline.operators import gold as gold_ops
 from ledgerline.operators import metrics
 from ledgerline.operators.silver import silver_transactions
+from ledgerline.sources import landing
+
+# Default audit instants for the "as of" reports.
+GRANTS_AS_OF = _dt.datetime(2024, 1, 1, tzinfo=_dt.timezone.utc)
 
 
 def _roles(spark: SparkSession, data_dir: str):
@@ -84,3 +92,224 @@ def metric_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_segment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.city_segment_rollup(gold(spark, data_dir))
+
+
+def normalized_city_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.normalized_city_breakdown(gold(spark, data_dir))
+
+
+def refresh_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-level silver against pre-aggregated gold: two independent paths."""
+    return gold_ops.refresh_reconciliation(silver(spark, data_dir), gold(spark, data_dir))
+
+
+def large_movements(spark: SparkSession, data_dir: str, threshold: float = 10000.0) -> DataFrame:
+    """Silver rows at or above ``threshold``; the filter reaches the movement scan."""
+    return silver(spark, data_dir).where(F.col("amount") >= threshold).select(
+        "transaction_id",
+        "customer_id",
+        "account_id",
+        "transaction_date",
+        "transaction_type",
+        "amount",
+        "city",
+    )
+
+
+# -- movements ------------------------------------------------------------
+
+
+def dedupe_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mv.dedupe_movements(tables.movements(spark, data_dir))
+
+
+def daily_amounts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mv.daily_amounts_by_type(dedupe_movements(spark, data_dir))
+
+
+def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mv.amount_histogram(dedupe_movements(spark, data_dir))
+
+
+def amount_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mv.amount_quantiles_by_type(dedupe_movements(spark, data_dir))
+
+
+def account_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mv.account_running_total(dedupe_movements(spark, data_dir))
+
+
+def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mv.late_arrivals_report(tables.movements(spark, data_dir))
+
+
+def approx_top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mv.approx_top_accounts(tables.movements(spark, data_dir))
+
+
+def dormant_accounts(spark: SparkSession, data_dir: str, idle_days: int = 90) -> DataFrame:
+    return mv.dormant_accounts(tables.accounts(spark, data_dir), tables.movements(spark, data_dir), idle_days)
+
+
+# -- silver activity ----------------------------------------------------------
+
+
+def daily_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.daily_active_customers(*_roles(spark, data_dir))
+
+
+def monthly_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.monthly_customer_activity(*_roles(spark, data_dir))
+
+
+def monthly_city_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.monthly_city_amounts(*_roles(spark, data_dir))
+
+
+def rolling_30_day_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.rolling_30_day_amount(*_roles(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.cohort_retention(*_roles(spark, data_dir))
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.segment_migration(*_roles(spark, data_dir))
+
+
+def type_pivot_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.type_pivot_by_customer(*_roles(spark, data_dir))
+
+
+def customers_without_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.customers_without_movements(*_roles(spark, data_dir))
+
+
+def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.customer_360(*_roles(spark, data_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_amount_quantiles(silver(spark, data_dir))
+
+
+def approx_distinct_customers_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_customers_by_city(*_roles(spark, data_dir))
+
+
+# -- data quality ---------------------------------------------------------------
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.data_quality_report(
+        tables.holders(spark, data_dir), tables.accounts(spark, data_dir), tables.movements(spark, data_dir)
+    )
+
+
+def orphan_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_movements(tables.movements(spark, data_dir), tables.accounts(spark, data_dir))
+
+
+def orphan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_accounts(
+        tables.accounts(spark, data_dir), tables.holders(spark, data_dir), tables.movements(spark, data_dir)
+    )
+
+
+def national_id_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.national_id_check(tables.holders(spark, data_dir))
+
+
+def duplicate_national_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_national_ids(tables.holders(spark, data_dir))
+
+
+def balance_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.balance_categories(tables.accounts(spark, data_dir))
+
+
+def balance_category_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.balance_category_by_city(tables.accounts(spark, data_dir), tables.holders(spark, data_dir))
+
+
+def account_type_mix_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.account_type_mix_by_city(tables.accounts(spark, data_dir), tables.holders(spark, data_dir))
+
+
+# -- access audit ------------------------------------------------------------
+
+
+def current_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.current_grants(tables.grant_log(spark, data_dir))
+
+
+def grants_as_of(spark: SparkSession, data_dir: str, instant=GRANTS_AS_OF) -> DataFrame:
+    return audit.grants_as_of(tables.grant_log(spark, data_dir), instant)
+
+
+def grants_on_object(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.grants_on_object(current_grants(spark, data_dir))
+
+
+def user_entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.user_entitlements(
+        current_grants(spark, data_dir),
+        tables.group_members(spark, data_dir),
+        tables.directory_users(spark, data_dir),
+    )
+
+
+def users_without_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.users_without_access(
+        current_grants(spark, data_dir),
+        tables.group_members(spark, data_dir),
+        tables.directory_users(spark, data_dir),
+    )
+
+
+def redundant_grant_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.redundant_grant_statements(tables.grant_log(spark, data_dir))
+
+
+def unknown_principals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.unknown_principals(
+        tables.grant_log(spark, data_dir),
+        current_grants(spark, data_dir),
+        tables.group_members(spark, data_dir),
+        tables.directory_users(spark, data_dir),
+    )
+
+
+def group_membership_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.group_membership_report(
+        tables.group_members(spark, data_dir), tables.directory_users(spark, data_dir)
+    )
+
+
+# -- landing files -----------------------------------------------------------------
+
+
+def ingest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.ingest_customers(tables.landing_lines(spark, data_dir))
+
+
+def ingest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.ingest_accounts(tables.landing_lines(spark, data_dir))
+
+
+def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.ingest_transactions(tables.landing_lines(spark, data_dir))
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.quarantine_bad_lines(tables.landing_lines(spark, data_dir))
+
+
+def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.landing_file_audit(tables.landing_lines(spark, data_dir))
+
+
+def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction drop files read as one CSV dataset with inferred types."""
+    return landing.csv_scan_inferred(tables.landing_lines(spark, data_dir), landing.TRANSACTIONS.prefix)
