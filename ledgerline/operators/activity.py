@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions import money
 from ledgerline.functions.bands import value_segment
 from ledgerline.functions.text import city_key, month_key, type_key
 from ledgerline.operators.silver import account_owners, clean_movements, silver_activity
@@ -30,7 +31,7 @@ def daily_active_customers(movements, accounts, holders) -> DataFrame:
     return act.groupBy("transaction_date").agg(
         F.count_distinct("customer_id").alias("customers"),
         F.sum("rows").alias("transactions"),
-        F.sum("amount_sum").alias("total_amount"),
+        money.total_of_parts("amt").alias("total_amount"),
     )
 
 
@@ -40,7 +41,7 @@ def monthly_customer_activity(movements, accounts, holders) -> DataFrame:
     )
     return act.groupBy("customer_id", "month").agg(
         F.sum("rows").alias("transactions"),
-        F.sum("amount_sum").alias("total_amount"),
+        money.total_of_parts("amt").alias("total_amount"),
         F.count_distinct("account_id").alias("accounts_used"),
     )
 
@@ -51,7 +52,7 @@ def monthly_city_amounts(movements, accounts, holders) -> DataFrame:
         _dated(movements), accounts, holders, by=[month_key("transaction_date").alias("month")]
     )
     monthly = act.groupBy(city_key("city").alias("city_key"), "month").agg(
-        F.sum("rows").alias("transactions"), F.sum("amount_sum").alias("total_amount")
+        F.sum("rows").alias("transactions"), money.total_of_parts("amt").alias("total_amount")
     )
     w = Window.partitionBy("city_key").orderBy("_m")
     with_prev = monthly.withColumn("_m", _month_index("month")).select(
@@ -74,7 +75,7 @@ def rolling_30_day_amount(movements, accounts, holders, days: int = 30) -> DataF
     """Per customer and active day: that day's amount and the trailing window's."""
     act = silver_activity(_dated(movements), accounts, holders, by=["transaction_date"])
     daily = act.groupBy("customer_id", "transaction_date").agg(
-        F.sum("amount_sum").alias("day_amount"), F.sum("rows").alias("_rows")
+        money.total_of_parts("amt").alias("day_amount"), F.sum("rows").alias("_rows")
     )
     w = (
         Window.partitionBy("customer_id")
@@ -119,14 +120,19 @@ def segment_migration(movements, accounts, holders, first_year: int = 2023, seco
     year = F.year("transaction_date")
     dated = _dated(movements).where(year.isin(first_year, second_year))
     act = silver_activity(dated, accounts, holders, by=[year.alias("year")])
+    def in_year(c: str, y: int):
+        return F.sum(F.when(F.col("year") == y, F.col(c)))
+
     per_customer = act.groupBy("customer_id").agg(
-        F.sum(F.when(F.col("year") == first_year, F.col("rows"))).alias("_r1"),
-        F.sum(F.when(F.col("year") == first_year, F.col("amount_sum"))).alias("_t1"),
-        F.sum(F.when(F.col("year") == second_year, F.col("rows"))).alias("_r2"),
-        F.sum(F.when(F.col("year") == second_year, F.col("amount_sum"))).alias("_t2"),
-    )
-    seg1 = F.when(F.col("_r1") > 0, value_segment("_t1"))
-    seg2 = F.when(F.col("_r2") > 0, value_segment("_t2"))
+        in_year("rows", first_year).alias("_r1"),
+        in_year("amt_x", first_year).alias("t1_x"),
+        in_year("amt_r", first_year).alias("t1_r"),
+        in_year("rows", second_year).alias("_r2"),
+        in_year("amt_x", second_year).alias("t2_x"),
+        in_year("amt_r", second_year).alias("t2_r"),
+    )
+    seg1 = F.when(F.col("_r1") > 0, value_segment(money.total("t1")))
+    seg2 = F.when(F.col("_r2") > 0, value_segment(money.total("t2")))
     return (
         per_customer.select(seg1.alias(f"segment_{first_year}"), seg2.alias(f"segment_{second_year}"))
         .groupBy(f"segment_{first_year}", f"segment_{second_year}")
@@ -144,10 +150,16 @@ def type_pivot_by_customer(movements, accounts, holders) -> DataFrame:
     )
     act = silver_activity(movements, accounts, holders, by=[kind.alias("kind")])
     kinds = ["deposit", "withdrawal", "transfer", "other"]
-    pivot = act.groupBy("customer_id").pivot("kind", kinds).agg(F.sum("amount_sum"))
-    return pivot.select(
+    parts = []
+    for k in kinds:
+        parts += [
+            F.sum(F.when(F.col("kind") == k, F.col("amt_x"))).alias(f"{k}_x"),
+            F.sum(F.when(F.col("kind") == k, F.col("amt_r"))).alias(f"{k}_r"),
+        ]
+    per_customer = act.groupBy("customer_id").agg(*parts)
+    return per_customer.select(
         "customer_id",
-        *[F.coalesce(F.col(k), F.lit(0.0)).alias(f"{k}_amount") for k in kinds],
+        *[F.coalesce(money.total(k), F.lit(0.0)).alias(f"{k}_amount") for k in kinds],
     )
 
 
@@ -173,11 +185,11 @@ def customer_360(movements, accounts, holders) -> DataFrame:
     balance = F.when(~F.isnan("balance"), F.col("balance"))
     owned = acct.groupBy("holder_id").agg(
         F.count_distinct("account_id").alias("accounts"),
-        F.sum(balance).alias("total_balance"),
+        money.exact_sum(balance).alias("total_balance"),
     )
     per_account = clean_movements(movements).groupBy("account_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum("amount").alias("amount_sum"),
+        *money.sum_parts("amount", "amt"),
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
     )
@@ -186,7 +198,7 @@ def customer_360(movements, accounts, holders) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             F.sum("rows").alias("transactions"),
-            F.sum("amount_sum").alias("total_amount"),
+            money.total_of_parts("amt").alias("total_amount"),
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
         )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions import money
 from ledgerline.functions.bands import activity_band, ticket_band, value_segment
 from ledgerline.operators.ordering import with_position
 from ledgerline.operators.silver import silver_activity
@@ -33,7 +34,7 @@ def summarize_activity(activity: DataFrame, keys=GOLD_KEYS) -> DataFrame:
     """Gold from pre-aggregated silver (:func:`silver_activity`)."""
     agg = activity.groupBy(*keys).agg(
         F.sum("rows").alias("_rows"),
-        F.sum("amount_sum").alias("total_amount"),
+        money.total_of_parts("amt").alias("total_amount"),
         F.sum("amount_n").alias("_amount_n"),
     )
     return agg.select(
@@ -50,14 +51,16 @@ def customer_summary(silver: DataFrame) -> DataFrame:
     """Gold from row-level silver rows (e.g. a stored silver table)."""
     agg = silver.groupBy(*GOLD_KEYS).agg(
         F.count("transaction_id").alias("_rows"),
-        F.sum("amount").alias("total_amount"),
-        F.avg("amount").alias("avg_amount"),
+        money.exact_sum("amount").alias("total_amount"),
+        F.count("amount").alias("_amount_n"),
     )
     return agg.select(
         *GOLD_KEYS,
         _checked_int(F.col("_rows")).alias("transaction_count"),
         "total_amount",
-        "avg_amount",
+        F.when(F.col("_amount_n") > 0, F.col("total_amount") / F.col("_amount_n")).alias(
+            "avg_amount"
+        ),
     )
 
 
@@ -158,14 +161,14 @@ def refresh_reconciliation(silver: DataFrame, gold: DataFrame, rel_tol: float =
     """
     s = silver.agg(
         F.count(F.lit(1)).alias("silver_rows"),
-        F.sum("amount").alias("silver_amount"),
+        money.exact_sum("amount").alias("silver_amount"),
     )
     g = gold.agg(
         F.count(F.lit(1)).alias("gold_rows"),
         F.coalesce(F.sum("transaction_count").cast("bigint"), F.lit(0)).cast("bigint").alias(
             "gold_transactions"
         ),
-        F.sum("total_amount").alias("gold_amount"),
+        money.exact_sum("total_amount").alias("gold_amount"),
     )
     cols = ["silver_rows", "gold_rows", "gold_transactions", "silver_amount", "gold_amount"]
     both = s.unionByName(g, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in cols])

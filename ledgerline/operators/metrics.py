@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions import money
 from ledgerline.functions.bands import activity_band, ticket_band, value_segment
 from ledgerline.functions.text import city_key
 
@@ -23,7 +24,7 @@ def _customers() -> Column:
 
 
 def _total_amount() -> Column:
-    return F.sum("total_amount")
+    return money.exact_sum("total_amount")
 
 
 def _transactions() -> Column:
@@ -32,7 +33,7 @@ def _transactions() -> Column:
 
 def _amount_per_customer() -> Column:
     # Divided after aggregating; NULL when there are no customers.
-    return F.try_divide(F.sum("total_amount"), F.count_distinct("customer_id"))
+    return F.try_divide(money.exact_sum("total_amount"), F.count_distinct("customer_id"))
 
 
 def _avg_ticket() -> Column:
@@ -145,7 +146,7 @@ def city_segment_rollup(gold: DataFrame) -> DataFrame:
     grouped = prepared.rollup("city", "value_segment").agg(
         F.grouping_id("city", "value_segment").alias("_gid"),
         F.count_distinct("customer_id").alias("customers"),
-        F.sum("total_amount").alias("total_amount"),
+        money.exact_sum("total_amount").alias("total_amount"),
     )
     level = (
         F.when(F.col("_gid") == 0, "detail").when(F.col("_gid") == 1, "city").otherwise("total")
@@ -160,5 +161,5 @@ def normalized_city_breakdown(gold: DataFrame) -> DataFrame:
     return gold.groupBy(city_key("city").alias("city_key")).agg(
         F.count_distinct("customer_id").alias("customers"),
         F.sum("transaction_count").cast("bigint").alias("transactions"),
-        F.sum("total_amount").alias("total_amount"),
+        money.exact_sum("total_amount").alias("total_amount"),
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions import money
 from ledgerline.functions.text import type_key
 from ledgerline.tables import MOVEMENT_COLUMNS
 
@@ -47,9 +48,11 @@ def daily_amounts_by_type(deduped: DataFrame) -> DataFrame:
         .groupBy("transaction_date", type_key("transaction_type").alias("type_key"))
         .agg(
             F.count(F.lit(1)).alias("movements"),
-            F.sum("amount").alias("total_amount"),
-            F.avg("amount").alias("avg_amount"),
+            money.exact_sum("amount").alias("total_amount"),
+            F.count("amount").alias("_n"),
         )
+        .withColumn("avg_amount", F.when(F.col("_n") > 0, F.col("total_amount") / F.col("_n")))
+        .drop("_n")
     )
 
 
@@ -74,7 +77,7 @@ def amount_histogram(deduped: DataFrame) -> DataFrame:
     return (
         deduped.where(F.col("amount").isNotNull())
         .groupBy(type_key("transaction_type").alias("type_key"), amount_bucket("amount").alias("bucket"))
-        .agg(F.count(F.lit(1)).alias("movements"), F.sum("amount").alias("total_amount"))
+        .agg(F.count(F.lit(1)).alias("movements"), money.exact_sum("amount").alias("total_amount"))
     )
 
 
@@ -134,7 +137,7 @@ def account_running_total(deduped: DataFrame) -> DataFrame:
     daily = (
         deduped.where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
         .groupBy("account_id", "transaction_date")
-        .agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("day_amount"))
+        .agg(F.coalesce(money.exact_sum("amount"), F.lit(0.0)).alias("day_amount"))
     )
     w = (
         Window.partitionBy("account_id")

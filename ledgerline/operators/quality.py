@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions import money
 from ledgerline.functions.bands import balance_category
 from ledgerline.functions.text import (
     account_type_key,
@@ -133,7 +134,7 @@ def account_type_mix_by_city(accounts: DataFrame, holders: DataFrame) -> DataFra
         .groupBy("city_key", account_type_key("account_type").alias("type_key"))
         .agg(
             F.count_distinct("account_id").alias("accounts"),
-            F.sum(balance).alias("total_balance"),
+            money.exact_sum(balance).alias("total_balance"),
         )
     )
 

@@ -27,6 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions import money
 from ledgerline.functions.text import full_name
 from ledgerline.operators.skew import heavy_keys, join_isolating_hot_keys
 
@@ -113,13 +114,13 @@ def silver_transactions(
 
 
 def account_activity(movements: DataFrame, by: Sequence[str | Column] = ()) -> DataFrame:
-    """Movement rows, amount sum and non-NULL amount count per account (and ``by``)."""
+    """Movement rows, exact amount-sum parts and non-NULL amount count per account."""
     return (
         clean_movements(movements)
         .groupBy("account_id", *by)
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.sum("amount").alias("amount_sum"),
+            *money.sum_parts("amount", "amt"),
             F.count("amount").alias("amount_n"),
         )
     )
@@ -134,8 +135,9 @@ def silver_activity(
     """Silver rows pre-aggregated per account owner row and ``by``.
 
     Columns: the owner columns, the ``by`` columns, ``rows`` (silver rows),
-    ``amount_sum`` (sum of non-NULL amounts, NULL if none) and ``amount_n``
-    (number of non-NULL amounts).  Summing these over any grouping of owner
-    and ``by`` columns equals aggregating the silver rows themselves.
+    ``amt_x``/``amt_r`` (exact sum parts of the non-NULL amounts, see
+    :mod:`ledgerline.functions.money`) and ``amount_n`` (non-NULL amounts).
+    Summing these over any grouping of owner and ``by`` columns equals
+    aggregating the silver rows themselves.
     """
     return account_activity(movements, by).join(account_owners(accounts, holders), "account_id")

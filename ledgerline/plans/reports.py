@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import tables
-from ledgerline.operators import activity, audit, movements as mv, quality, sketches
+from ledgerline.operators import activity, audit, clustering, graph, quality, sketches
+from ledgerline.operators import movements as mv
 from ledgerline.operators import gold as gold_ops
 from ledgerline.operators import metrics
 from ledgerline.operators.silver import silver_transactions
@@ -313,3 +314,15 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction drop files read as one CSV dataset with inferred types."""
     return landing.csv_scan_inferred(tables.landing_lines(spark, data_dir), landing.TRANSACTIONS.prefix)
+
+
+# -- segments and links --------------------------------------------------------
+
+
+def kmeans_customer_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Gold customers clustered into ``k`` behavioural segments."""
+    return clustering.kmeans_customer_segments(gold(spark, data_dir), k=k)
+
+
+def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.linked_customer_groups(tables.holders(spark, data_dir))
