@@ -12,8 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field: a quoted run (doubled quotes allowed inside) or anything up to the
-# next comma.  Each match starts at the beginning of the line or at a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]+|"")*"|[^,]*)'
+# next comma.  The line is matched with a comma put in front of it, so every
+# field is preceded by exactly one comma and no match is ever empty.
+FIELD_PATTERN = r',("(?:[^"]+|"")*"|[^,]*)'
 
 # Strict text forms accepted for typed fields (``\z`` is the absolute end, so a
 # stray line terminator never passes).
@@ -36,7 +37,7 @@ def drop_trailing_cr(line: Column | str) -> Column:
 
 def split_fields(line: Column | str) -> Column:
     """Raw fields of a line (quotes still on), split on commas outside quotes."""
-    return F.regexp_extract_all(_col(line), F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:

@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline import tables
 from ledgerline.functions.text import month_key
@@ -119,7 +120,7 @@ def write_silver_by_month(spark: SparkSession, silver: DataFrame, path: str, sta
     """
     rows = silver.select(*SILVER_COLUMNS, month_key("transaction_date").alias("month"))
     replace_partitions(spark, rows, path, ["month"], staging_root)
-    schema = SILVER_TRANSACTIONS.add("month", "string")
+    schema = T.StructType([*SILVER_TRANSACTIONS.fields, T.StructField("month", T.StringType())])
     return spark.read.schema(schema).parquet(path).select(*SILVER_COLUMNS, "month")
 
 
