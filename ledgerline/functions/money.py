@@ -3,15 +3,18 @@
 Floating-point addition is not associative, so a distributed ``sum`` of
 doubles can differ in its last bits between runs and partitionings - enough
 to break exact ties between customers (and so ranks and top-k cut-offs).
-Amounts are therefore summed in two parts:
-
-* ordinary amounts (|x| < 10^12) as ``DECIMAL(18, 6)``, an exact fixed-point
-  sum that Spark keeps on a 64-bit fast path while it fits;
-* anything else (NaN, infinities, absurdly large values) as a double.
-
-The parts are partial aggregates themselves, so they can be summed again at a
-coarser grain; :func:`total` turns them back into one DOUBLE (NULL when every
-amount was NULL).
+Amounts are therefore summed in three parts, all of which are exact:
+
+* ``_i``: the whole part ``floor(x)`` of ordinary amounts (|x| < 10^9), as a
+  64-bit integer sum;
+* ``_f``: their fraction in millionths, ``round((x - floor(x)) * 10^6)``, as a
+  64-bit integer sum;
+* ``_r``: anything else (NaN, infinities, absurdly large values) as a double.
+
+Integer sums are plain code-generated long additions, so this costs about as
+much as a double sum.  The parts are partial aggregates themselves, so they
+can be summed again at a coarser grain; :func:`total` turns them back into
+one DOUBLE (NULL when every amount was NULL).
 """
 
 from __future__ import annotations
@@ -19,51 +22,58 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT_TYPE = "decimal(18,6)"
-EXACT_LIMIT = 1e12
+# Amounts below this magnitude are summed exactly (to a millionth).
+EXACT_LIMIT = 1e9
+MICROS = 1_000_000
+PARTS = ("i", "f", "r")
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def sum_parts(amount: Column | str, name: str) -> list[Column]:
-    """Aggregates ``<name>_x`` (exact part) and ``<name>_r`` (the rest)."""
+def _split(amount: Column | str) -> tuple[Column, Column, Column]:
     x = _col(amount)
     ordinary = F.abs(x) < EXACT_LIMIT
-    return [
-        F.sum(F.when(ordinary, x.cast(EXACT_TYPE))).alias(f"{name}_x"),
-        F.sum(F.when(~ordinary, x)).alias(f"{name}_r"),
-    ]
+    whole = F.floor(x)
+    frac = F.floor((x - whole) * MICROS + 0.5)
+    return (
+        F.when(ordinary, whole.cast("bigint")),
+        F.when(ordinary, frac),
+        F.when(~ordinary, x),
+    )
+
+
+def sum_parts(amount: Column | str, name: str) -> list[Column]:
+    """Aggregates ``<name>_i``, ``<name>_f`` and ``<name>_r`` of ``amount``."""
+    return [F.sum(p).alias(f"{name}_{s}") for p, s in zip(_split(amount), PARTS)]
 
 
 def resum_parts(name: str) -> list[Column]:
     """Sum already-aggregated parts again (same names)."""
-    return [F.sum(f"{name}_x").alias(f"{name}_x"), F.sum(f"{name}_r").alias(f"{name}_r")]
+    return [F.sum(f"{name}_{s}").alias(f"{name}_{s}") for s in PARTS]
 
 
-def total(name: str) -> Column:
-    """The DOUBLE total of parts ``<name>_x`` and ``<name>_r`` (row expression)."""
-    x, r = F.col(f"{name}_x"), F.col(f"{name}_r")
-    return F.when(x.isNull() & r.isNull(), F.lit(None).cast("double")).otherwise(
-        F.coalesce(x.cast("double"), F.lit(0.0)) + F.coalesce(r, F.lit(0.0))
+def _combine(i: Column, f: Column, r: Column) -> Column:
+    exact = i.cast("double") + f.cast("double") / MICROS
+    return (
+        F.when(i.isNull() & r.isNull(), F.lit(None).cast("double"))
+        .when(r.isNull(), exact)
+        .when(i.isNull(), r)
+        .otherwise(exact + r)
     )
 
 
+def total(name: str) -> Column:
+    """The DOUBLE total of already-summed parts (row expression)."""
+    return _combine(*[F.col(f"{name}_{s}") for s in PARTS])
+
+
 def total_of_parts(name: str) -> Column:
     """Aggregate expression: re-sum parts and return the DOUBLE total."""
-    x, r = F.sum(f"{name}_x"), F.sum(f"{name}_r")
-    return F.when(x.isNull() & r.isNull(), F.lit(None).cast("double")).otherwise(
-        F.coalesce(x.cast("double"), F.lit(0.0)) + F.coalesce(r, F.lit(0.0))
-    )
+    return _combine(*[F.sum(f"{name}_{s}") for s in PARTS])
 
 
 def exact_sum(amount: Column | str) -> Column:
     """Aggregate expression: the exact DOUBLE sum of ``amount`` in one step."""
-    x = _col(amount)
-    ordinary = F.abs(x) < EXACT_LIMIT
-    xs = F.sum(F.when(ordinary, x.cast(EXACT_TYPE)))
-    rs = F.sum(F.when(~ordinary, x))
-    return F.when(xs.isNull() & rs.isNull(), F.lit(None).cast("double")).otherwise(
-        F.coalesce(xs.cast("double"), F.lit(0.0)) + F.coalesce(rs, F.lit(0.0))
-    )
+    return _combine(*[F.sum(p) for p in _split(amount)])

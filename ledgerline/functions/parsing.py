@@ -54,6 +54,17 @@ def parse_fields(line: Column | str) -> Column:
     )
 
 
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a let-binding).
+
+    ``body(v)`` may use ``v`` many times; because ``v`` is a lambda variable
+    of a higher-order function, Spark's optimizer cannot inline the
+    expression behind it into each use (as it does with aliased columns
+    when collapsing projections or pushing filters).
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def has_open_quote(line: Column | str) -> Column:
     """True when the line leaves a double quote open (odd number of quotes)."""
     c = _col(line)

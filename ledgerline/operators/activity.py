@@ -125,11 +125,9 @@ def segment_migration(movements, accounts, holders, first_year: int = 2023, seco
 
     per_customer = act.groupBy("customer_id").agg(
         in_year("rows", first_year).alias("_r1"),
-        in_year("amt_x", first_year).alias("t1_x"),
-        in_year("amt_r", first_year).alias("t1_r"),
         in_year("rows", second_year).alias("_r2"),
-        in_year("amt_x", second_year).alias("t2_x"),
-        in_year("amt_r", second_year).alias("t2_r"),
+        *[in_year(f"amt_{s}", first_year).alias(f"t1_{s}") for s in money.PARTS],
+        *[in_year(f"amt_{s}", second_year).alias(f"t2_{s}") for s in money.PARTS],
     )
     seg1 = F.when(F.col("_r1") > 0, value_segment(money.total("t1")))
     seg2 = F.when(F.col("_r2") > 0, value_segment(money.total("t2")))
@@ -153,8 +151,7 @@ def type_pivot_by_customer(movements, accounts, holders) -> DataFrame:
     parts = []
     for k in kinds:
         parts += [
-            F.sum(F.when(F.col("kind") == k, F.col("amt_x"))).alias(f"{k}_x"),
-            F.sum(F.when(F.col("kind") == k, F.col("amt_r"))).alias(f"{k}_r"),
+            F.sum(F.when(F.col("kind") == k, F.col(f"amt_{s}"))).alias(f"{k}_{s}") for s in money.PARTS
         ]
     per_customer = act.groupBy("customer_id").agg(*parts)
     return per_customer.select(

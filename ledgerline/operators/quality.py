@@ -139,31 +139,49 @@ def account_type_mix_by_city(accounts: DataFrame, holders: DataFrame) -> DataFra
     )
 
 
-def _table_checks(df: DataFrame, table: str, key: str, extra: Mapping[str, F.Column]) -> DataFrame:
-    """null_key, repeated_key, exact_repeat and row-level checks for one table.
-
-    Rows are first grouped by all columns (``n`` copies each), which gives the
-    exact repeats and lets every other count be a weighted sum; the repeated
-    key count then groups the distinct rows by key.
+def _table_checks(
+    df: DataFrame,
+    table: str,
+    key: str,
+    extra: Mapping[str, F.Column],
+    orphan: tuple[str, str, DataFrame] | None = None,
+) -> DataFrame:
+    """All checks of one table from a single scan of it.
+
+    Rows are first grouped by all columns (``_n`` copies each, combined
+    map-side), which gives the exact repeats and lets every other count be a
+    weighted sum over the distinct rows: row-level checks in one aggregation,
+    repeated keys by grouping the distinct rows by key, and the orphan check
+    (``(check name, foreign key, parent keys)``) by an anti join of them.
+    The one-row partial results are combined with a union and a final
+    aggregation (no cross join).
     """
     rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    row_level = rows.agg(
-        F.sum("_n").alias("total_rows"),
-        F.sum(F.when(F.col(key).isNull(), F.col("_n"))).alias("null_key"),
-        F.sum(F.col("_n") - 1).alias("exact_repeat"),
-        *[F.sum(F.when(cond, F.col("_n"))).alias(name) for name, cond in extra.items()],
-    )
-    repeated = (
+    parts = [
+        rows.agg(
+            F.sum("_n").alias("total_rows"),
+            F.sum(F.when(F.col(key).isNull(), F.col("_n"))).alias("null_key"),
+            F.sum(F.col("_n") - 1).alias("exact_repeat"),
+            *[F.sum(F.when(cond, F.col("_n"))).alias(name) for name, cond in extra.items()],
+        ),
         rows.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.sum("_n").alias("_k"))
-        .agg(F.sum(F.when(F.col("_k") > 1, F.col("_k"))).alias("repeated_key"))
-    )
+        .agg(F.sum(F.when(F.col("_k") > 1, F.col("_k"))).alias("repeated_key")),
+    ]
     names = ["null_key", "repeated_key", "exact_repeat", *extra]
-    # Two one-row results side by side: union them and take each column's value.
-    both = row_level.unionByName(repeated, allowMissingColumns=True).agg(
-        *[F.max(c).alias(c) for c in ["total_rows", *names]]
-    )
+    if orphan is not None:
+        check, fk, parent_keys = orphan
+        parts.append(
+            rows.where(F.col(fk).isNotNull())
+            .join(parent_keys, fk, "left_anti")
+            .agg(F.sum("_n").alias(check))
+        )
+        names.append(check)
+    both = parts[0]
+    for p in parts[1:]:
+        both = both.unionByName(p, allowMissingColumns=True)
+    both = both.agg(*[F.max(c).alias(c) for c in ["total_rows", *names]])
     stacked = F.explode(
         F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("bad_rows")) for n in names])
     )
@@ -175,23 +193,17 @@ def _table_checks(df: DataFrame, table: str, key: str, extra: Mapping[str, F.Col
     )
 
 
-def _orphan_check(child: DataFrame, parent: DataFrame, fk: str, pk: str, table: str, name: str) -> DataFrame:
-    known = _distinct_keys(parent, pk, fk)
-    bad = child.where(F.col(fk).isNotNull()).select(fk).join(known, fk, "left_anti")
-    return bad.agg(F.count(F.lit(1)).alias("bad_rows")).select(
-        F.lit(table).alias("table_name"),
-        F.lit(name).alias("check_name"),
-        F.col("bad_rows").cast("bigint"),
-        child.select(F.count(F.lit(1))).scalar().cast("bigint").alias("total_rows"),
-    )
-
-
 def data_quality_report(holders: DataFrame, accounts: DataFrame, movements: DataFrame) -> DataFrame:
     """One row per (table, check): rows failing it and the table's row count."""
     checks = [
         _table_checks(holders, "account_holders", "holder_id", {}),
-        _table_checks(accounts, "accounts", "account_id", {}),
-        _orphan_check(accounts, holders, "holder_id", "holder_id", "accounts", "orphan_holder"),
+        _table_checks(
+            accounts,
+            "accounts",
+            "account_id",
+            {},
+            ("orphan_holder", "holder_id", _distinct_keys(holders, "holder_id")),
+        ),
         _table_checks(
             movements,
             "movements",
@@ -202,8 +214,8 @@ def data_quality_report(holders: DataFrame, accounts: DataFrame, movements: Data
                 "unknown_type": F.col("transaction_type").isNotNull()
                 & ~is_known_type("transaction_type"),
             },
+            ("orphan_account", "account_id", _distinct_keys(accounts, "account_id")),
         ),
-        _orphan_check(movements, accounts, "account_id", "account_id", "movements", "orphan_account"),
     ]
     out = checks[0]
     for c in checks[1:]:

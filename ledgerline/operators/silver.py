@@ -135,7 +135,7 @@ def silver_activity(
     """Silver rows pre-aggregated per account owner row and ``by``.
 
     Columns: the owner columns, the ``by`` columns, ``rows`` (silver rows),
-    ``amt_x``/``amt_r`` (exact sum parts of the non-NULL amounts, see
+    ``amt_i``/``amt_f``/``amt_r`` (exact sum parts of the amounts, see
     :mod:`ledgerline.functions.money`) and ``amount_n`` (non-NULL amounts).
     Summing these over any grouping of owner and ``by`` columns equals
     aggregating the silver rows themselves.

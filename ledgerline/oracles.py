@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("ledgerline.operators", "ledgerline.plans")
+_PACKAGES = ("ledgerline.operators", "ledgerline.plans", "ledgerline.sources", "ledgerline.streaming")
 
 
 def oracle_queries() -> dict[str, str]:

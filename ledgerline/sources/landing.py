@@ -24,7 +24,9 @@ from ledgerline.functions.parsing import (
     drop_trailing_cr,
     has_open_quote,
     parse_fields,
+    bind,
     split_fields,
+    unquote,
 )
 
 
@@ -101,9 +103,8 @@ def _field(fields: Column, i: int) -> Column:
     return F.try_element_at(fields, F.lit(i + 1))
 
 
-def _failure(kind: FileKind, text: Column, fields: Column) -> tuple[Column, Column]:
+def _failure(kind: FileKind, text: Column, fields: Column, n: Column) -> tuple[Column, Column]:
     """(reason, field) of the first failed check of a data line of ``kind``."""
-    n = F.size(split_fields(text))
     expected = len(kind.columns)
     checks: list[tuple[Column, str, str | None]] = [
         (has_open_quote(text), "bad_quoting", None),
@@ -140,15 +141,30 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         (F.col("line_no") == 1).alias("is_header"),
     ).withColumn("is_blank", ~F.col("is_header") & (F.col("text") == ""))
     base = base.withColumn("is_data", ~F.col("is_header") & ~F.col("is_blank"))
-    fields = parse_fields(F.col("text"))
-    reason = F.lit(None).cast("string")
-    field = F.lit(None).cast("string")
-    for k in reversed(KINDS):
-        r, f = _failure(k, F.col("text"), fields)
-        is_k = F.col("is_data") & (F.col("kind") == k.name)
-        reason = F.when(is_k, r).otherwise(reason)
-        field = F.when(is_k, f).otherwise(field)
-    return base.withColumn("reason", reason).withColumn("field", field)
+
+    def checks(raw: Column) -> Column:
+        # ``raw`` (the split line) and ``fields`` are bound once per line.
+        def with_fields(fields: Column) -> Column:
+            reason = F.lit(None).cast("string")
+            field = F.lit(None).cast("string")
+            for k in reversed(KINDS):
+                r, f = _failure(k, F.col("text"), fields, F.size(raw))
+                is_k = F.col("kind") == k.name
+                reason = F.when(is_k, r).otherwise(reason)
+                field = F.when(is_k, f).otherwise(field)
+            return F.struct(reason.alias("reason"), field.alias("field"))
+
+        return bind(F.transform(raw, lambda v: F.when(unquote(v) != "", unquote(v))), with_fields)
+
+    verdict = F.when(
+        F.col("is_data") & F.col("kind").isNotNull(), bind(split_fields(F.col("text")), checks)
+    )
+    return (
+        base.withColumn("_v", verdict)
+        .withColumn("reason", F.col("_v.reason"))
+        .withColumn("field", F.col("_v.field"))
+        .drop("_v")
+    )
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
@@ -177,7 +193,8 @@ def parse_kind(lines: DataFrame, kind: FileKind) -> DataFrame:
     data = lines.where(F.col("file_name").startswith(kind.prefix) & (F.col("line_no") != 1)).select(
         "file_name", "line_no", text.alias("_text")
     ).where(F.col("_text") != "")
-    fields = parse_fields(F.col("_text"))
+    data = data.withColumn("_fields", parse_fields(F.col("_text")))
+    fields = F.col("_fields")
     cols = []
     for i, (name, t) in enumerate(kind.columns):
         raw = _field(fields, i)
