@@ -30,6 +30,7 @@ from ledgerline.operators.gold import (
 from ledgerline.operators.movements import dedupe_movements
 from ledgerline.operators.silver import SILVER_COLUMNS, account_activity, account_owners, silver_transactions
 from ledgerline.plans.buckets import BucketedTable
+from ledgerline.plans.stores import EVENT_COLUMNS, CustomerStore, HistoryStore
 from ledgerline.plans.layers import (
     SILVER_TRANSACTIONS,
     Warehouse,
@@ -232,21 +233,19 @@ def incremental_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_holders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the change feed and store the customer table (idempotent)."""
-    run = new_run_dir(spark, "holders")
-    result = changes.upsert_holders(tables.holders(spark, data_dir), tables.holder_updates(spark, data_dir))
-    t = BucketedTable(spark, f"{run}/customers", ["holder_id"])
-    t.write_all(result)
-    return t.read()
+    """Merge the change feed into a stored customer table (idempotent)."""
+    updates = tables.holder_updates(spark, data_dir)
+    store = CustomerStore(spark, new_run_dir(spark, "holders"), tables.holders(spark, data_dir), updates.schema)
+    store.apply(updates)
+    return store.read()
 
 
 def holder_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the customer version history and store it."""
-    run = new_run_dir(spark, "holder-history")
-    history = changes.holder_history(tables.holder_updates(spark, data_dir))
-    t = BucketedTable(spark, f"{run}/history", ["holder_id"])
-    t.write_all(history)
-    return t.read()
+    """Append the feed's versions to a stored history table, closing old ones."""
+    updates = tables.holder_updates(spark, data_dir)
+    store = HistoryStore(spark, new_run_dir(spark, "holder-history"), updates.select(*EVENT_COLUMNS).schema)
+    store.apply(updates)
+    return store.read()
 
 
 def holders_as_of(spark: SparkSession, data_dir: str, instant=HOLDERS_AS_OF) -> DataFrame:

@@ -24,16 +24,16 @@ from pyspark.sql import types as T
 
 from ledgerline import tables
 from ledgerline.functions.text import city_key
-from ledgerline.operators import audit, changes
 from ledgerline.operators.gold import GOLD_COLUMNS
 from ledgerline.operators.movements import latest_version, utc_day
 from ledgerline.operators.silver import account_owners
 from ledgerline.plans.buckets import BucketedTable
 from ledgerline.plans.layers import GOLD_CUSTOMER_SUMMARY
 from ledgerline.plans.refresh import refresh_gold_incrementally
+from ledgerline.plans.stores import EVENT_COLUMNS, CustomerStore, GrantStateStore
 from ledgerline.session import ensure_checkpoint_dir, new_run_dir
 from ledgerline.sources import landing
-from ledgerline.tables import HOLDER_COLUMNS, MOVEMENT_COLUMNS
+from ledgerline.tables import MOVEMENT_COLUMNS
 
 
 def stream_files(spark: SparkSession, pattern: str, schema: T.StructType, max_files_per_trigger: int = 1) -> DataFrame:
@@ -282,34 +282,17 @@ def stream_landing_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def holder_changes_stream(spark: SparkSession, stream: DataFrame, holders: DataFrame, root: str) -> DataFrame:
     """Apply a customer change stream; an older event never overwrites a newer one.
 
-    The latest event per holder is kept in an events table (greatest
-    ``change_seq`` wins, so arrival order does not matter); the customer
-    table is rebuilt only in the buckets of holders a batch touched.
+    Each micro-batch is merged into a :class:`~ledgerline.plans.stores.CustomerStore`
+    starting from ``holders``; only the buckets of holders a batch names are
+    rewritten.
     """
-    ensure_checkpoint_dir(spark)
-    base = holders.where(F.col("holder_id").isNotNull()).select(*HOLDER_COLUMNS).distinct()
-    event_cols = ["holder_id", "change_seq", "op", "changed_at", *changes.HOLDER_VALUES]
-    events = BucketedTable(spark, f"{root}/events", ["holder_id"], schema=stream.select(*event_cols).schema)
-    customers = BucketedTable(
-        spark, f"{root}/customers", ["holder_id"], schema=base.withColumn("origin", F.lit("base")).schema
-    )
-    if not events.exists():
-        events.write_all(_empty_like(spark, stream.select(*event_cols).schema))
-    if not customers.exists():
-        customers.write_all(base.withColumn("origin", F.lit("base")))
+    store = CustomerStore(spark, root, holders, stream.select(*EVENT_COLUMNS).schema)
 
     def batch(df: DataFrame, epoch: int) -> None:
-        incoming = changes.latest_events(df).withColumn("_bucket", events.bucket_of())
-        touched = incoming.select("_bucket").distinct().checkpoint(eager=True)
-        current = events.rows_in_buckets(touched).drop("_bucket")
-        latest = changes.latest_events(current.unionByName(incoming.drop("_bucket"))).checkpoint(eager=True)
-        events.replace_buckets(latest.withColumn("_bucket", events.bucket_of()), touched)
-        in_buckets = base.join(touched, events.bucket_of() == touched["_bucket"], "left_semi")
-        rebuilt = changes.apply_holder_events(in_buckets, latest)
-        customers.replace_buckets(rebuilt.withColumn("_bucket", customers.bucket_of()), touched)
+        store.apply(df)
 
     run_to_completion(stream, batch, f"{root}/checkpoint")
-    return customers.read()
+    return store.read()
 
 
 def stream_holder_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,34 +306,19 @@ def stream_holder_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grant_state_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
-    """Maintain the current grants as permission statements arrive.
+    """Maintain the current grants as permission statements arrive in ``seq`` order.
 
-    Statements are stored keyed by ``seq`` in buckets of their grant; each
-    batch recomputes the current grants of the grant buckets it touched.
+    The stream keeps only the latest action per grant (with its last revoke
+    and the start of the current holding) in a
+    :class:`~ledgerline.plans.stores.GrantStateStore`.
     """
-    ensure_checkpoint_dir(spark)
-    key = audit.GRANT_KEY
-    log = BucketedTable(spark, f"{root}/statements", key, schema=stream.schema)
-    state = BucketedTable(
-        spark, f"{root}/current", key, schema=audit.current_grants(_empty_like(spark, stream.schema)).schema
-    )
-    if not log.exists():
-        log.write_all(_empty_like(spark, stream.schema))
-    if not state.exists():
-        state.write_all(audit.current_grants(_empty_like(spark, stream.schema)))
+    store = GrantStateStore(spark, root)
 
     def batch(df: DataFrame, epoch: int) -> None:
-        incoming = df.withColumn("_bucket", log.bucket_of())
-        touched = incoming.select("_bucket").distinct().checkpoint(eager=True)
-        statements = (
-            log.rows_in_buckets(touched).unionByName(incoming).dropDuplicates(["seq"]).checkpoint(eager=True)
-        )
-        log.replace_buckets(statements, touched)
-        current = audit.current_grants(statements.drop("_bucket"))
-        state.replace_buckets(current.withColumn("_bucket", state.bucket_of()), touched)
+        store.apply(df)
 
     run_to_completion(stream, batch, f"{root}/checkpoint")
-    return state.read()
+    return store.current()
 
 
 def stream_grant_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
