@@ -65,21 +65,21 @@ def join_isolating_hot_keys(
 ) -> DataFrame:
     """``big.join(small, key, how)`` with the ``hot`` keys of ``big`` salted.
 
-    Supports ``inner``, ``left``, ``left_semi`` and ``left_anti``: for each
-    of them a row of ``big`` can only match rows of ``small`` with the same
-    key, so joining hot and other keys separately gives the same rows.
+    Rows of ``big`` with a hot key get a salt from a hash of ``salt_cols``
+    (all other rows get salt 0); rows of ``small`` with a hot key are
+    replicated once per salt value.  One scan and one shuffle join on
+    ``(key, salt)`` then spread each hot key over ``salt_buckets`` tasks.
+    Supports ``inner``, ``left``, ``left_semi`` and ``left_anti``: every row
+    of ``big`` meets exactly one copy of each matching row of ``small``.
     """
     if not hot:
         return big.join(small, key, how)
     hot = list(hot)
     salt_cols = list(salt_cols or big.columns)
     is_hot = F.col(key).isin(hot)
-    not_hot = F.col(key).isNull() | ~is_hot
-
-    salts = F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-    small_hot = small.where(is_hot).withColumn("_salt", salts)
-    big_hot = big.where(is_hot).withColumn("_salt", _salt(salt_cols, salt_buckets))
-    hot_part = big_hot.join(small_hot, [key, "_salt"], how).drop("_salt")
-
-    cold_part = big.where(not_hot).join(small.where(not_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    big_salted = big.withColumn(
+        "_salt", F.when(is_hot, _salt(salt_cols, salt_buckets)).otherwise(F.lit(0)).cast("int")
+    )
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    small_salted = small.withColumn("_salt", F.explode(copies))
+    return big_salted.join(small_salted, [key, "_salt"], how).drop("_salt")
