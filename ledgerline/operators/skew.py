@@ -29,25 +29,20 @@ def heavy_keys(
 ) -> list:
     """Keys holding at least ``support`` of the rows of a sample of ``df``.
 
-    At most ``max_keys`` keys (the heaviest) are returned, so the list
-    collected to the driver has a fixed bound whatever the data size.  The
-    sample is deterministic (seeded), so a re-run finds the same keys.
+    One aggregation over a seeded sample counts its rows and keeps a
+    frequent-items sketch (``approx_top_k``) of the key, merged map-side; at
+    most ``max_keys`` keys come back to the driver, so the list has a fixed
+    bound whatever the data size, and a re-run finds the same keys.
     """
     sample = df.select(key).where(F.col(key).isNotNull()).sample(
         withReplacement=False, fraction=sample_fraction, seed=seed
     )
-    total = sample.count()
-    if total == 0:
+    top = F.call_function("approx_top_k", F.col(key), F.lit(max_keys), F.lit(max(1000, 10 * max_keys)))
+    row = sample.agg(F.count(F.lit(1)).alias("n"), top.alias("top")).first()
+    if row is None or not row["n"]:
         return []
-    rows = (
-        sample.groupBy(key)
-        .count()
-        .where(F.col("count") >= F.lit(max(1.0, support * total)))
-        .orderBy(F.col("count").desc())
-        .limit(max_keys)
-        .collect()
-    )
-    return sorted(r[0] for r in rows)
+    threshold = max(1.0, support * row["n"])
+    return sorted(t["item"] for t in row["top"] if t["count"] >= threshold)
 
 
 def _salt(cols: Sequence[str], buckets: int) -> Column:

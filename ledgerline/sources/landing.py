@@ -156,11 +156,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
         return bind(F.transform(raw, lambda v: F.when(unquote(v) != "", unquote(v))), with_fields)
 
-    verdict = F.when(
+    outcome = F.when(
         F.col("is_data") & F.col("kind").isNotNull(), bind(split_fields(F.col("text")), checks)
     )
     return (
-        base.withColumn("_v", verdict)
+        base.withColumn("_v", outcome)
         .withColumn("reason", F.col("_v.reason"))
         .withColumn("field", F.col("_v.field"))
         .drop("_v")
@@ -314,10 +314,10 @@ def csv_scan_inferred(lines: DataFrame, file_prefix: str) -> DataFrame:
         v = _field(F.col("_f"), i)
         for t in _INFER_ORDER:
             checks.append(F.bool_and(v.isNull() | _fits(v, t)).alias(f"{i}:{t}"))
-    verdict = data.agg(*checks).first()
+    outcome = data.agg(*checks).first()
     types = []
     for i in range(len(names)):
-        chosen = next((t for t in _INFER_ORDER if verdict[f"{i}:{t}"]), "string")
+        chosen = next((t for t in _INFER_ORDER if outcome[f"{i}:{t}"]), "string")
         types.append(chosen)
     cols = []
     for i, (name, t) in enumerate(zip(names, types)):
