@@ -213,3 +213,49 @@ def customer_360(movements, accounts, holders) -> DataFrame:
             "last_date",
         )
     )
+
+
+def late_movement_rows(movements, accounts, holders, close_after_days: int = 7) -> DataFrame:
+    """Joined movement rows that a daily report closing after ``close_after_days``
+    days sets aside: no transaction date (``no_date``), or arrived at or after
+    midnight UTC ``close_after_days + 1`` days after it (``late``), with the delay.
+
+    Rows join to their owners as silver does (no de-duplication), so these
+    are exactly the rows to reprocess into closed days.
+    """
+    arrived_day = F.floor(F.unix_micros("arrived_at") / 86_400_000_000).cast("int")
+    delay = arrived_day - F.unix_date("transaction_date")
+    rows = clean_movements(movements).join(account_owners(accounts, holders), "account_id")
+    reason = F.when(F.col("transaction_date").isNull(), "no_date").when(
+        delay >= close_after_days + 1, "late"
+    )
+    return rows.select(
+        "movement_id",
+        "account_id",
+        "customer_id",
+        city_key("city").alias("city_key"),
+        "transaction_date",
+        "amount",
+        "file_name",
+        "arrived_at",
+        delay.alias("delay_days"),
+        reason.alias("reason"),
+    ).where(F.col("reason").isNotNull())
+
+
+def churned_customers(movements, accounts, holders, inactive_months: int = 3) -> DataFrame:
+    """Customers whose last transaction month lies ``inactive_months`` or more
+    calendar months before the latest month with any transaction.
+
+    Months come from pre-aggregated silver (one row per customer and month);
+    the latest month is a scalar subquery, so no row-level data is gathered.
+    """
+    act = silver_activity(
+        _dated(movements), accounts, holders, by=[month_key("transaction_date").alias("month")]
+    )
+    per_customer = act.groupBy("customer_id").agg(F.max("month").alias("last_active_month"))
+    end = per_customer.select(F.max(_month_index("last_active_month"))).scalar()
+    gap = (end - _month_index("last_active_month")).cast("int")
+    return per_customer.select(
+        "customer_id", "last_active_month", gap.alias("months_inactive")
+    ).where(F.col("months_inactive") >= inactive_months)

@@ -187,6 +187,14 @@ def customers_without_movements(spark: SparkSession, data_dir: str) -> DataFrame
     return activity.customers_without_movements(*_roles(spark, data_dir))
 
 
+def late_movement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.late_movement_rows(*_roles(spark, data_dir))
+
+
+def churned_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.churned_customers(*_roles(spark, data_dir))
+
+
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.customer_360(*_roles(spark, data_dir))
 

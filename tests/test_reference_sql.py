@@ -44,6 +44,8 @@ JOBS = {
     "segment_migration": reports.segment_migration,
     "customers_without_movements": reports.customers_without_movements,
     "customer_360": reports.customer_360,
+    "late_movement_rows": reports.late_movement_rows,
+    "churned_customers": reports.churned_customers,
     "orphan_movements": reports.orphan_movements,
     "orphan_accounts": reports.orphan_accounts,
     "national_id_check": reports.national_id_check,
