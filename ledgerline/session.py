@@ -52,9 +52,11 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs keep their stream checkpoints, lineage checkpoints and scratch tables
-    below it, so it must be storage every executor can reach.
+    below it, so it must be storage every executor can reach.  A folder set
+    at run time with ``SparkContext.setCheckpointDir`` is used when the
+    setting is absent.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "

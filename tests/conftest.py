@@ -30,7 +30,7 @@ def spark():
         shuffle_partitions=8,
     )
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerline-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

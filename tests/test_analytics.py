@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import tables
-from ledgerline.operators import clustering, graph, gold, movements, sketches
+from ledgerline.operators import clustering, graph, gold, movements, quality, sketches
 from ledgerline.operators.silver import silver_activity, silver_transactions
 from ledgerline.operators.skew import heavy_keys, join_isolating_hot_keys
 from ledgerline.plans import reports
@@ -166,3 +167,19 @@ def test_kmeans_recovers_separated_groups(spark):
         by_group.setdefault(r.customer_id % 3, set()).add(r.segment)
     assert all(len(s) == 1 for s in by_group.values())
     assert len(set.union(*by_group.values())) == 3
+
+
+def test_quality_thresholds_fail_or_warn(spark, odd):
+    report = quality.data_quality_report(
+        tables.holders(spark, odd), tables.accounts(spark, odd), tables.movements(spark, odd)
+    )
+    rows = {(r.table_name, r.check_name): r for r in report.collect()}
+    assert len(rows) == 14
+    assert rows[("movements", "null_key")].bad_rows > 0
+    limits = {("movements", "null_key"): 0.0}
+    with pytest.raises(quality.DataQualityError):
+        quality.enforce_quality(report, limits, action="fail")
+    with pytest.warns(UserWarning):
+        problems = quality.enforce_quality(report, limits, action="warn")
+    assert len(problems) == 1
+    assert quality.enforce_quality(report, {("movements", "null_key"): 1.0}) == []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -105,3 +106,19 @@ def test_landing_stream_appends_each_file_once(spark, scratch, sf0001):
     all_lines = tables.landing_lines(spark, sf0001)
     assert _rows(out["transactions"].read()) == _rows(landing.ingest_transactions(all_lines))
     assert _rows(out["quarantine"].read()) == _rows(landing.quarantine_bad_lines(all_lines))
+
+
+def test_closed_days_only_include_days_past_their_window(spark, scratch, sf0001):
+    src = Path(scratch) / "src"
+    src.mkdir()
+    table = pq.read_table(tables.table_path(sf0001, "movements"))
+    # Rows are stored in arrival order: deliver only the first half.
+    delivered = table.slice(0, table.num_rows // 2)
+    _deliver(src, delivered, "arrived_at", 2)
+    a, h = tables.accounts(spark, sf0001), tables.holders(spark, sf0001)
+    root = f"{scratch}/run"
+    all_days = jobs.daily_city_amounts_stream(spark, _stream(spark, src, "movements", sf0001), a, h, root)
+    closed = jobs.closed_daily_city_amounts(spark, root).collect()
+    latest = pc.max(delivered["arrived_at"]).as_py().astimezone(dt.timezone.utc).date()
+    assert closed and len(closed) < all_days.count()
+    assert all(r.transaction_date + dt.timedelta(days=8) <= latest for r in closed)
