@@ -57,7 +57,10 @@ def daily_amounts_by_type(deduped: DataFrame) -> DataFrame:
 
 
 def amount_bucket(amount: Column | str) -> Column:
-    """``negative``, ``zero``, ``<1`` or the power of ten at or below the amount."""
+    """``negative``, ``zero``, ``<1`` or the power of ten at or below the amount.
+
+    NaN and positive infinity have no power of ten and get a NULL bucket.
+    """
     x = F.col(amount) if isinstance(amount, str) else amount
     k = F.floor(F.log10(x))
     # Guard against rounding of log10 near exact powers of ten.
@@ -65,7 +68,8 @@ def amount_bucket(amount: Column | str) -> Column:
     k = F.when(F.pow(F.lit(10.0), k) > x, k - 1).otherwise(k)
     power = F.pow(F.lit(10.0), k).cast("decimal(38,0)").cast("string")
     return (
-        F.when(x < 0, "negative")
+        F.when(F.isnan(x) | (x == float("inf")), F.lit(None).cast("string"))
+        .when(x < 0, "negative")
         .when(x == 0, "zero")
         .when(x < 1, "<1")
         .otherwise(power)

@@ -2,7 +2,10 @@
 
 Rows are partitioned by ``_bucket = pmod(xxhash64(key...), n)``.  An upsert
 reads only the buckets its new rows fall into (partition pruning), merges them
-and rewrites just those partitions with a dynamic partition overwrite.  Each
+and rewrites just those partitions with a dynamic partition overwrite.  Size
+``n`` so a bucket stays around a few hundred MB: a batch touching k buckets
+rewrites k buckets, so with uniformly spread keys a batch larger than ``n``
+rows rewrites the whole table.  Each
 rewritten bucket also gets one marker row (``_live = false``): a bucket whose
 rows all disappeared is then still rewritten, and readers skip markers.
 """

@@ -230,7 +230,8 @@ def replace_partitions(
 
     The new rows are first written to a fresh staging folder, so ``df`` may
     itself read from ``path``; then a dynamic partition overwrite moves them
-    in.  Partitions without new rows keep their files.
+    in.  Partitions without new rows keep their files.  The staging folder,
+    created by this call, is removed once the overwrite has succeeded.
     """
     staging = f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
@@ -241,3 +242,12 @@ def replace_partitions(
         .partitionBy(*partition_cols)
         .parquet(path)
     )
+    _remove_own_folder(spark, staging)
+
+
+def _remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder this module created (Hadoop file system API)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)

@@ -34,12 +34,21 @@ class CustomerStore:
     (distinct rows with a key are kept).
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: DataFrame, event_schema: T.StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        base: DataFrame,
+        event_schema: T.StructType,
+        buckets: int = 64,
+    ):
         self.spark = spark
         self.base = base.where(F.col("holder_id").isNotNull()).select(*HOLDER_COLUMNS).distinct()
-        self.events = BucketedTable(spark, f"{root}/events", ["holder_id"], schema=event_schema)
+        self.events = BucketedTable(spark, f"{root}/events", ["holder_id"], buckets, schema=event_schema)
         customer_schema = self.base.withColumn("origin", F.lit("base")).schema
-        self.customers = BucketedTable(spark, f"{root}/customers", ["holder_id"], schema=customer_schema)
+        self.customers = BucketedTable(
+            spark, f"{root}/customers", ["holder_id"], buckets, schema=customer_schema
+        )
         ensure_checkpoint_dir(spark)
         if not self.events.exists():
             self.events.write_all(_empty(spark, event_schema))
@@ -70,11 +79,13 @@ class HistoryStore:
     out of order.
     """
 
-    def __init__(self, spark: SparkSession, root: str, event_schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, event_schema: T.StructType, buckets: int = 64):
         self.spark = spark
-        self.events = BucketedTable(spark, f"{root}/events", ["holder_id"], schema=event_schema)
+        self.events = BucketedTable(spark, f"{root}/events", ["holder_id"], buckets, schema=event_schema)
         history_schema = changes.holder_history(_empty(spark, event_schema)).schema
-        self.history = BucketedTable(spark, f"{root}/history", ["holder_id"], schema=history_schema)
+        self.history = BucketedTable(
+            spark, f"{root}/history", ["holder_id"], buckets, schema=history_schema
+        )
         ensure_checkpoint_dir(spark)
         if not self.events.exists():
             self.events.write_all(_empty(spark, event_schema))
@@ -115,7 +126,7 @@ class GrantStateStore:
     replayed batch changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         schema = T.StructType(
             [T.StructField(c, T.StringType()) for c in audit.GRANT_KEY]
@@ -127,7 +138,7 @@ class GrantStateStore:
                 T.StructField("granted_at", T.TimestampType()),
             ]
         )
-        self.state = BucketedTable(spark, f"{root}/grant_state", audit.GRANT_KEY, schema=schema)
+        self.state = BucketedTable(spark, f"{root}/grant_state", audit.GRANT_KEY, buckets, schema=schema)
         ensure_checkpoint_dir(spark)
         if not self.state.exists():
             self.state.write_all(_empty(spark, schema))
