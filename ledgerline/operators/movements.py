@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import money
 from ledgerline.functions.text import type_key
+from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.tables import MOVEMENT_COLUMNS
 
 MICROS_PER_DAY = 86_400_000_000
@@ -91,24 +92,54 @@ def _rank_needed(n: Column, percent: int) -> Column:
 
 
 def exact_quantiles(
-    df: DataFrame, group: str, value: str, percents=(50, 90, 99)
+    df: DataFrame, group: str, value: str, percents=(50, 90, 99), partitions: int | None = None
 ) -> DataFrame:
     """Exact inverse-CDF quantiles per group (no interpolation).
 
     The q-quantile is the smallest value whose 1-based position among the
-    group's sorted values is at least ``q * n``.  Values are first counted
-    per (group, value), so the sort that follows handles distinct values
-    only, and it spills to disk instead of holding a group in memory.
+    group's sorted values is at least ``q * n``.  A few groups may hold most
+    rows, so no step sorts a whole group in one task:
+
+    1. values are counted per (group, value), combining map-side;
+    2. the counts are range-partitioned by (group, value), so a large group
+       spans many partitions, and checkpointed so partition ids are stable;
+    3. running counts are computed inside each (partition, group) slice,
+       and a small table of per-slice totals (partitions x groups rows)
+       gives each slice its offset within its group;
+    4. the value whose cumulative count first reaches ``ceil(q * n)`` is
+       picked per group.
     """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w_run = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(group)
-    cum = counts.select(
+    ranged = (
+        counts.repartitionByRange(n_parts, group, value)
+        .withColumn("_p", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    slices = ranged.groupBy("_p", group).agg(F.sum("_c").alias("_s"))
+    w_groups = Window.partitionBy(group).orderBy("_p")
+    offsets = slices.select(
+        "_p",
         group,
+        F.coalesce(
+            F.sum("_s").over(w_groups.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_off"),
+        F.sum("_s").over(Window.partitionBy(group)).alias("_n"),
+    )
+    w_run = Window.partitionBy("_p", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    run = ranged.withColumn("_run", F.sum("_c").over(w_run)).alias("r")
+    off = F.broadcast(offsets.withColumnRenamed("_p", "_op").withColumnRenamed(group, "_og"))
+    # A NULL group is a group of its own, so the groups are matched null-safely.
+    cum = run.join(
+        off, (F.col("_p") == F.col("_op")) & F.col(f"r.{group}").eqNullSafe(F.col("_og"))
+    ).select(
+        F.col(f"r.{group}").alias(group),
         value,
-        F.sum("_c").over(w_run).alias("_cum"),
-        (F.sum("_c").over(w_run) - F.col("_c")).alias("_before"),
-        F.sum("_c").over(w_all).alias("_n"),
+        "_n",
+        (F.col("_off") + F.col("_run")).alias("_cum"),
+        (F.col("_off") + F.col("_run") - F.col("_c")).alias("_before"),
     )
     picks = []
     for p in percents:
