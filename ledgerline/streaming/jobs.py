@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import tables
+from ledgerline.functions import money
 from ledgerline.functions.text import city_key
 from ledgerline.operators.gold import GOLD_COLUMNS
 from ledgerline.operators.movements import latest_version, utc_day
@@ -172,53 +173,82 @@ def daily_city_amounts_stream(
 
     A row is late when it arrives at or after midnight UTC
     ``close_after_days + 1`` days after its transaction date; such rows and
-    rows without a date are written to ``<root>/late``.  Each batch writes
-    its partial sums under its own epoch folder (a replayed batch overwrites
-    its own partials), so the result is the sum of the partials whatever the
-    batch sizes.  :func:`closed_daily_city_amounts` lists only days whose
-    window has closed by the latest arrival seen.
+    rows without a date are written to ``<root>/late``.  Each micro-batch
+    writes, under its own epoch folder (so a replayed batch overwrites its
+    own output):
+
+    * its partial counts and exact amount-sum parts per (day, city);
+    * the latest arrival it saw (the stream's clock);
+    * the days that closed during it - whose deadline lies after the
+      previous clock and not after the new one - with their final totals
+      (``<root>/closed``, read by :func:`closed_daily_city_amounts`).
+
+    Movements arrive in arrival order, so every on-time row of a day is in
+    by the time the day closes.  The returned result sums all partials,
+    whatever the batch sizes.
     """
     owners = account_owners(accounts, holders)
-    deadline_day = F.unix_date("transaction_date") + (close_after_days + 1)
+    days_open = close_after_days + 1
+    deadline_day = F.unix_date("transaction_date") + days_open
 
     def batch(df: DataFrame, epoch: int) -> None:
         rows = (
             df.where(F.col("movement_id").isNotNull() & F.col("account_id").isNotNull())
             .join(owners, "account_id")
-            .withColumn("_late", F.col("transaction_date").isNull() | (utc_day("arrived_at") >= deadline_day))
+            .withColumn(
+                "_late", F.col("transaction_date").isNull() | (utc_day("arrived_at") >= deadline_day)
+            )
+        )
+        rows.where(F.col("_late")).drop("_late").write.mode("overwrite").parquet(
+            f"{root}/late/epoch={epoch}"
         )
-        rows.where(F.col("_late")).drop("_late").write.mode("overwrite").parquet(f"{root}/late/epoch={epoch}")
         partial = (
             rows.where(~F.col("_late"))
             .groupBy("transaction_date", city_key("city").alias("city_key"))
-            .agg(
-                F.count(F.lit(1)).alias("transactions"),
-                F.sum("amount").alias("total_amount"),
-                F.count("amount").alias("_amounts"),
-            )
+            .agg(F.count(F.lit(1)).alias("transactions"), *money.sum_parts("amount", "amt"))
         )
         partial.write.mode("overwrite").parquet(f"{root}/partials/epoch={epoch}")
+        clocks = spark.read.parquet(f"{root}/clock") if epoch > 0 else None
+        before = (
+            clocks.where(F.col("epoch") < epoch).select(F.max("clock")).first()[0]
+            if clocks is not None
+            else None
+        )
         df.agg(F.max("arrived_at").alias("clock")).write.mode("overwrite").parquet(
             f"{root}/clock/epoch={epoch}"
         )
+        now = spark.read.parquet(f"{root}/clock").where(F.col("epoch") <= epoch).select(
+            F.max("clock")
+        ).first()[0]
+        if now is None:
+            return
+        closes = deadline_day <= utc_day(F.lit(now))
+        if before is not None:
+            closes = closes & (deadline_day > utc_day(F.lit(before)))
+        settled = _sum_partials(
+            spark.read.parquet(f"{root}/partials").where(F.col("epoch") <= epoch).where(closes)
+        )
+        settled.write.mode("overwrite").parquet(f"{root}/closed/epoch={epoch}")
 
     run_to_completion(stream, batch, f"{root}/checkpoint")
     return daily_city_amounts(spark, root)
 
 
-def daily_city_amounts(spark: SparkSession, root: str) -> DataFrame:
-    partials = spark.read.parquet(f"{root}/partials")
+def _sum_partials(partials: DataFrame) -> DataFrame:
     return partials.groupBy("transaction_date", "city_key").agg(
         F.sum("transactions").cast("bigint").alias("transactions"),
-        F.when(F.sum("_amounts") > 0, F.sum("total_amount")).alias("total_amount"),
+        money.total_of_parts("amt").alias("total_amount"),
     )
 
 
-def closed_daily_city_amounts(spark: SparkSession, root: str, close_after_days: int = 7) -> DataFrame:
-    """Days whose window closed before the latest arrival seen so far."""
-    clock = spark.read.parquet(f"{root}/clock").select(F.max("clock")).scalar()
-    closed = utc_day(clock) >= F.unix_date("transaction_date") + (close_after_days + 1)
-    return daily_city_amounts(spark, root).where(closed)
+def daily_city_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Per (day, city): all on-time rows seen so far, closed or not."""
+    return _sum_partials(spark.read.parquet(f"{root}/partials"))
+
+
+def closed_daily_city_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """The days emitted as closed so far, with their final totals."""
+    return spark.read.parquet(f"{root}/closed").drop("epoch")
 
 
 def stream_daily_city_amounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,6 +262,19 @@ def stream_daily_city_amounts_job(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def closed_daily_city_amounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily city stream and return the days it emitted as closed."""
+    run = new_run_dir(spark, "stream-closed-days")
+    daily_city_amounts_stream(
+        spark,
+        table_stream(spark, data_dir, "movements"),
+        tables.accounts(spark, data_dir),
+        tables.holders(spark, data_dir),
+        run,
+    )
+    return closed_daily_city_amounts(spark, run)
+
+
 # -- landing files ------------------------------------------------------------
 
 

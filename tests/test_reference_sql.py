@@ -81,6 +81,7 @@ JOBS = {
     "stream_holder_changes": streams.stream_holder_changes_job,
     "stream_landing_files": streams.stream_landing_files_job,
     "stream_daily_city_amounts": streams.stream_daily_city_amounts_job,
+    "closed_daily_city_amounts": streams.closed_daily_city_amounts_job,
 }
 
 SQL = oracle_queries()

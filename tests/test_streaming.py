@@ -112,13 +112,18 @@ def test_closed_days_only_include_days_past_their_window(spark, scratch, sf0001)
     src = Path(scratch) / "src"
     src.mkdir()
     table = pq.read_table(tables.table_path(sf0001, "movements"))
-    # Rows are stored in arrival order: deliver only the first half.
+    # Rows are stored in arrival order: deliver only the first half, in 3 files.
     delivered = table.slice(0, table.num_rows // 2)
-    _deliver(src, delivered, "arrived_at", 2)
+    _deliver(src, delivered, "arrived_at", 3)
     a, h = tables.accounts(spark, sf0001), tables.holders(spark, sf0001)
     root = f"{scratch}/run"
     all_days = jobs.daily_city_amounts_stream(spark, _stream(spark, src, "movements", sf0001), a, h, root)
-    closed = jobs.closed_daily_city_amounts(spark, root).collect()
+    closed = jobs.closed_daily_city_amounts(spark, root)
     latest = pc.max(delivered["arrived_at"]).as_py().astimezone(dt.timezone.utc).date()
-    assert closed and len(closed) < all_days.count()
-    assert all(r.transaction_date + dt.timedelta(days=8) <= latest for r in closed)
+    rows = closed.collect()
+    assert rows and len(rows) < all_days.count()
+    assert all(r.transaction_date + dt.timedelta(days=8) <= latest for r in rows)
+    # Each closed day is emitted once, with the same totals as the final result.
+    assert closed.count() == closed.select("transaction_date", "city_key").distinct().count()
+    final = {(r.transaction_date, r.city_key): tuple(r) for r in all_days.collect()}
+    assert all(final[(r.transaction_date, r.city_key)] == tuple(r) for r in rows)
