@@ -47,6 +47,15 @@ SILVER_COLUMNS = [
 OWNER_COLUMNS = ["account_id", "customer_id", "full_name", "national_id", "account_type", "city"]
 
 
+def drop_empty_rows(df: DataFrame) -> DataFrame:
+    """Rows with at least one value that is neither NULL nor NaN.
+
+    Reads every column, so when a key is required anyway prefer
+    :func:`require_key`, which implies it and lets the scan prune columns.
+    """
+    return df.na.drop(how="all")
+
+
 def require_key(df: DataFrame, key: str) -> DataFrame:
     """Rows whose own key is not NULL (this also removes all-NULL rows)."""
     return df.where(F.col(key).isNotNull())

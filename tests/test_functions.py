@@ -97,3 +97,13 @@ def test_drop_one_trailing_cr(spark):
     df = spark.createDataFrame([("a\r",), ("a\r\r",), ("a",), ("\r",)], "line string")
     got = [r[0] for r in df.select(parsing.drop_trailing_cr("line")).collect()]
     assert got == ["a", "a\r", "a", ""]
+
+
+def test_drop_empty_rows_and_require_key(spark):
+    from ledgerline.operators.silver import drop_empty_rows, require_key
+
+    df = spark.createDataFrame(
+        [(1, 2.0), (None, None), (None, float("nan")), (None, 3.0)], "k bigint, v double"
+    )
+    assert drop_empty_rows(df).count() == 2
+    assert [r.k for r in require_key(df, "k").collect()] == [1]
