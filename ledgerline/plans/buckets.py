@@ -12,7 +12,7 @@ rows all disappeared is then still rewritten, and readers skip markers.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ class BucketedTable:
         buckets: int = 64,
         staging_root: str | None = None,
         schema: T.StructType | None = None,
+        layout: Callable[[], Column] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -37,6 +38,7 @@ class BucketedTable:
         self.buckets = buckets
         self.staging_root = staging_root or f"{self.path}__staging"
         self.schema = schema
+        self.layout = layout
 
     def _stored_schema(self) -> T.StructType | None:
         if self.schema is None:
@@ -48,9 +50,32 @@ class BucketedTable:
         )
 
     def bucket_of(self, df: DataFrame | None = None) -> Column:
+        """The partition of a row: the layout's, or a hash of the key."""
+        if self.layout is not None:
+            return self.layout().cast("int")
         cols = [F.col(k) for k in self.key]
         return F.pmod(F.xxhash64(*cols), F.lit(self.buckets)).cast("int")
 
+    def locate(self, keys: DataFrame) -> DataFrame:
+        """Partitions (``_bucket``) that hold live rows with the given keys.
+
+        With the default hash layout this is computed from the keys alone.
+        With a custom layout a row may sit anywhere, so the stored key
+        column is searched; for a single numeric key the search is first
+        narrowed to the keys' range, which lets Parquet skip row groups
+        whose key range lies outside it.
+        """
+        if self.layout is None:
+            return keys.select(self.bucket_of().alias("_bucket")).distinct()
+        stored = self._raw().where(F.col("_live")).select(*self.key, "_bucket")
+        if len(self.key) == 1:
+            k = self.key[0]
+            lo, hi = keys.agg(F.min(k), F.max(k)).first()
+            if lo is None:
+                return keys.select(F.lit(None).cast("int").alias("_bucket")).limit(0)
+            stored = stored.where(F.col(k).between(lo, hi))
+        return stored.join(keys.select(*self.key).distinct(), self.key, "left_semi").select("_bucket").distinct()
+
     def exists(self) -> bool:
         try:
             self._raw().limit(0).collect()
@@ -97,3 +122,18 @@ class BucketedTable:
         )
         content = live.select(*data_cols, "_bucket", "_live").unionByName(markers)
         replace_partitions(self.spark, content, self.path, ["_bucket"], self.staging_root)
+
+
+def month_layout(date_col: str, key: str, slices: int = 8) -> Callable[[], Column]:
+    """Partition rows by calendar month of ``date_col`` and a hash of ``key``.
+
+    New and corrected movements mostly fall in recent months, so a batch
+    rewrites only those months' partitions instead of every hash bucket.
+    Rows without a date share partition 0..slices-1.
+    """
+
+    def layout() -> Column:
+        month = F.coalesce(F.year(date_col) * 12 + F.month(date_col), F.lit(0))
+        return month * slices + F.pmod(F.xxhash64(F.col(key)), F.lit(slices))
+
+    return layout

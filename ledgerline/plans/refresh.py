@@ -29,7 +29,7 @@ from ledgerline.operators.gold import (
 )
 from ledgerline.operators.movements import dedupe_movements
 from ledgerline.operators.silver import SILVER_COLUMNS, account_activity, account_owners, silver_transactions
-from ledgerline.plans.buckets import BucketedTable
+from ledgerline.plans.buckets import BucketedTable, month_layout
 from ledgerline.plans.stores import EVENT_COLUMNS, CustomerStore, HistoryStore
 from ledgerline.plans.layers import (
     SILVER_TRANSACTIONS,
@@ -144,12 +144,19 @@ def landing_transaction_updates(lines: DataFrame) -> DataFrame:
 
 
 def merge_into_movements(spark: SparkSession, table: BucketedTable, source: DataFrame) -> DataFrame:
-    """Upsert ``source`` into the stored movements, rewriting only touched buckets.
+    """Upsert ``source`` into the stored movements, rewriting only touched partitions.
 
-    Returns the source ids' previous account ids (for incremental refreshes).
+    Touched are the partitions the source rows belong to and those holding
+    earlier versions of their ids.  Returns the merged table read back.
     """
+    ensure_checkpoint_dir(spark)
     src = source.withColumn("_bucket", table.bucket_of())
-    touched = src.select("_bucket").distinct()
+    touched = (
+        src.select("_bucket")
+        .unionByName(table.locate(source.select("movement_id")))
+        .distinct()
+        .checkpoint(eager=True)
+    )
     current = table.rows_in_buckets(touched)
     merged = changes.merge_transactions(current.drop("_bucket"), source)
     table.replace_buckets(merged.withColumn("_bucket", table.bucket_of()), touched)
@@ -157,8 +164,12 @@ def merge_into_movements(spark: SparkSession, table: BucketedTable, source: Data
 
 
 def stored_movements(spark: SparkSession, path: str, movements: DataFrame) -> BucketedTable:
-    """Store de-duplicated movements as the merge target (origin ``movements``)."""
-    t = BucketedTable(spark, path, ["movement_id"])
+    """Store de-duplicated movements as the merge target (origin ``movements``).
+
+    The table is laid out by transaction month, so merging recent
+    deliveries rewrites recent months only.
+    """
+    t = BucketedTable(spark, path, ["movement_id"], layout=month_layout("transaction_date", "movement_id"))
     deduped = dedupe_movements(movements).select(
         *changes.MERGED_COLUMNS[:-1], F.lit("movements").alias("origin")
     )

@@ -28,7 +28,7 @@ from ledgerline.functions.text import city_key
 from ledgerline.operators.gold import GOLD_COLUMNS
 from ledgerline.operators.movements import latest_version, utc_day
 from ledgerline.operators.silver import account_owners
-from ledgerline.plans.buckets import BucketedTable
+from ledgerline.plans.buckets import BucketedTable, month_layout
 from ledgerline.plans.layers import GOLD_CUSTOMER_SUMMARY
 from ledgerline.plans.refresh import refresh_gold_incrementally
 from ledgerline.plans.stores import EVENT_COLUMNS, CustomerStore, GrantStateStore
@@ -74,6 +74,13 @@ def _empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def movement_store(spark: SparkSession, path: str, schema: T.StructType) -> BucketedTable:
+    """De-duplicated movements laid out by transaction month (see ``month_layout``)."""
+    return BucketedTable(
+        spark, path, ["movement_id"], schema=schema, layout=month_layout("transaction_date", "movement_id")
+    )
+
+
 def upsert_movements(table: BucketedTable, batch: DataFrame) -> DataFrame:
     """Merge a batch into the de-duplicated movements; returns the touched rows' old state.
 
@@ -82,7 +89,12 @@ def upsert_movements(table: BucketedTable, batch: DataFrame) -> DataFrame:
     """
     incoming = latest_version(batch.select(*MOVEMENT_COLUMNS)).select(*MOVEMENT_COLUMNS)
     incoming = incoming.withColumn("_bucket", table.bucket_of())
-    touched = incoming.select("_bucket").distinct()
+    touched = (
+        incoming.select("_bucket")
+        .unionByName(table.locate(incoming.select("movement_id")))
+        .distinct()
+        .checkpoint(eager=True)
+    )
     current = table.rows_in_buckets(touched).select(*MOVEMENT_COLUMNS)
     ids = incoming.select("movement_id")
     changed_accounts = (
@@ -102,7 +114,7 @@ def ingest_movements_stream(
 ) -> DataFrame:
     """Keep a de-duplicated movements table current from a movement stream."""
     ensure_checkpoint_dir(spark)
-    table = BucketedTable(spark, table_path, ["movement_id"], schema=stream.select(*MOVEMENT_COLUMNS).schema)
+    table = movement_store(spark, table_path, stream.select(*MOVEMENT_COLUMNS).schema)
     if not table.exists():
         table.write_all(_empty_like(spark, stream.select(*MOVEMENT_COLUMNS).schema))
 
@@ -133,9 +145,7 @@ def customer_summary_stream(
     customers owning an account whose movements changed are recomputed.
     """
     ensure_checkpoint_dir(spark)
-    moves = BucketedTable(
-        spark, f"{root}/movements", ["movement_id"], schema=stream.select(*MOVEMENT_COLUMNS).schema
-    )
+    moves = movement_store(spark, f"{root}/movements", stream.select(*MOVEMENT_COLUMNS).schema)
     gold = BucketedTable(spark, f"{root}/gold", ["customer_id"], schema=GOLD_CUSTOMER_SUMMARY)
     if not moves.exists():
         moves.write_all(_empty_like(spark, stream.select(*MOVEMENT_COLUMNS).schema))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from ledgerline import tables
 from ledgerline.operators import audit, changes
 from ledgerline.plans.stores import EVENT_COLUMNS, CustomerStore, GrantStateStore, HistoryStore
+from ledgerline.streaming.jobs import movement_store, upsert_movements
 
 
 def _rows(df):
@@ -42,3 +45,32 @@ def test_grant_store_in_seq_order_with_replay(spark, scratch, sf0001):
     store.apply(second)
     store.apply(log)
     assert _rows(store.current()) == _rows(audit.current_grants(log))
+
+
+def test_movement_store_moves_corrected_rows_between_months(spark, scratch):
+    schema = "movement_id bigint, account_id bigint, transaction_date date, transaction_type string, amount double, file_name string, arrived_at timestamp"
+    t0 = dt.datetime(2024, 1, 6, 12, tzinfo=dt.timezone.utc)
+    first = spark.createDataFrame(
+        [
+            (1, 10, dt.date(2024, 1, 5), "Retiro", 5.0, "a.csv", t0),
+            (2, 10, dt.date(2024, 1, 5), "Retiro", 7.0, "a.csv", t0 + dt.timedelta(days=3)),
+            (3, 11, None, None, None, "a.csv", t0),
+        ],
+        schema,
+    )
+    # Made-up re-deliveries: id 1 corrected into March, id 2 re-sent with an older arrival.
+    second = spark.createDataFrame(
+        [
+            (1, 10, dt.date(2024, 3, 10), "Retiro", 6.0, "b.csv", t0 + dt.timedelta(days=1)),
+            (2, 10, dt.date(2024, 2, 1), "Retiro", 9.0, "b.csv", t0),
+        ],
+        schema,
+    )
+    store = movement_store(spark, f"{scratch}/m", first.schema)
+    store.write_all(spark.createDataFrame([], first.schema))
+    upsert_movements(store, first)
+    changed = {r.account_id for r in upsert_movements(store, second).collect()}
+    got = {r.movement_id: (r.transaction_date, r.amount) for r in store.read().collect()}
+    assert got == {1: (dt.date(2024, 3, 10), 6.0), 2: (dt.date(2024, 1, 5), 7.0), 3: (None, None)}
+    assert changed == {10}
+    assert store.read().count() == 3
