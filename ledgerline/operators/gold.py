@@ -96,9 +96,12 @@ def gold_sorted(gold: DataFrame) -> DataFrame:
 
     Highest total first, NULL totals last, then customer id, name and city.
     Positions are assigned with a distributed sort (no single-task window).
+    The rows stay in their range-ordered partitions (the offsets are joined
+    by broadcast, which keeps partitions), so sorting inside each partition
+    returns them in position order without a second shuffle.
     """
     ranked = with_position(gold, report_order(), "position")
-    return ranked.select("position", *GOLD_COLUMNS).orderBy("position")
+    return ranked.select("position", *GOLD_COLUMNS).sortWithinPartitions("position")
 
 
 def customer_ranking(gold: DataFrame, n: int = 100) -> DataFrame:
