@@ -9,10 +9,11 @@ they do not enforce it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import normalized_action
+from ledgerline.operators.neighbours import with_neighbour
 
 GRANT_KEY = ["principal", "privilege", "object_type", "object_name"]
 GRANT_COLUMNS = GRANT_KEY + ["granted_seq", "granted_at"]
@@ -107,9 +108,8 @@ def users_without_access(
 
 def redundant_grant_statements(grant_log: DataFrame) -> DataFrame:
     """Statements that changed nothing: re-grants and revokes of what was not held."""
-    st = _statements(grant_log)
-    w = Window.partitionBy(*GRANT_KEY).orderBy("seq")
-    prev = F.lag("action").over(w)
+    st = with_neighbour(_statements(grant_log), GRANT_KEY, "seq", ["action"], "previous")
+    prev = F.col("prev_action")
     kind = (
         F.when((F.col("action") == "GRANT") & (prev == "GRANT"), "regrant")
         .when((F.col("action") == "REVOKE") & (prev.isNull() | (prev != "GRANT")), "noop_revoke")

@@ -9,9 +9,10 @@ streaming jobs rely on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.neighbours import with_neighbour
 from ledgerline.tables import HOLDER_COLUMNS
 
 HOLDER_VALUES = HOLDER_COLUMNS[1:]
@@ -55,18 +56,19 @@ def holders_as_of(updates: DataFrame, instant) -> DataFrame:
 def holder_history(updates: DataFrame) -> DataFrame:
     """One version per update event, valid until the holder's next event.
 
-    Windows are per holder over its own events (a handful per holder), after
-    exact repeats are dropped.
+    Exact repeats are dropped first; each event's successor is found over a
+    range-partitioned sort, so even a holder with a huge number of events is
+    spread over several tasks.
     """
     events = updates.where(F.col("holder_id").isNotNull()).distinct()
-    w = Window.partitionBy("holder_id").orderBy("change_seq")
+    events = with_neighbour(events, ["holder_id"], "change_seq", ["changed_at"], "next", "next_")
     versions = events.select(
         "holder_id",
         "change_seq",
         "op",
         *HOLDER_VALUES,
         F.col("changed_at").alias("valid_from"),
-        F.lead("changed_at").over(w).alias("valid_to"),
+        F.col("next_changed_at").alias("valid_to"),
     )
     return versions.where(F.col("op") == "U").select(
         "holder_id",

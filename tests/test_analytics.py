@@ -6,10 +6,12 @@ import math
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerline import tables
 from ledgerline.operators import clustering, graph, gold, movements, quality, sketches
+from ledgerline.operators.neighbours import with_neighbour
 from ledgerline.operators.silver import silver_activity, silver_transactions
 from ledgerline.operators.skew import heavy_keys, join_isolating_hot_keys
 from ledgerline.plans import reports
@@ -183,3 +185,16 @@ def test_quality_thresholds_fail_or_warn(spark, odd):
         problems = quality.enforce_quality(report, limits, action="warn")
     assert len(problems) == 1
     assert quality.enforce_quality(report, {("movements", "null_key"): 1.0}) == []
+
+
+def test_neighbours_match_window_lag_and_lead_across_partitions(spark):
+    rng = random.Random(9)
+    # One key holds most rows, so it spans several range partitions.
+    rows = [("hot" if rng.random() < 0.7 else f"k{rng.randint(0, 20)}", i, rng.random()) for i in range(2000)]
+    rows += [(None, 5000, 1.0), (None, 5001, 2.0)]
+    df = spark.createDataFrame(rows, "k string, s bigint, v double")
+    w = Window.partitionBy("k").orderBy("s")
+    want = df.select("k", "s", "v", F.lag("v").over(w).alias("prev_v"), F.lead("v").over(w).alias("next_v"))
+    got = with_neighbour(df, ["k"], "s", ["v"], "previous", partitions=6)
+    got = with_neighbour(got, ["k"], "s", ["v"], "next", "next_", partitions=6)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
