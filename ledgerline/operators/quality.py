@@ -139,7 +139,7 @@ def account_type_mix_by_city(accounts: DataFrame, holders: DataFrame) -> DataFra
     )
 
 
-def _table_checks(
+def _table_rule_counts(
     df: DataFrame,
     table: str,
     key: str,
@@ -196,15 +196,15 @@ def _table_checks(
 def data_quality_report(holders: DataFrame, accounts: DataFrame, movements: DataFrame) -> DataFrame:
     """One row per (table, check): rows failing it and the table's row count."""
     checks = [
-        _table_checks(holders, "account_holders", "holder_id", {}),
-        _table_checks(
+        _table_rule_counts(holders, "account_holders", "holder_id", {}),
+        _table_rule_counts(
             accounts,
             "accounts",
             "account_id",
             {},
             ("orphan_holder", "holder_id", _distinct_keys(holders, "holder_id")),
         ),
-        _table_checks(
+        _table_rule_counts(
             movements,
             "movements",
             "movement_id",
