@@ -205,7 +205,9 @@ def refresh_gold_incrementally(
         .distinct()
     )
     their_accounts = owners.join(affected, "customer_id", "left_semi")
-    fresh = summarize_activity(account_activity(movements_after).join(their_accounts, "account_id"))
+    # Only movements of the affected customers' accounts are aggregated.
+    relevant = movements_after.join(their_accounts.select("account_id").distinct(), "account_id", "left_semi")
+    fresh = summarize_activity(account_activity(relevant).join(their_accounts, "account_id"))
     touched = affected.select(gold.bucket_of().alias("_bucket")).distinct()
     kept = gold.rows_in_buckets(touched).join(affected, "customer_id", "left_anti")
     new_rows = kept.unionByName(fresh.withColumn("_bucket", gold.bucket_of()))
