@@ -151,7 +151,7 @@ def linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percen
         sets.select(F.col("set").alias(x), F.col("size").alias(f"{x}_size"), F.col("spread").alias(f"{x}_spread"))
         for x in "ab"
     )
-    common = F.aggregate(F.zip_with("a_spread", "b_spread", F.least), F.lit(0), lambda total, n: total + n)
+    common = F.aggregate(F.zip_with("a_spread", "b_spread", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
     pairs = tables.stored(
         pairs.join(a, "a")
         .join(b, "b")
