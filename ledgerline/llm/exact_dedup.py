@@ -77,6 +77,17 @@ def duplicate_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     )
 
 
+def without_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
+    """The rows of ``docs`` whose text no other kept row has, with all their columns."""
+    copies = duplicate_groups(docs, keep).where("not kept").select(
+        F.col("doc_id").alias("id"), F.unhex("text_sha256").alias("text_digest")
+    )
+    rows = docs.select(F.struct("*").alias("row"))
+    digest = F.unhex(F.sha2(fold_ascii(F.coalesce(F.col("row.text").cast("string"), F.lit(""))), 256))
+    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (digest == F.col("text_digest"))
+    return rows.join(tables.broadcast_if_small(tables.stored(copies, "copies")), same, "left_anti").select("row.*")
+
+
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies among all ``documents``; of equal texts the largest id stays."""
     return duplicate_groups(tables.read(spark, data_dir, "documents"), keep="largest")

@@ -186,11 +186,11 @@ def ordered(a: Column, b: Column) -> list[Column]:
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
+    """``doc_id, n_shingles, component_id, text_key`` for every row of ``docs`` (``doc_id, text``).
 
     Two documents link if their sets of ``size``-word n-grams have a Jaccard
     similarity of at least ``percent`` / 100; ``component_id`` is the smallest
-    id that links reach.  Words are compared with A-Z in lower case.  A shorter
+    id that links reach, and ``text_key`` a hash of the text.  Words are compared with A-Z in lower case.  A shorter
     text is one n-gram.  Texts that are null or without words have none and
     link with nothing.  Repeated rows are each returned.
     """
@@ -250,18 +250,28 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     ).select(F.col("node").alias("group"), F.col("label").alias("merged"))
 
     placed = (
-        rows.select("doc_id", "size", "set")
+        rows.select("doc_id", "text_key", "size", "set")
         .join(labels, F.col("set") == F.col("node"), "left")
         .withColumn("group", F.coalesce("label", "set"))
         .join(merged, "group", "left")
-        .select("doc_id", "size", F.coalesce("merged", "group").alias("group"))
+        .select("doc_id", "text_key", "size", F.coalesce("merged", "group").alias("group"))
     )
     smallest = placed.groupBy(F.col("group").alias("g")).agg(F.min("doc_id").alias("first"))
     return placed.join(smallest, F.col("group") == F.col("g"), "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id")
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id"), "text_key"
     )
 
 
+def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` with the smallest id of their group, with all their columns."""
+    others = near_duplicates(docs, size, percent).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    others = tables.stored(others.select(F.col("doc_id").alias("id"), "text_key"), "near-copies")
+    rows = docs.select(F.struct("*").alias("row"))
+    key = F.xxhash64(F.col("row.text").cast("string"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (key == F.col("text_key"))
+    return rows.join(tables.broadcast_if_small(others), same, "left_anti").select("row.*")
+
+
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of ``documents`` linked by 85 % of their 4-word n-grams."""
     return near_duplicates(tables.read(spark, data_dir, "documents"), size=4, percent=85)

@@ -6,8 +6,9 @@ character of a suspicious word stands for a few letters, or for none, and the
 most likely way through this lattice is found under a model of letter
 sequences counted over the whole corpus (Viterbi).
 
-The restored words are then scored by what labelled documents taught about
-words and beginnings of words, so inflected forms count like known ones.
+The restored words are then judged by what labelled documents taught about
+words and beginnings of words, so inflected forms count like known ones.  How
+much they tell in all, and how densely, gives the score.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -54,7 +55,7 @@ BEGINNINGS = (4, 5, 6)
 #: A feature needs about this many toxic documents before it outweighs a doubt.
 DOUBT = 9
 #: Features less telling than this are left out.
-LEAST_TELLING = 0.4
+LEAST_TELLING = 0.3
 
 #: Distinct words that a task remembers before it starts afresh.
 REMEMBERED = 500_000
@@ -73,10 +74,9 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size**3, np.int64)
         for batch in batches:
-            for text in batch.column("text"):
-                read = f"  {(text.as_py() or '').lower()} ".encode("latin-1", "replace")
-                at = index[np.frombuffer(read, np.uint8)]
-                counts += np.bincount((at[:-2] * size + at[1:-1]) * size + at[2:], minlength=len(counts))
+            texts = "  ".join(["", *(x or "" for x in batch.column("text").to_pylist()), ""])
+            at = index[np.frombuffer(texts.lower().encode("latin-1", "replace"), np.uint8)]
+            counts += np.bincount((at[:-2] * size + at[1:-1]) * size + at[2:], minlength=len(counts))
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["at", "n"])
 
@@ -142,8 +142,9 @@ def features(word: str) -> list[str]:
 def learn(labelled: DataFrame, model: np.ndarray) -> dict[str, float]:
     """How surely each feature tells a toxic document, from ``text, toxic``.
 
-    A feature counts once for each different word before it, up to 64, so that
-    copies of one document teach no more than the document does.
+    A word counts once for each different word before it, so that copies of one
+    document teach no more than the document does.  A beginning counts once for
+    each different word that starts so, or else the word itself says it all.
     """
     shared = labelled.sparkSession.sparkContext.broadcast(model)
 
@@ -160,11 +161,11 @@ def learn(labelled: DataFrame, model: np.ndarray) -> dict[str, float]:
                 context = {}
                 for word, before in seen.items():
                     for feature in features(word):
-                        context.setdefault(feature, 1 << xxhash.xxh32_intdigest(before) % 63)
-                for feature, bits in context.items():
+                        context.setdefault(feature, before if feature[0] == "=" else word)
+                for feature, other in context.items():
                     counts = found[feature]
                     counts[0 if toxic else 1] += 1
-                    counts[2] |= bits if toxic else 0
+                    counts[2] |= 1 << xxhash.xxh32_intdigest(other) % 63 if toxic else 0
         rows = [(feature, *counts) for feature, counts in found.items()]
         names = ["feature", "toxic", "clean", "contexts"]
         columns = zip(*rows) if rows else ([], [], [], [])
@@ -184,12 +185,56 @@ def learn(labelled: DataFrame, model: np.ndarray) -> dict[str, float]:
     return {row.feature: row.telling for row in telling.where(F.col("telling") >= LEAST_TELLING).collect()}
 
 
-def held_out(doc_id) -> F.Column:
+class Signals:
+    """What the words of a text tell: how much in all, how densely, and the length."""
+
+    def __init__(self, model: np.ndarray, telling: dict[str, float]):
+        self.reader, self.telling, self.known = Reader(model), telling, {}
+
+    def of_piece(self, piece: str) -> float:
+        if piece not in self.known:
+            found = (self.telling.get(f, 0.0) for word in self.reader[piece] for f in features(word))
+            self.known[piece] = max(found, default=0.0)
+        return self.known[piece]
+
+    def of(self, text: str | None) -> list[float]:
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        pieces = self.reader.pieces(text)
+        total = sum(map(self.of_piece, pieces))
+        return [1.0, math.log1p(total), math.log1p(1000 * total / (len(pieces) + 20)), math.log1p(len(pieces))]
+
+
+def logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Coefficients of a slightly damped logistic regression, by Newton's method."""
+    weights, damping = np.zeros(x.shape[1]), 0.1 * np.eye(x.shape[1])
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-x @ weights))
+        slope = x.T @ (y - chance) - damping @ weights
+        weights += np.linalg.solve((x.T * (chance * (1 - chance))) @ x + damping, slope)
+    return weights
+
+
+def signals(labelled: DataFrame, model: np.ndarray, telling: dict[str, float]) -> tuple[np.ndarray, np.ndarray]:
+    """Signals and labels of the training documents."""
+    shared = labelled.sparkSession.sparkContext.broadcast((model, telling))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Signals(*shared.value)
+        for batch in batches:
+            rows = pa.array([found.of(text.as_py()) for text in batch.column("text")], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([rows, batch.column("toxic")], ["x", "toxic"])
+
+    rows = labelled.select("text", "toxic").mapInArrow(run, "x array<double>, toxic double").toArrow()
+    return np.array(rows["x"].to_pylist() or np.zeros((0, 4))), rows["toxic"].to_numpy()
+
+
+def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % FOLDS == 0, F.lit(False))
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, dict[str, float]]:
-    """The letter model of ``docs`` and the features of their labelled rows.
+def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, dict[str, float], np.ndarray]:
+    """The letter model of ``docs``, the telling features, and the weights of their signals.
 
     Labels are ``doc_id, toxic``.  Held-out documents and null labels are not
     used; of the others, ``TRAINING_ROWS`` at most, chosen by a hash.
@@ -198,40 +243,31 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, dict[str, float
     model = letter_model(docs)
     chosen = (
         labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-        .select("doc_id", "toxic")
+        .select("doc_id", F.col("toxic").cast("double").alias("toxic"))
         .dropDuplicates(["doc_id"])
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(TRAINING_ROWS)
     )
-    return model, learn(docs.join(F.broadcast(chosen), "doc_id"), model)
+    labelled = tables.stored(docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled")
+    telling = learn(labelled, model)
+    return model, telling, logistic(*signals(labelled, model, telling))
 
 
-def score(docs: DataFrame, model: np.ndarray, telling: dict[str, float]) -> DataFrame:
+def score(docs: DataFrame, model: np.ndarray, telling: dict[str, float], weights: np.ndarray) -> DataFrame:
     """``row, score`` for every row of ``docs``; ``row`` holds all its columns.
 
-    The score is the chance that any word of the text is toxic, taking words as
-    independent.  Only ``text`` is read; null and empty texts score 0.
+    The score is the estimated chance that the text is toxic.  Only ``text`` is
+    read; a null text counts as empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model, telling))
+    shared = docs.sparkSession.sparkContext.broadcast((model, telling, weights))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, telling = shared.value
-        reader, harmless = Reader(model), {}
-
-        def clean(piece: str) -> float:
-            if piece not in harmless:
-                known = [telling.get(f, 0.0) for word in reader[piece] for f in features(word)]
-                harmless[piece] = 1 - max(known, default=0.0)
-            return harmless[piece]
-
+        *model, weights = shared.value
+        found = Signals(*model)
         for batch in batches:
-            scores = []
-            for text in batch.column("text"):
-                pieces = set(reader.pieces(text.as_py()))
-                if not reader:
-                    harmless.clear()
-                scores.append(1 - math.prod(map(clean, pieces)))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(scores, pa.float64())], ["row", "score"])
+            x = np.array([found.of(text.as_py()) for text in batch.column("text")]).reshape(-1, len(weights))
+            scores = 1 / (1 + np.exp(-np.clip(x @ weights, -500, 500)))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(scores)], ["row", "score"])
 
     rows = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
     schema = StructType([rows.schema["row"]]).add("score", DoubleType())
