@@ -13,6 +13,7 @@ unsigned 32-bit integers.
 from __future__ import annotations
 
 import base64
+import functools
 import re
 from collections.abc import Iterator
 
@@ -39,6 +40,8 @@ STRETCH = rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
 
 #: Distinct stretches that a task remembers before it starts afresh.
 REMEMBERED = 500_000
+#: Bytes from which a word is merged pass by pass.
+LONG_WORD = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -47,30 +50,40 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one word.
+    """Ids of one word: the adjacent pair with the lowest rank merges, time and again."""
+    if len(word) > LONG_WORD:
+        return merge_long(word, ranks)
+    parts, none = [word[i : i + 1] for i in range(len(word))], len(ranks)
+    pairs = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
+    while pairs and (lowest := min(pairs)) < none:
+        at = pairs.index(lowest)
+        parts[at] += parts.pop(at + 1)
+        del pairs[at]
+        if at:
+            pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], none)
+        if at < len(pairs):
+            pairs[at] = ranks.get(parts[at] + parts[at + 1], none)
+    return [ranks[part] for part in parts]
+
 
-    All occurrences of the lowest-ranked pair merge in one pass.  That equals
-    merging them one by one, because a trained vocabulary ranks every piece
-    after the pieces it is made of.
+def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same for long words: all occurrences of the lowest pair merge in one pass.
+
+    The result is the same, because a trained vocabulary ranks every piece after
+    the pieces it is made of: no merge makes a pair of a lower rank.
     """
-    parts = [word[i : i + 1] for i in range(len(word))]
-    none = len(ranks)
-    while len(parts) > 1:
-        pairs = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
+    parts, none = [word[i : i + 1] for i in range(len(word))], len(ranks)
+    while True:
+        pairs = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])] + [none]
         lowest = min(pairs)
         if lowest == none:
-            break
-        at = pairs.index(lowest)
-        merged = parts[:at]
+            return [ranks[part] for part in parts]
+        merged, at = [], 0
         while at < len(parts):
-            if at < len(pairs) and pairs[at] == lowest:
-                merged.append(parts[at] + parts[at + 1])
-                at += 2
-            else:
-                merged.append(parts[at])
-                at += 1
+            step = 2 if pairs[at] == lowest else 1
+            merged.append(b"".join(parts[at : at + step]))
+            at += step
         parts = merged
-    return [ranks[part] for part in parts]
 
 
 class Encoder(dict):
@@ -78,12 +91,12 @@ class Encoder(dict):
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.ranks = ranks
+        self.words = functools.lru_cache(REMEMBERED)(lambda word: merge(word.encode(), ranks))
         self.split = regex.compile(SPLIT).findall
         self.stretches = re.compile(STRETCH).findall
 
     def __missing__(self, stretch: str) -> bytes:
-        ids = [i for word in self.split(stretch) for i in merge(word.encode(), self.ranks)]
+        ids = [i for word in self.split(stretch) for i in self.words(word)]
         packed = self[stretch] = np.array(ids, "<u4").tobytes()
         return packed
 
