@@ -11,6 +11,8 @@ again, so distinct entities stay distinct.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +29,13 @@ KINDS = {
     "phone": r"(?<![\d(])(?:\+\d{1,3}[ -]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\d)",
     "woman": rf"(?<=\b(?:{WOMEN})\.? ){NAME}(?= {NAME})",
     "man": rf"(?<=\b(?:{MEN})\.? ){NAME}(?= {NAME})",
-    "family": rf"(?<=\b(?:{WOMEN}|{MEN})\.? (?:{NAME} )?){NAME}",
+    "family": rf"(?<=\b(?:{WOMEN}|{MEN})\.? (?:{NAME} )?){NAME}(?!\p{{Ll}}| \p{{Lu}}\p{{Ll}})",
 }
 
+#: Plain text that must occur for a name, or a cheap pattern that others need.
+ADDRESSED = [f"{title}{end}" for title in f"{WOMEN}|{MEN}".split("|") for end in (" ", ". ")]
+NUMBERS = r"\d[\d. ()-]{5}"
+
 #: What invented names are made of, by script: sixteen syllables, and endings.
 LATIN = "ba de fi go lu ma ne ri so tu va ke li no pa se".split()
 CYRILLIC = "ба де фи го лу ма не ри со ту ва ке ли но па се".split()
@@ -48,13 +54,24 @@ def identity(kind: str, found: Column) -> Column:
     return {"phone": F.right(digits, F.lit(10)), "card": digits}.get(kind, F.lower(found))
 
 
+def may_hold(kind: str, text: Column) -> Column:
+    """Whether ``text`` holds an entity of this kind, seen from cheap signs first."""
+    if kind == "email":
+        sign = text.contains("@")
+    elif kind in ENDINGS:
+        sign = reduce(lambda a, b: a | b, map(text.contains, ADDRESSED))
+    else:
+        sign = text.rlike(NUMBERS)
+    return sign & text.rlike(KINDS[kind])
+
+
 def entities_of(kind: str, text: Column) -> Column:
     pattern = KINDS[kind]
     found = F.transform(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
         lambda x: F.struct(F.lit(kind).alias("kind"), identity(kind, x).alias("real")),
     )
-    return F.when(text.rlike(pattern), found.cast(ENTITIES)).otherwise(F.array().cast(ENTITIES))
+    return F.when(may_hold(kind, text), found.cast(ENTITIES)).otherwise(F.array().cast(ENTITIES))
 
 
 def entities(text: Column) -> Column:
@@ -166,7 +183,7 @@ def replaced(kind: str, text: Column, known: Column) -> Column:
 
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.zip_with(F.split(text, pattern, -1), found, put)
-    return F.when(text.rlike(pattern), F.array_join(pieces, "")).otherwise(text)
+    return F.when(may_hold(kind, text), F.array_join(pieces, "")).otherwise(text)
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
