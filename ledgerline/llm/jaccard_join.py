@@ -8,10 +8,13 @@ position of the shared n-gram, and how the n-grams spread over hash ranges
 (the suffix).  What passes is verified once, on the texts.
 
 Only the groups of linked documents are returned, so pairs within a group that
-is already linked need no check.  First, every class is compared with two
-classes for each n-gram of its prefix.  That links most of even a very large
-group, with as many comparisons as it has members.  Then all remaining
-candidates between different groups are verified.
+is already linked need no check.  First, every class is compared with one class
+for each n-gram of its prefix, then those still outside the main group of an
+n-gram with a few more classes.  That links most of even a very large
+group, with a number of comparisons in proportion to its members.  Last, all
+remaining candidates between different groups are verified, except where the
+triangle inequality rules a link out: Jaccard distance is a metric, so two
+classes with very different distances to a third are far apart.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ from ledgerline.llm.components import components
 FREQUENCY_BITS = 18
 #: Counts of n-grams in so many hash ranges (64) bound the overlap of two sets.
 SPREAD_BITS = 6
+#: How many others a set left alone is compared with before all.
+PARTNERS = 8
 #: Distinct words whose hashes a task remembers before it starts afresh.
 REMEMBERED = 500_000
 
@@ -70,43 +75,42 @@ def set_id(ngrams: np.ndarray) -> int:
 
 
 def describe(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id, text_key, set, size, spread``; no set for texts without words."""
+    """``doc_id, text_key, set, size, spread``; no set for texts without words.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ngrams = Ngrams(size)
-        for batch in batches:
-            found = [ngrams.of(text.as_py()) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    batch.column("text_key"),
-                    pa.array([set_id(x) if len(x) else None for x in found], pa.int64()),
-                    pa.array([len(x) for x in found], pa.int64()),
-                    pa.array(
-                        [np.bincount(ranges(x, SPREAD_BITS), minlength=1 << SPREAD_BITS) for x in found],
-                        pa.list_(pa.int32()),
-                    ),
-                ],
-                ["doc_id", "text_key", "set", "size", "spread"],
-            )
-
-    return docs.mapInArrow(run, "doc_id long, text_key long, set long, size long, spread array<int>")
-
-
-def frequencies(docs: DataFrame, size: int) -> np.ndarray:
-    """Documents that hold the n-grams of each hash range, over all of ``docs``."""
+    One more row per task has ``counts``: how many of its documents hold the
+    n-grams of each hash range.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ngrams, counts = Ngrams(size), np.zeros(1 << FREQUENCY_BITS, np.int64)
+        ngrams, counts = Ngrams(size), np.zeros(1 << FREQUENCY_BITS, np.int32)
+        ints = pa.list_(pa.int32())
+        names = ["doc_id", "text_key", "set", "size", "spread", "counts"]
         for batch in batches:
-            found = [ranges(ngrams.of(text.as_py()), FREQUENCY_BITS) for text in batch.column("text")]
+            found = [ngrams.of(text.as_py()) for text in batch.column("text")]
             if found:
-                counts += np.bincount(np.concatenate(found), minlength=len(counts))
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["at", "n"])
+                counts += np.bincount(ranges(np.concatenate(found), FREQUENCY_BITS), minlength=len(counts)).astype("i4")
+            columns = [
+                batch.column("doc_id"),
+                batch.column("text_key"),
+                pa.array([set_id(x) if len(x) else None for x in found], pa.int64()),
+                pa.array([len(x) for x in found], pa.int64()),
+                pa.array([np.bincount(ranges(x, SPREAD_BITS), minlength=1 << SPREAD_BITS) for x in found], ints),
+                pa.nulls(len(found), ints),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names)
+        kinds = [pa.int64()] * 4 + [ints]
+        yield pa.RecordBatch.from_arrays([*(pa.nulls(1, k) for k in kinds), pa.array([counts], ints)], names)
+
+    return docs.mapInArrow(
+        run, "doc_id long, text_key long, set long, size long, spread array<int>, counts array<int>"
+    )
+
 
+def frequencies(described: DataFrame) -> np.ndarray:
+    """Documents that hold the n-grams of each hash range, over the whole corpus."""
     total = np.zeros(1 << FREQUENCY_BITS, np.int64)
-    summed = docs.mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    each = described.where("counts is not null").select(F.posexplode("counts").alias("at", "n")).where("n > 0")
+    summed = each.groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     total[summed["at"].to_numpy()] = summed["n"].to_numpy()
     return total
 
@@ -145,8 +149,8 @@ def may_link(a: Column, b: Column, percent: int) -> Column:
     return common * (100 + percent) >= percent * (a["size"] + b["size"])
 
 
-def linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a, b``) that are similar enough, by their texts."""
+def compared(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``a, b, similarity`` of those ``pairs`` that may be similar enough, by their texts."""
     a, b = (
         sets.select(F.col("set").alias(x), F.col("size").alias(f"{x}_size"), F.col("spread").alias(f"{x}_spread"))
         for x in "ab"
@@ -172,17 +176,15 @@ def linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percen
                     last, first = a, ngrams.of(a_text.as_py())
                 second = ngrams.of(b_text.as_py())
                 common = len(np.intersect1d(first, second, assume_unique=True))
-                similar.append(100 * common >= percent * (len(first) + len(second) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+                similar.append(common / (len(first) + len(second) - common))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(similar, pa.float64())], ["a", "b", "similarity"]
+            )
 
     with_texts = pairs.join(texts.select(F.col("set").alias("b"), F.col("text").alias("b_text")), "b").join(
         texts.select(F.col("set").alias("a"), F.col("text").alias("a_text")), "a"
     )
-    return tables.stored(with_texts.select("a", "b", "a_text", "b_text").mapInArrow(run, "a long, b long"), "similar")
-
-
-def ordered(a: Column, b: Column) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+    return tables.stored(with_texts.select("a", "b", "a_text", "b_text").mapInArrow(run, "a long, b long, similarity double"), "similar")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -196,65 +198,81 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     docs = docs.withColumn("text_key", F.xxhash64("text"))
-    rows = tables.stored(describe(docs, size), "sets")
+    described = tables.stored(describe(docs, size), "sets")
+    rows = described.where("counts is null").drop("counts")
     sets = rows.where("set is not null").groupBy("set").agg(
         F.min("text_key").alias("text_key"), F.first("size").alias("size"), F.first("spread").alias("spread")
     )
 
-    prefix = prefixes(docs, size, percent, frequencies(docs, size))
+    prefix = prefixes(docs, size, percent, frequencies(described))
     row = F.struct("set", "size", "at")
-    ends = prefix.groupBy(F.col("ngram").alias("n")).agg(F.min(row).alias("low"), F.max(row).alias("high"))
+    ends = prefix.groupBy(F.col("ngram").alias("n")).agg(F.min(row).alias("low"), F.max("set").alias("high"))
     shared = tables.stored(
-        prefix.join(ends.where("low.set <> high.set"), F.col("ngram") == F.col("n"))
-        .select("ngram", "set", "size", "at", "low", "high")
+        prefix.join(ends.where("low.set <> high"), F.col("ngram") == F.col("n"))
+        .select("ngram", row.alias("row"), "low")
         .distinct(),
         "prefixes",
     )
 
-    # Every set against the two ends of each n-gram it shares.
-    end = F.explode(F.array("low", "high")).alias("end")
-    stars = (
-        shared.select(row.alias("row"), end)
-        .where(F.col("row.set") != F.col("end.set"))
-        .where(may_link(F.col("row"), F.col("end"), percent))
-        .select(*ordered(F.col("row.set"), F.col("end.set")))
-        .distinct()
-    )
-    labels = components(linked(stars, sets, docs, size, percent))
-
-    # What is left: sets outside the first group of an n-gram against all others that hold it.
-    labelled = tables.stored(
-        shared.join(labels, F.col("set") == F.col("node"), "left").select(
-            "ngram", row.alias("row"), F.coalesce("label", "set").alias("group")
-        ),
-        "labelled",
+    def verified(candidates: DataFrame) -> DataFrame:
+        """Compares the candidates ``x, y``, two rows that share an n-gram."""
+        x, y = F.col("x"), F.col("y")
+        pairs = candidates.where((x["set"] != y["set"]) & may_link(x, y, percent)).select(
+            F.least(x["set"], y["set"]).alias("a"), F.greatest(x["set"], y["set"]).alias("b")
+        )
+        return compared(pairs.distinct(), sets, docs, size, percent)
+
+    def grouped(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Prefixes with the group of their set, and those outside their n-gram's main group."""
+        inside = tables.stored(
+            shared.join(labels, F.col("row.set") == F.col("node"), "left").select(
+                "ngram", "row", F.coalesce("label", "row.set").alias("group")
+            ),
+            "groups",
+        )
+        mixed = inside.groupBy(F.col("ngram").alias("n")).agg(
+            F.min("group").alias("main"),
+            F.max("group").alias("last"),
+            F.min(F.struct(F.xxhash64("ngram", "row.set").alias("order"), "row", "group")).alias("other"),
+        )
+        outside = inside.join(mixed.where("main <> last"), F.col("ngram") == F.col("n")).where("group <> main")
+        return inside, outside.select(
+            "n", "main", F.col("row").alias("x"), F.col("group").alias("x_group"), "other"
+        )
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return pairs.where(F.round(F.col("similarity") * 100, 9) >= percent).select("a", "b")
+
+    # Each set against one other for each n-gram, then those left against a few more.
+    stars = verified(shared.select(F.col("row").alias("x"), F.col("low").alias("y")))
+    links = similar(stars)
+    _, outside = grouped(components(links))
+    partners = (
+        outside.where("other.group <> x_group")
+        .groupBy("x.set", F.pmod("other.order", F.lit(PARTNERS)))
+        .agg(F.min(F.struct("other.order", "x", F.col("other.row").alias("y"))).alias("pair"))
     )
-    groups = labelled.groupBy(F.col("ngram").alias("n")).agg(F.min("group").alias("main"), F.max("group").alias("last"))
-    split = groups.where("main <> last").select("n", "main")
-    left = labelled.join(split, F.col("ngram") == F.col("n")).where(F.col("group") != F.col("main"))
-    left = left.select("n", "main", F.col("row").alias("x"), F.col("group").alias("x_group"))
+    links = links.union(similar(verified(partners.select("pair.x", "pair.y"))))
+
+    # Whatever is still outside the main group of an n-gram meets all others that hold it.
+    labels = components(links)
+    inside, outside = grouped(labels)
     once = (F.col("group") == F.col("main")) | (F.col("x.set") < F.col("row.set"))
-    rest = (
-        left.join(labelled, F.col("n") == F.col("ngram"))
-        .where((F.col("group") != F.col("x_group")) & once & may_link(F.col("x"), F.col("row"), percent))
-        .select(*ordered(F.col("x.set"), F.col("row.set")))
-        .distinct()
-        .join(stars, ["a", "b"], "left_anti")
+    measured = stars.union(stars.select("b", "a", "similarity")).union(sets.select("set", "set", F.lit(1.0)))
+    pivots = tables.stored(
+        measured.groupBy(F.col("a").alias("of")).agg(F.min(F.struct("b", "similarity")).alias("pivot")), "pivots"
     )
-    more = linked(rest, sets, docs, size, percent)
-    for x in "ab":
-        name = labels.select(F.col("node").alias(f"{x}_node"), F.col("label").alias(f"{x}_label"))
-        more = more.join(name, F.col(x) == F.col(f"{x}_node"), "left")
-    merged = components(
-        more.select(F.coalesce("a_label", "a").alias("a"), F.coalesce("b_label", "b").alias("b"))
-    ).select(F.col("node").alias("group"), F.col("label").alias("merged"))
-
-    placed = (
-        rows.select("doc_id", "text_key", "size", "set")
-        .join(labels, F.col("set") == F.col("node"), "left")
-        .withColumn("group", F.coalesce("label", "set"))
-        .join(merged, "group", "left")
-        .select("doc_id", "text_key", "size", F.coalesce("merged", "group").alias("group"))
+    outside = outside.drop("other").join(pivots.withColumnRenamed("pivot", "x_pivot"), F.col("x.set") == F.col("of")).drop("of")
+    inside = inside.join(pivots, F.col("row.set") == F.col("of"))
+    apart = F.abs(F.col("pivot.similarity") - F.col("x_pivot.similarity")) > 1 - percent / 100 + 1e-9
+    far = (F.col("pivot.b") == F.col("x_pivot.b")) & apart
+    rest = outside.join(
+        inside, (F.col("n") == F.col("ngram")) & (F.col("group") != F.col("x_group")) & once & ~far
+    )
+    labels = components(links.union(similar(verified(rest.select("x", F.col("row").alias("y"))))))
+
+    placed = rows.join(labels, F.col("set") == F.col("node"), "left").select(
+        "doc_id", "text_key", "size", F.coalesce("label", "set").alias("group")
     )
     smallest = placed.groupBy(F.col("group").alias("g")).agg(F.min("doc_id").alias("first"))
     return placed.join(smallest, F.col("group") == F.col("g"), "left").select(
