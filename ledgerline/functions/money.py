@@ -5,11 +5,10 @@ doubles can differ in its last bits between runs and partitionings - enough
 to break exact ties between customers (and so ranks and top-k cut-offs).
 Amounts are therefore summed in three parts, all of which are exact:
 
-* ``_i``: the whole part ``floor(x)`` of ordinary amounts (|x| < 10^9), as a
-  64-bit integer sum;
-* ``_f``: their fraction in millionths, ``round((x - floor(x)) * 10^6)``, as a
-  64-bit integer sum;
-* ``_r``: anything else (NaN, infinities, absurdly large values) as a double.
+* ``_i``: the whole part ``floor(x)`` of ordinary amounts, which are those that
+  are whole numbers of millionths and smaller than 10^9, as a 64-bit integer sum;
+* ``_f``: their fraction in millionths, as a 64-bit integer sum;
+* ``_r``: anything else (finer or larger amounts, NaN, infinities) as a double.
 
 Integer sums are plain code-generated long additions, so this costs about as
 much as a double sum.  The parts are partial aggregates themselves, so they
@@ -34,7 +33,8 @@ def _col(c: Column | str) -> Column:
 
 def _split(amount: Column | str) -> tuple[Column, Column, Column]:
     x = _col(amount)
-    ordinary = F.abs(x) < EXACT_LIMIT
+    micros = F.floor(x * MICROS + 0.5)
+    ordinary = (F.abs(x) < EXACT_LIMIT) & (micros / MICROS == x)
     whole = F.floor(x)
     frac = F.floor((x - whole) * MICROS + 0.5)
     return (
@@ -49,11 +49,6 @@ def sum_parts(amount: Column | str, name: str) -> list[Column]:
     return [F.sum(p).alias(f"{name}_{s}") for p, s in zip(_split(amount), PARTS)]
 
 
-def resum_parts(name: str) -> list[Column]:
-    """Sum already-aggregated parts again (same names)."""
-    return [F.sum(f"{name}_{s}").alias(f"{name}_{s}") for s in PARTS]
-
-
 def _combine(i: Column, f: Column, r: Column) -> Column:
     exact = i.cast("double") + f.cast("double") / MICROS
     return (

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: a quoted run (doubled quotes allowed inside) or anything up to the
-# next comma.  The line is matched with a comma put in front of it, so every
-# field is preceded by exactly one comma and no match is ever empty.
-FIELD_PATTERN = r',("(?:[^"]+|"")*"|[^,]*)'
+# One field: text outside quotes without commas, and quoted runs, which may hold
+# commas; a quote left open runs to the end of the line.  The line is matched
+# with a comma put in front of it, so every field is preceded by exactly one
+# comma and no match is ever empty.  Nothing is tried twice, however long a field is.
+FIELD_PATTERN = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 # Strict text forms accepted for typed fields (``\z`` is the absolute end, so a
 # stray line terminator never passes).

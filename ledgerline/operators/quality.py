@@ -36,12 +36,15 @@ def orphan_movements(movements: DataFrame, accounts: DataFrame, hot_accounts=Non
     if hot_accounts is None:
         hot_accounts = heavy_keys(m, "account_id")
     known = _distinct_keys(accounts, "account_id")
+    # Rows without an account match nothing; joined, they would all meet in one task.
+    homeless = m.where(F.col("account_id").isNull())
+    m = m.where(F.col("account_id").isNotNull())
     orphans = join_isolating_hot_keys(
         m, known, "account_id", hot_accounts, how="left_anti",
         salt_cols=["movement_id", "arrived_at", "file_name"],
     )
     reason = F.when(F.col("account_id").isNull(), "null_account").otherwise("unknown_account")
-    return orphans.select(*MOVEMENT_COLUMNS, reason.alias("reason"))
+    return orphans.select(*MOVEMENT_COLUMNS).union(homeless).select("*", reason.alias("reason"))
 
 
 def orphan_accounts(accounts: DataFrame, holders: DataFrame, movements: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Joins that stay balanced when a few keys carry a large share of the rows.
 
 A clearing account can hold a third of all movements.  A plain shuffle join
-sends every row of such a key to one task.  Here the hot keys are counted on
-a seeded sample (a bounded list, at most ``max_keys``), their rows are spread
-over ``salt_buckets`` tasks by a deterministic salt, and the matching rows of
+sends every row of such a key to one task.  Here the keys that would fill a
+task on their own are counted on a seeded sample (there can be no more of them
+than tasks), their rows are spread over ``salt_buckets`` tasks by a deterministic salt, and the matching rows of
 the other side are replicated once per bucket.  Everything else joins normally.  The salt is a hash of the
 row, so a retried task sends every row to the same place again.
 """
@@ -16,32 +16,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SAMPLE_FRACTION = 0.02
-DEFAULT_SUPPORT = 0.01
 
 
 def heavy_keys(
     df: DataFrame,
     key: str,
     sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
-    support: float = DEFAULT_SUPPORT,
-    max_keys: int = 32,
+    tasks: int | None = None,
     seed: int = 7,
 ) -> list:
-    """Keys holding at least ``support`` of the rows of a sample of ``df``.
+    """Keys with more rows than a task of a shuffle join should get in all.
+
+    ``tasks`` defaults to the session's number of shuffle partitions.
 
     One aggregation over a seeded sample counts its rows and keeps a
     frequent-items sketch (``approx_top_k``) of the key, merged map-side; at
-    most ``max_keys`` keys come back to the driver, so the list has a fixed
-    bound whatever the data size, and a re-run finds the same keys.
+    most ``tasks`` keys come back to the driver, whatever the data size, and a re-run finds the same keys.
     """
+    tasks = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = df.select(key).where(F.col(key).isNotNull()).sample(
         withReplacement=False, fraction=sample_fraction, seed=seed
     )
-    top = F.call_function("approx_top_k", F.col(key), F.lit(max_keys), F.lit(max(1000, 10 * max_keys)))
+    top = F.call_function("approx_top_k", F.col(key), F.lit(tasks), F.lit(max(1000, 10 * tasks)))
     row = sample.agg(F.count(F.lit(1)).alias("n"), top.alias("top")).first()
     if row is None or not row["n"]:
         return []
-    threshold = max(1.0, support * row["n"])
+    threshold = max(1.0, row["n"] / tasks)
     return sorted(t["item"] for t in row["top"] if t["count"] >= threshold)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.plans.layers import replace_partitions
+from ledgerline.plans.layers import finish_replacements, replace_partitions
 
 
 class BucketedTable:
@@ -39,6 +39,7 @@ class BucketedTable:
         self.staging_root = staging_root or f"{self.path}__staging"
         self.schema = schema
         self.layout = layout
+        finish_replacements(spark, self.path, ["_bucket"], self.staging_root)
 
     def _stored_schema(self) -> T.StructType | None:
         if self.schema is None:
@@ -96,16 +97,16 @@ class BucketedTable:
         """Replace the whole table with ``df``."""
         self.schema = self.schema or df.schema
         rows = df.withColumn("_bucket", self.bucket_of()).withColumn("_live", F.lit(True))
-        rows.write.mode("overwrite").partitionBy("_bucket").parquet(self.path)
+        rows.hint("rebalance", F.col("_bucket")).write.mode("overwrite").partitionBy("_bucket").parquet(self.path)
 
     def rows_in_buckets(self, touched: DataFrame) -> DataFrame:
-        """Live rows of the buckets listed in ``touched`` (column ``_bucket``)."""
-        return (
-            self._raw()
-            .join(touched.select("_bucket").distinct(), "_bucket", "left_semi")
-            .where(F.col("_live"))
-            .drop("_live")
-        )
+        """Live rows of the buckets listed in ``touched`` (column ``_bucket``).
+
+        The list is no longer than the table has partitions.  As literals it
+        lets the scan skip all others.
+        """
+        listed = [row[0] for row in touched.select("_bucket").distinct().collect()]
+        return self._raw().where(F.col("_bucket").isin(listed) & F.col("_live")).drop("_live")
 
     def replace_buckets(self, new_rows: DataFrame, touched: DataFrame) -> None:
         """Make the buckets in ``touched`` hold exactly ``new_rows`` (others untouched).

@@ -231,18 +231,47 @@ def replace_partitions(
     The new rows are first written to a fresh staging folder, so ``df`` may
     itself read from ``path``; then a dynamic partition overwrite moves them
     in.  Partitions without new rows keep their files.  The staging folder,
-    created by this call, is removed once the overwrite has succeeded.
+    created by this call, is removed once the overwrite has succeeded.  If the
+    job stops in between, :func:`finish_replacements` completes the overwrite.
     """
     staging = f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging).select(*df.columns)
+    keys = [F.col(c) for c in partition_cols]
+    df.hint("rebalance", *keys).write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
+    _move_in(spark, staging, df.schema, path, partition_cols)
+    _remove_own_folder(spark, staging)
+
+
+def _move_in(spark: SparkSession, staging: str, schema: T.StructType, path: str, partition_cols: list[str]) -> None:
+    staged = spark.read.schema(schema).parquet(staging).select(*schema.names)
     (
-        staged.write.mode("overwrite")
+        staged.hint("rebalance", *[F.col(c) for c in partition_cols])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
     )
-    _remove_own_folder(spark, staging)
+
+
+def finish_replacements(spark: SparkSession, path: str, partition_cols: list[str], staging_root: str) -> None:
+    """Complete partition overwrites that a stopped job left half done.
+
+    A staging folder that was written in full holds all rows of its
+    partitions, so moving it in again is safe.  It is then marked as moved and
+    left in place, since an earlier run made it.  Call this before reading
+    ``path`` and while no other job writes to it.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(staging_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return
+    for folder in sorted(str(status.getPath()) for status in fs.listStatus(root)):
+        moved = hadoop.Path(folder, "_MOVED")
+        if fs.exists(hadoop.Path(folder, "_SUCCESS")) and not fs.exists(moved):
+            schema = spark.read.parquet(folder).schema
+            if schema:
+                _move_in(spark, folder, schema, path, partition_cols)
+            fs.create(moved).close()
 
 
 def _remove_own_folder(spark: SparkSession, folder: str) -> None:

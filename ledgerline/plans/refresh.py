@@ -45,7 +45,13 @@ HOLDERS_AS_OF = _dt.datetime(2024, 7, 1, tzinfo=_dt.timezone.utc)
 
 
 def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
-    """A new warehouse root and schema prefix for one run."""
+    """The warehouse named by ``ledgerline.warehouse.root`` and ``.prefix``.
+
+    Without these settings, a new root and schema prefix for one run.
+    """
+    root = spark.conf.get("ledgerline.warehouse.root", None)
+    if root:
+        return Warehouse(root=root, prefix=spark.conf.get("ledgerline.warehouse.prefix", "bank"))
     return Warehouse(root=new_run_dir(spark, label), prefix=f"bank_{uuid.uuid4().hex[:10]}")
 
 
@@ -64,6 +70,36 @@ def ingest_landing(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> None
         safe_overwrite(spark, wh.table("bronze", name), rows)
 
 
+def _ingest_job(spark: SparkSession, data_dir: str, kind: landing.FileKind, name: str) -> DataFrame:
+    """Overwrite one bronze table with its delivered rows; returns them with their file and line."""
+    wh = fresh_warehouse(spark, f"ingest-{name}")
+    create_layers(spark, wh)
+    rows = landing.parse_kind(tables.landing_lines(spark, data_dir), kind)
+    safe_overwrite(spark, wh.table("bronze", name), rows.drop("file_name", "line_no"))
+    return rows
+
+
+def ingest_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_job(spark, data_dir, landing.CUSTOMERS, "customers")
+
+
+def ingest_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_job(spark, data_dir, landing.ACCOUNTS, "accounts")
+
+
+def ingest_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_job(spark, data_dir, landing.TRANSACTIONS, "transactions")
+
+
+def quarantine_bad_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rejected lines, with the first reason each, in a quarantine table of their own."""
+    wh = fresh_warehouse(spark, "quarantine")
+    create_layers(spark, wh)
+    table = wh.table("bronze", "quarantined_lines")
+    landing.quarantine_bad_lines(tables.landing_lines(spark, data_dir)).write.mode("overwrite").saveAsTable(table)
+    return spark.table(table)
+
+
 def refresh_silver(spark: SparkSession, wh: Warehouse, movements, accounts, holders) -> DataFrame:
     safe_overwrite(spark, wh.table("silver", "transactions"), silver_transactions(movements, accounts, holders))
     return spark.table(wh.table("silver", "transactions"))

@@ -43,6 +43,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; defaults to the environment's")
     parser.add_argument("--shuffle-partitions", type=int, help="spark.sql.shuffle.partitions")
+    parser.add_argument("--warehouse", help="folder of a lasting warehouse that jobs update in place")
+    parser.add_argument("--prefix", default="bank", help="schema prefix of that warehouse (default bank)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
 
@@ -55,6 +57,9 @@ def main(argv: list[str] | None = None) -> None:
     if not args.data_dir:
         parser.error("--data-dir is required")
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
+    if args.warehouse:
+        spark.conf.set("ledgerline.warehouse.root", args.warehouse)
+        spark.conf.set("ledgerline.warehouse.prefix", args.prefix)
     result = jobs[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").format(args.format).save(args.out)

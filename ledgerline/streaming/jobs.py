@@ -37,13 +37,15 @@ from ledgerline.sources import landing
 from ledgerline.tables import MOVEMENT_COLUMNS
 
 
-def stream_files(spark: SparkSession, pattern: str, schema: T.StructType, max_files_per_trigger: int = 1) -> DataFrame:
-    """A file stream of Parquet files matching ``pattern`` (folder or glob)."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(pattern)
-    )
+def stream_files(spark: SparkSession, pattern: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream of Parquet files matching ``pattern`` (folder or glob).
+
+    A batch takes all files there are, unless ``max_files_per_trigger`` limits it.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(pattern)
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,11 +83,19 @@ def movement_store(spark: SparkSession, path: str, schema: T.StructType) -> Buck
     )
 
 
-def upsert_movements(table: BucketedTable, batch: DataFrame) -> DataFrame:
-    """Merge a batch into the de-duplicated movements; returns the touched rows' old state.
+def _kept(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as first stored at ``path``; a replayed batch finds its earlier rows there."""
+    df.write.mode("ignore").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
-    The returned frame (account ids that lost or gained movements) is
-    materialised before the merge rewrites the buckets.
+def upsert_movements(table: BucketedTable, batch: DataFrame, changes_path: str | None = None) -> DataFrame:
+    """Merge a batch into the de-duplicated movements; returns the accounts it changed.
+
+    These account ids, which lost or gained movements, are stored before the
+    merge rewrites the buckets.  With ``changes_path`` they outlive a restart:
+    once the merge has happened, a replay could no longer tell which account a
+    corrected movement was taken from.
     """
     incoming = latest_version(batch.select(*MOVEMENT_COLUMNS)).select(*MOVEMENT_COLUMNS)
     incoming = incoming.withColumn("_bucket", table.bucket_of())
@@ -102,7 +112,9 @@ def upsert_movements(table: BucketedTable, batch: DataFrame) -> DataFrame:
         .unionByName(incoming.select("account_id"))
         .where(F.col("account_id").isNotNull())
         .distinct()
-        .checkpoint(eager=True)
+    )
+    changed_accounts = (
+        _kept(changed_accounts, changes_path) if changes_path else changed_accounts.checkpoint(eager=True)
     )
     merged = latest_version(current.unionByName(incoming.drop("_bucket"))).select(*MOVEMENT_COLUMNS)
     table.replace_buckets(merged.withColumn("_bucket", table.bucket_of()), touched)
@@ -153,7 +165,7 @@ def customer_summary_stream(
         gold.write_all(_empty_like(spark, GOLD_CUSTOMER_SUMMARY))
 
     def batch(df: DataFrame, epoch: int) -> None:
-        changed = upsert_movements(moves, df)
+        changed = upsert_movements(moves, df, f"{root}/changed-accounts/{epoch}")
         refresh_gold_incrementally(spark, gold, moves.read(), accounts, holders, changed)
 
     run_to_completion(stream, batch, f"{root}/checkpoint")

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from ledgerline.functions import bands, parsing, text
+from ledgerline.functions import bands, money, parsing, text
 from ledgerline.operators.silver import drop_empty_rows, require_key
 
 
@@ -65,15 +65,18 @@ def test_national_id_repair(spark):
 
 
 def test_split_and_unquote(spark):
-    lines = ['a,,"b,c","say ""hi""",', "x", "", '"open,quote']
+    long = '"' + '""' * 6000 + '"'
+    lines = ['a,,"b,c","say ""hi""",', "x", "", '"open,quote', 'ab "c,d" e,"f"g', f"{long},z"]
     df = spark.createDataFrame([(v,) for v in lines], "line string")
     got = [r[0] for r in df.select(parsing.parse_fields("line")).collect()]
     assert got[0] == ["a", None, "b,c", 'say "hi"', None]
     assert got[1] == ["x"]
     assert got[2] == [None]
-    assert got[3] == ['"open', "quote"]
+    assert got[3] == ['"open,quote']
+    assert got[4] == ['ab "c,d" e', '"f"g']
+    assert got[5] == ['"' * 6000, "z"]
     opens = [r[0] for r in df.select(parsing.has_open_quote("line")).collect()]
-    assert opens == [False, False, False, True]
+    assert opens == [False, False, False, True, False, False]
 
 
 def test_strict_integer(spark):
@@ -106,3 +109,9 @@ def test_drop_empty_rows_and_require_key(spark):
     )
     assert drop_empty_rows(df).count() == 2
     assert [r.k for r in require_key(df, "k").collect()] == [1]
+
+
+def test_amounts_finer_than_a_millionth_are_summed(spark):
+    df = spark.createDataFrame([(0.0000004,)] * 10 + [(0.1,)] * 3, "x double")
+    small, cents = (df.where(c).agg(money.exact_sum("x")).first()[0] for c in ("x < 0.01", "x > 0.01"))
+    assert abs(small - 0.000004) < 1e-15 and cents == 0.3

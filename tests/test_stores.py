@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import tables
 from ledgerline.operators import audit, changes
+from ledgerline.plans import layers
+from ledgerline.plans.buckets import BucketedTable
 from ledgerline.plans.stores import EVENT_COLUMNS, CustomerStore, GrantStateStore, HistoryStore
 from ledgerline.streaming.jobs import movement_store, upsert_movements
 
@@ -74,3 +77,22 @@ def test_movement_store_moves_corrected_rows_between_months(spark, scratch):
     assert got == {1: (dt.date(2024, 3, 10), 6.0), 2: (dt.date(2024, 1, 5), 7.0), 3: (None, None)}
     assert changed == {10}
     assert store.read().count() == 3
+
+
+def test_stopped_replacement_is_finished_on_reopening(spark, scratch, monkeypatch):
+    rows = spark.range(100).withColumn("v", F.lit(1))
+    table = BucketedTable(spark, f"{scratch}/t", ["id"], 4, schema=rows.schema)
+    table.write_all(rows)
+    touched = rows.where("id < 3").select(table.bucket_of().alias("_bucket")).distinct()
+    changed = table.rows_in_buckets(touched).withColumn("v", F.lit(2))
+    expected = changed.count()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(layers, "_move_in", stop)
+        with pytest.raises(RuntimeError):
+            table.replace_buckets(changed, touched)
+    reopened = BucketedTable(spark, f"{scratch}/t", ["id"], 4, schema=rows.schema).read()
+    assert reopened.count() == 100 and reopened.where("v = 2").count() == expected
