@@ -31,34 +31,52 @@ from ledgerline.llm.components import components
 FREQUENCY_BITS = 18
 #: Counts of n-grams in so many hash ranges (64) bound the overlap of two sets.
 SPREAD_BITS = 6
-#: Distinct words whose hashes a task remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Base of the polynomials that hash words; any large odd number will do.
+BASE = 0xD6E8FEB86659FD93
 
+DESCRIBED = ["doc_id", "text_key", "set", "size", "spread", "frequency"]
+FREQUENCY = pa.list_(pa.struct([("at", pa.int64()), ("n", pa.int64())]))
 
-class Ngrams(dict):
-    """Hashed word n-grams of texts; remembers the hashes of words."""
+
+def byte_codes() -> np.ndarray:
+    """A random number for every byte: the same for A-Z as for a-z, 0 for ASCII white space."""
+    return np.array(
+        [0 if x.isspace() else xxhash.xxh3_64_intdigest(x.lower()) for x in (bytes([i]) for i in range(256))], np.uint64
+    )
+
+
+class Ngrams:
+    """Hashed word n-grams of texts.
+
+    A word's hash is a polynomial over its bytes.  Those of all words come from
+    one running sum over the text, so no word becomes an object of its own.
+    """
 
     def __init__(self, size: int):
-        super().__init__()
-        self.size = size
+        self.size, self.codes = size, byte_codes()
+        self.powers = self.inverse = np.zeros(0, np.uint64)
 
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+    def words(self, text: np.ndarray) -> np.ndarray:
+        if len(text) > len(self.powers):
+            self.powers, self.inverse = (
+                np.cumprod(np.full(2 * len(text), base, np.uint64)) for base in (BASE, pow(BASE, -1, 2**64))
+            )
+        codes = self.codes[text]
+        edges = np.flatnonzero(np.diff(codes != 0, prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2]
+        sums = np.cumsum(codes * self.powers[: len(text)])[ends - 1]
+        return np.diff(sums, prepend=np.uint64(0)) * self.inverse[starts]
 
-    def of(self, text: str | None) -> np.ndarray:
+    def of(self, text: pa.StringScalar) -> np.ndarray:
         """Sorted distinct n-grams; a shorter text is one n-gram, no words are none."""
-        if len(self) > REMEMBERED:
-            self.clear()
-        # Of bytes, lower() changes A-Z only, and split() cuts at ASCII white space.
-        words = (text or "").encode().lower().split()
-        hashes = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-        size = min(self.size, len(words)) or 1
-        total = np.full(max(len(words) - size + 1, 0), size, np.uint64)
+        hashes = self.words(np.frombuffer(text.as_buffer() or b"", np.uint8))
+        size = min(self.size, len(hashes)) or 1
+        total = np.full(max(len(hashes) - size + 1, 0), size, np.uint64)
         for at in range(size):
             total = (total ^ hashes[at : at + len(total)]) * np.uint64(0x9E3779B97F4A7C15)
             total ^= total >> np.uint64(29)
-        return np.unique(total)
+        total.sort()
+        return total[np.diff(total, prepend=~total[:1]) != 0]
 
 
 def ranges(ngrams: np.ndarray, bits: int) -> np.ndarray:
@@ -69,50 +87,62 @@ def set_id(ngrams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(ngrams.tobytes()) - 2**63
 
 
+def spreads(found: list[np.ndarray]) -> pa.Array:
+    """For each set, how many of its n-grams lie in each of the hash ranges."""
+    width = 1 << SPREAD_BITS
+    counts = np.zeros((len(found), width), np.int32)
+    for row, ngrams in zip(counts, found):
+        row[:] = np.bincount(ranges(ngrams, SPREAD_BITS), minlength=width)
+    offsets = np.arange(0, counts.size + 1, width, dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(counts.ravel()))
+
+
 def describe(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id, text_key, set, size, spread``; no set for texts without words."""
+    """``doc_id, text_key, set, size, spread``; no set for texts without words.
+
+    Each task adds a last row that holds only ``frequency``: in how many of its
+    documents the n-grams of each hash range occur.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ngrams = Ngrams(size)
+        ngrams, counts = Ngrams(size), np.zeros(1 << FREQUENCY_BITS, np.int64)
         for batch in batches:
-            found = [ngrams.of(text.as_py()) for text in batch.column("text")]
+            found = [ngrams.of(text) for text in batch.column("text")]
+            if found:
+                counts += np.bincount(ranges(np.concatenate(found), FREQUENCY_BITS), minlength=len(counts))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     batch.column("text_key"),
                     pa.array([set_id(x) if len(x) else None for x in found], pa.int64()),
                     pa.array([len(x) for x in found], pa.int64()),
-                    pa.array(
-                        [np.bincount(ranges(x, SPREAD_BITS), minlength=1 << SPREAD_BITS) for x in found],
-                        pa.list_(pa.int32()),
-                    ),
+                    spreads(found),
+                    pa.nulls(len(found), FREQUENCY),
                 ],
-                ["doc_id", "text_key", "set", "size", "spread"],
+                DESCRIBED,
             )
+        used = np.flatnonzero(counts)
+        frequency = pa.array([[{"at": at, "n": n} for at, n in zip(used.tolist(), counts[used].tolist())]], FREQUENCY)
+        kinds = [pa.int64()] * 4 + [pa.list_(pa.int32())]
+        yield pa.RecordBatch.from_arrays([*(pa.nulls(1, kind) for kind in kinds), frequency], DESCRIBED)
 
-    return docs.mapInArrow(run, "doc_id long, text_key long, set long, size long, spread array<int>")
-
-
-def frequencies(docs: DataFrame, size: int) -> np.ndarray:
-    """Documents that hold the n-grams of each hash range, over all of ``docs``."""
+    return docs.mapInArrow(
+        run,
+        "doc_id long, text_key long, set long, size long, spread array<int>, frequency array<struct<at:long,n:long>>",
+    )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ngrams, counts = Ngrams(size), np.zeros(1 << FREQUENCY_BITS, np.int64)
-        for batch in batches:
-            found = [ranges(ngrams.of(text.as_py()), FREQUENCY_BITS) for text in batch.column("text")]
-            if found:
-                counts += np.bincount(np.concatenate(found), minlength=len(counts))
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["at", "n"])
 
+def frequencies(described: DataFrame) -> np.ndarray:
+    """Documents that hold the n-grams of each hash range, over all that were described."""
     total = np.zeros(1 << FREQUENCY_BITS, np.int64)
-    summed = docs.mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    counted = described.where("frequency is not null").select(F.inline("frequency"))
+    summed = counted.groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     total[summed["at"].to_numpy()] = summed["n"].to_numpy()
     return total
 
 
 def prefixes(docs: DataFrame, size: int, percent: int, frequency: np.ndarray) -> DataFrame:
-    """``ngram, set, size, at``: the rarest n-grams of every document, with their place."""
+    """``set, size, prefix``: the rarest n-grams of every document, rarest first."""
     shared = docs.sparkSession.sparkContext.broadcast(frequency)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,29 +150,30 @@ def prefixes(docs: DataFrame, size: int, percent: int, frequency: np.ndarray) ->
         for batch in batches:
             rows = []
             for text in batch.column("text"):
-                found = ngrams.of(text.as_py())
+                found = ngrams.of(text)
                 count = len(found)
                 if count:
                     # Linked sets share at least percent / 100 of either one's n-grams.
                     length = count - -(-percent * count // 100) + 1
                     rarest = np.lexsort((found, frequency[ranges(found, FREQUENCY_BITS)]))[:length]
-                    constant = np.repeat([[set_id(found)], [count]], length, axis=1)
-                    rows.append([found[rarest].view(np.int64), *constant, np.arange(length)])
+                    rows.append((set_id(found), count, found[rarest].view(np.int64)))
             if rows:
-                columns = [pa.array(np.concatenate(column)) for column in zip(*rows)]
-                yield pa.RecordBatch.from_arrays(columns, ["ngram", "set", "size", "at"])
+                kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64())]
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
+                yield pa.RecordBatch.from_arrays(columns, ["set", "size", "prefix"])
 
-    return docs.mapInArrow(run, "ngram long, set long, size long, at long")
+    return docs.select("text").mapInArrow(run, "set long, size long, prefix array<long>")
 
 
 def may_link(a: Column, b: Column, percent: int) -> Column:
-    """Length and position filter for two rows of :func:`prefixes` with one n-gram.
+    """Length and position filter for two prefix rows with one n-gram.
 
-    Before the shared n-gram the sets have at most the smaller place in common,
-    behind it at most the shorter rest.
+    Two sets share nothing before the first n-gram they share, so from there on
+    the shorter rest must hold all that they have to share.  Pairs that meet at
+    a later n-gram only have met at the first one, too.
     """
-    common = F.least(a["at"], b["at"]) + F.least(a["size"] - a["at"], b["size"] - b["at"])
-    return common * (100 + percent) >= percent * (a["size"] + b["size"])
+    rest = F.least(a["size"] - a["at"], b["size"] - b["at"])
+    return rest * (100 + percent) >= percent * (a["size"] + b["size"])
 
 
 def linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -169,8 +200,8 @@ def linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percen
             similar = []
             for a, a_text, b_text in zip(*(batch.column(x) for x in ("a", "a_text", "b_text"))):
                 if a != last:
-                    last, first = a, ngrams.of(a_text.as_py())
-                second = ngrams.of(b_text.as_py())
+                    last, first = a, ngrams.of(a_text)
+                second = ngrams.of(b_text)
                 common = len(np.intersect1d(first, second, assume_unique=True))
                 similar.append(100 * common >= percent * (len(first) + len(second) - common))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
@@ -196,33 +227,33 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     docs = docs.withColumn("text_key", F.xxhash64("text"))
-    rows = tables.stored(describe(docs, size), "sets")
+    described = tables.stored(describe(docs, size), "sets")
+    rows = described.where("frequency is null")
     sets = rows.where("set is not null").groupBy("set").agg(
         F.min("text_key").alias("text_key"), F.first("size").alias("size"), F.first("spread").alias("spread")
     )
 
-    prefix = prefixes(docs, size, percent, frequencies(docs, size))
-    row = F.struct("set", "size", "at")
-    ends = prefix.groupBy(F.col("ngram").alias("n")).agg(F.min(row).alias("low"), F.max(row).alias("high"))
+    prefix = tables.stored(prefixes(docs, size, percent, frequencies(described)), "prefixes")
+    prefix = prefix.select("set", "size", F.posexplode("prefix").alias("at", "ngram"))
+    ends = prefix.groupBy(F.col("ngram").alias("n")).agg(F.min("set").alias("low"), F.max("set").alias("high"))
     shared = tables.stored(
-        prefix.join(ends.where("low.set <> high.set"), F.col("ngram") == F.col("n"))
+        prefix.join(ends.where("low <> high"), F.col("ngram") == F.col("n"))
         .select("ngram", "set", "size", "at", "low", "high")
         .distinct(),
-        "prefixes",
+        "shared",
     )
 
     # Every set against the two ends of each n-gram it shares.
-    end = F.explode(F.array("low", "high")).alias("end")
     stars = (
-        shared.select(row.alias("row"), end)
-        .where(F.col("row.set") != F.col("end.set"))
-        .where(may_link(F.col("row"), F.col("end"), percent))
-        .select(*ordered(F.col("row.set"), F.col("end.set")))
+        shared.select("set", F.explode(F.array("low", "high")).alias("end"))
+        .where("set <> end")
+        .select(*ordered(F.col("set"), F.col("end")))
         .distinct()
     )
     labels = components(linked(stars, sets, docs, size, percent))
 
     # What is left: sets outside the first group of an n-gram against all others that hold it.
+    row = F.struct("set", "size", "at")
     labelled = tables.stored(
         shared.join(labels, F.col("set") == F.col("node"), "left").select(
             "ngram", row.alias("row"), F.coalesce("label", "set").alias("group")
