@@ -165,31 +165,32 @@ def prefixes(docs: DataFrame, size: int, percent: int, frequency: np.ndarray) ->
     return docs.select("text").mapInArrow(run, "set long, size long, prefix array<long>")
 
 
+def enough(common: Column, a: Column, b: Column, percent: int) -> Column:
+    """Whether sets that have at most ``common`` n-grams in common can be similar enough."""
+    return common * (100 + percent) >= percent * (a["size"] + b["size"])
+
+
 def may_link(a: Column, b: Column, percent: int) -> Column:
-    """Length and position filter for two prefix rows with one n-gram.
+    """Length and suffix filter: in each hash range, sets share at most the smaller count."""
+    least = F.zip_with(a["spread"], b["spread"], lambda x, y: F.least(x, y))
+    return enough(F.least(a["size"], b["size"]), a, b, percent) & enough(
+        F.aggregate(least, F.lit(0), lambda total, n: total + n), a, b, percent
+    )
+
+
+def may_meet_first(a: Column, b: Column, percent: int) -> Column:
+    """Position filter for two prefix rows with one n-gram.
 
     Two sets share nothing before the first n-gram they share, so from there on
     the shorter rest must hold all that they have to share.  Pairs that meet at
     a later n-gram only have met at the first one, too.
     """
-    rest = F.least(a["size"] - a["at"], b["size"] - b["at"])
-    return rest * (100 + percent) >= percent * (a["size"] + b["size"])
+    return enough(F.least(a["size"] - a["at"], b["size"] - b["at"]), a, b, percent)
 
 
 def linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a, b``) that are similar enough, by their texts."""
-    a, b = (
-        sets.select(F.col("set").alias(x), F.col("size").alias(f"{x}_size"), F.col("spread").alias(f"{x}_spread"))
-        for x in "ab"
-    )
-    common = F.aggregate(F.zip_with("a_spread", "b_spread", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
-    pairs = tables.stored(
-        pairs.join(a, "a")
-        .join(b, "b")
-        .where(common * (100 + percent) >= percent * (F.col("a_size") + F.col("b_size")))
-        .select("a", "b"),
-        "pairs",
-    )
+    pairs = tables.stored(pairs, "pairs")
     wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct().join(sets, "set")
     wanted = tables.broadcast_if_small(wanted.select("set", "text_key"))
     texts = tables.stored(docs.select("text_key", "text").join(wanted, "text_key").dropDuplicates(["set"]), "texts")
@@ -244,31 +245,47 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
 
     # Every set against the two ends of each n-gram it shares.
-    stars = (
+    described_set = F.struct("set", "size", "spread")
+    x, y = (sets.select(described_set.alias(name)) for name in "xy")
+    stars = tables.stored(
         shared.select("set", F.explode(F.array("low", "high")).alias("end"))
         .where("set <> end")
         .select(*ordered(F.col("set"), F.col("end")))
         .distinct()
+        .join(x, F.col("a") == F.col("x.set"))
+        .join(y, (F.col("b") == F.col("y.set")) & may_link(F.col("x"), F.col("y"), percent))
+        .select("a", "b"),
+        "stars",
     )
     labels = components(linked(stars, sets, docs, size, percent))
 
     # What is left: sets outside the first group of an n-gram against all others that hold it.
-    row = F.struct("set", "size", "at")
-    labelled = tables.stored(
-        shared.join(labels, F.col("set") == F.col("node"), "left").select(
-            "ngram", row.alias("row"), F.coalesce("label", "set").alias("group")
-        ),
-        "labelled",
+    labelled = shared.join(labels, F.col("set") == F.col("node"), "left").select(
+        "ngram", "set", "at", F.coalesce("label", "set").alias("group")
     )
+    labelled = tables.stored(labelled, "labelled")
     groups = labelled.groupBy(F.col("ngram").alias("n")).agg(F.min("group").alias("main"), F.max("group").alias("last"))
-    split = groups.where("main <> last").select("n", "main")
-    left = labelled.join(split, F.col("ngram") == F.col("n")).where(F.col("group") != F.col("main"))
-    left = left.select("n", "main", F.col("row").alias("x"), F.col("group").alias("x_group"))
-    once = (F.col("group") == F.col("main")) | (F.col("x.set") < F.col("row.set"))
+    mixed = tables.stored(
+        labelled.join(groups.where("main <> last"), F.col("ngram") == F.col("n"))
+        .join(sets, "set")
+        .select("ngram", "main", "group", F.struct("set", "size", "at", "spread").alias("row")),
+        "mixed",
+    )
+    left = mixed.where(F.col("group") != F.col("main")).select(
+        F.col("ngram").alias("n"), F.col("row").alias("x"), F.col("group").alias("x_group")
+    )
+    x, row = F.col("x"), F.col("row")
+    once = (F.col("group") == F.col("main")) | (x["set"] < row["set"])
     rest = (
-        left.join(labelled, F.col("n") == F.col("ngram"))
-        .where((F.col("group") != F.col("x_group")) & once & may_link(F.col("x"), F.col("row"), percent))
-        .select(*ordered(F.col("x.set"), F.col("row.set")))
+        left.join(
+            mixed,
+            (F.col("n") == F.col("ngram"))
+            & (F.col("group") != F.col("x_group"))
+            & once
+            & may_meet_first(x, row, percent)
+            & may_link(x, row, percent),
+        )
+        .select(*ordered(x["set"], row["set"]))
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
     )
