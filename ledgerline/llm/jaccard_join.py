@@ -239,16 +239,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     ends = prefix.groupBy(F.col("ngram").alias("n")).agg(F.min("set").alias("low"), F.max("set").alias("high"))
     shared = tables.stored(
         prefix.join(ends.where("low <> high"), F.col("ngram") == F.col("n"))
-        .select("ngram", "set", "size", "at", "low", "high")
+        .select("ngram", "set", "at", "low")
         .distinct(),
         "shared",
     )
 
-    # Every set against the two ends of each n-gram it shares.
+    # Every set against two others for each n-gram it shares: any one, and the one with the fewest
+    # rarer n-grams.  Of edited copies that is the least edited one, which most others resemble.
+    centres = shared.groupBy(F.col("ngram").alias("n")).agg(F.min_by("set", F.struct("at", "set")).alias("centre"))
     described_set = F.struct("set", "size", "spread")
     x, y = (sets.select(described_set.alias(name)) for name in "xy")
     stars = tables.stored(
-        shared.select("set", F.explode(F.array("low", "high")).alias("end"))
+        shared.join(centres, F.col("ngram") == F.col("n"))
+        .select("set", F.explode(F.array("low", "centre")).alias("end"))
         .where("set <> end")
         .select(*ordered(F.col("set"), F.col("end")))
         .distinct()
