@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,9 +68,9 @@ class Ngrams:
         sums = np.cumsum(codes * self.powers[: len(text)])[ends - 1]
         return np.diff(sums, prepend=np.uint64(0)) * self.inverse[starts]
 
-    def of(self, text: pa.StringScalar) -> np.ndarray:
-        """Sorted distinct n-grams; a shorter text is one n-gram, no words are none."""
-        hashes = self.words(np.frombuffer(text.as_buffer() or b"", np.uint8))
+    def of(self, text: pa.Buffer | bytes | None) -> np.ndarray:
+        """Sorted distinct n-grams of UTF-8; a shorter text is one n-gram, no words are none."""
+        hashes = self.words(np.frombuffer(text or b"", np.uint8))
         size = min(self.size, len(hashes)) or 1
         total = np.full(max(len(hashes) - size + 1, 0), size, np.uint64)
         for at in range(size):
@@ -107,7 +108,7 @@ def describe(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ngrams, counts = Ngrams(size), np.zeros(1 << FREQUENCY_BITS, np.int64)
         for batch in batches:
-            found = [ngrams.of(text) for text in batch.column("text")]
+            found = [ngrams.of(text.as_buffer()) for text in batch.column("text")]
             if found:
                 counts += np.bincount(ranges(np.concatenate(found), FREQUENCY_BITS), minlength=len(counts))
             yield pa.RecordBatch.from_arrays(
@@ -150,7 +151,7 @@ def prefixes(docs: DataFrame, size: int, percent: int, frequency: np.ndarray) ->
         for batch in batches:
             rows = []
             for text in batch.column("text"):
-                found = ngrams.of(text)
+                found = ngrams.of(text.as_buffer())
                 count = len(found)
                 if count:
                     # Linked sets share at least percent / 100 of either one's n-grams.
@@ -188,27 +189,44 @@ def may_meet_first(a: Column, b: Column, percent: int) -> Column:
     return enough(F.least(a["size"] - a["at"], b["size"] - b["at"]), a, b, percent)
 
 
+def packed(texts: DataFrame) -> DataFrame:
+    """``set, packed`` from ``set, text``: compressed, since texts travel once for each pair."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            texts = pa.array([pack(text.as_buffer()) for text in batch.column("text")], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("set"), texts], ["set", "packed"])
+
+    return texts.select("set", "text").mapInArrow(run, "set long, packed binary")
+
+
 def linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a, b``) that are similar enough, by their texts."""
     pairs = tables.stored(pairs, "pairs")
     wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct().join(sets, "set")
-    wanted = tables.broadcast_if_small(wanted.select("set", "text_key"))
-    texts = tables.stored(docs.select("text_key", "text").join(wanted, "text_key").dropDuplicates(["set"]), "texts")
+    wanted = tables.broadcast_if_small(wanted.select("set", "source"))
+    same = (F.col("text_key") == F.col("source.text_key")) & F.col("doc_id").eqNullSafe(F.col("source.doc_id"))
+    texts = tables.stored(packed(docs.join(wanted, same)), "texts")
+    # Only rows that repeat both id and text give a set more than one text.
+    if texts.count() > texts.select("set").distinct().count():
+        texts = texts.dropDuplicates(["set"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ngrams, last, first = Ngrams(size), None, None
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             similar = []
             for a, a_text, b_text in zip(*(batch.column(x) for x in ("a", "a_text", "b_text"))):
                 if a != last:
-                    last, first = a, ngrams.of(a_text)
-                second = ngrams.of(b_text)
+                    last, first = a, ngrams.of(unpack(a_text.as_buffer()))
+                second = ngrams.of(unpack(b_text.as_buffer()))
                 common = len(np.intersect1d(first, second, assume_unique=True))
                 similar.append(100 * common >= percent * (len(first) + len(second) - common))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    with_texts = pairs.join(texts.select(F.col("set").alias("b"), F.col("text").alias("b_text")), "b").join(
-        texts.select(F.col("set").alias("a"), F.col("text").alias("a_text")), "a"
+    with_texts = pairs.join(texts.select(F.col("set").alias("b"), F.col("packed").alias("b_text")), "b").join(
+        texts.select(F.col("set").alias("a"), F.col("packed").alias("a_text")), "a"
     )
     return tables.stored(with_texts.select("a", "b", "a_text", "b_text").mapInArrow(run, "a long, b long"), "similar")
 
@@ -231,7 +249,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     described = tables.stored(describe(docs, size), "sets")
     rows = described.where("frequency is null")
     sets = rows.where("set is not null").groupBy("set").agg(
-        F.min("text_key").alias("text_key"), F.first("size").alias("size"), F.first("spread").alias("spread")
+        F.min(F.struct("text_key", "doc_id")).alias("source"),
+        F.first("size").alias("size"),
+        F.first("spread").alias("spread"),
     )
 
     prefix = tables.stored(prefixes(docs, size, percent, frequencies(described)), "prefixes")
