@@ -2,7 +2,8 @@
 
 Every text is reduced to a digest.  The digests of each input partition form a
 run.  Runs then merge in rounds, ``FAN_IN`` at a time, and each merge keeps one
-row per digest: the smallest or largest document id and the number of copies.
+row per digest: the smallest or largest document id, one row that has it, and
+the number of copies.
 However many copies a text has, a merged run holds it once, so no task ever
 gathers a group of copies.  Two texts are taken as equal only if their length
 and both of two independent digests agree.
@@ -30,27 +31,39 @@ def fold_ascii(text):
 
 
 def digests(docs: DataFrame) -> DataFrame:
+    """``doc_id, digest, proof, row``, where ``row`` tells rows apart that repeat id and text."""
     text = fold_ascii(F.coalesce(F.col("text").cast("string"), F.lit("")))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).select(
         "doc_id",
         F.unhex(F.sha2("text", 256)).alias("digest"),
         F.struct(F.octet_length("text").alias("bytes"), F.xxhash64("text").alias("hash")).alias("proof"),
+        F.monotonically_increasing_id().alias("row"),
     )
 
 
 def merge_runs(rows: DataFrame, keep: str = "smallest") -> DataFrame:
-    """``digest, proof, keep_id, group_size``: one row per distinct text."""
-    best = {"smallest": F.min, "largest": F.max}[keep]
+    """``digest, proof, keep_id, keep_row, group_size``: one row per distinct text."""
+    best, row_of_best = {"smallest": (F.min, F.min_by), "largest": (F.max, F.max_by)}[keep]
     run = F.pmod(F.spark_partition_id(), F.lit(RUNS))
     merged = rows.select(
-        run.alias("run"), "digest", "proof", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")
+        run.alias("run"),
+        "digest",
+        "proof",
+        F.col("doc_id").alias("keep_id"),
+        F.col("row").alias("keep_row"),
+        F.lit(1).cast("long").alias("group_size"),
     )
     left = RUNS
     while left > 1:
         left = -(-left // FAN_IN)
         merged = merged.groupBy(
             F.pmod("run", F.lit(left)).alias("run"), "digest", "proof"
-        ).agg(best("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+        ).agg(
+            best("keep_id").alias("keep_id"),
+            # Null ids have no best one; any of their rows will do.
+            F.coalesce(row_of_best("keep_row", "keep_id"), F.min("keep_row")).alias("keep_row"),
+            F.sum("group_size").alias("group_size"),
+        )
     return merged.drop("run")
 
 
@@ -60,11 +73,11 @@ def duplicate_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     Returns ``doc_id, keep_id, group_size, kept, text_sha256``.  Texts are equal
     when identical after lower-casing A-Z; a null text counts as empty.  A row
     with a null id never stays if a copy has one.  Rows that repeat a document
-    id count as copies and share its ``kept``.
+    id count as copies, so exactly one row of each text is ``kept``.
     """
-    rows = digests(docs)
+    rows = tables.stored(digests(docs), "digests")
     copied = merge_runs(rows, keep).where("group_size > 1").select(
-        F.col("digest").alias("d"), F.col("proof").alias("p"), "keep_id", "group_size"
+        F.col("digest").alias("d"), F.col("proof").alias("p"), "keep_id", "keep_row", "group_size"
     )
     joined = rows.join(copied, (F.col("digest") == F.col("d")) & (F.col("proof") == F.col("p")), "left")
     keep_id = F.when(F.col("d").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
@@ -72,7 +85,7 @@ def duplicate_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
+        (F.col("d").isNull() | (F.col("row") == F.col("keep_row"))).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
@@ -80,12 +93,12 @@ def duplicate_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
 def without_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """The rows of ``docs`` whose text no other kept row has, with all their columns."""
     copies = duplicate_groups(docs, keep).where("not kept").select(
-        F.col("doc_id").alias("id"), F.unhex("text_sha256").alias("text_digest")
+        F.col("doc_id").alias("id"),
+        F.unhex("text_sha256").alias("key"),
+        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("stays_once"),
     )
-    rows = docs.select(F.struct("*").alias("row"))
-    digest = F.unhex(F.sha2(fold_ascii(F.coalesce(F.col("row.text").cast("string"), F.lit(""))), 256))
-    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (digest == F.col("text_digest"))
-    return rows.join(tables.broadcast_if_small(tables.stored(copies, "copies")), same, "left_anti").select("row.*")
+    digest = F.unhex(F.sha2(fold_ascii(F.coalesce(F.col("text").cast("string"), F.lit(""))), 256))
+    return tables.without_rows(docs, digest, tables.stored(copies, "copies"))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

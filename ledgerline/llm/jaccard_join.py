@@ -235,15 +235,8 @@ def ordered(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id, text_key`` for every row of ``docs`` (``doc_id, text``).
-
-    Two documents link if their sets of ``size``-word n-grams have a Jaccard
-    similarity of at least ``percent`` / 100; ``component_id`` is the smallest
-    id that links reach, and ``text_key`` a hash of the text.  Words are compared with A-Z in lower case.  A shorter
-    text is one n-gram.  Texts that are null or without words have none and
-    link with nothing.  Repeated rows are each returned.
-    """
+def linked_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc_id, text_key, size, group`` for every row of ``docs``; no group for texts without words."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     docs = docs.withColumn("text_key", F.xxhash64("text"))
     described = tables.stored(describe(docs, size), "sets")
@@ -320,13 +313,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         more.select(F.coalesce("a_label", "a").alias("a"), F.coalesce("b_label", "b").alias("b"))
     ).select(F.col("node").alias("group"), F.col("label").alias("merged"))
 
-    placed = (
+    return (
         rows.select("doc_id", "text_key", "size", "set")
         .join(labels, F.col("set") == F.col("node"), "left")
         .withColumn("group", F.coalesce("label", "set"))
         .join(merged, "group", "left")
         .select("doc_id", "text_key", "size", F.coalesce("merged", "group").alias("group"))
     )
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id, n_shingles, component_id, text_key`` for every row of ``docs`` (``doc_id, text``).
+
+    Two documents link if their sets of ``size``-word n-grams have a Jaccard
+    similarity of at least ``percent`` / 100; ``component_id`` is the smallest
+    id that links reach, and ``text_key`` a hash of the text.  Words are compared with A-Z in lower case.  A shorter
+    text is one n-gram.  Texts that are null or without words have none and
+    link with nothing.  Repeated rows are each returned.
+    """
+    placed = linked_groups(docs, size, percent)
     smallest = placed.groupBy(F.col("group").alias("g")).agg(F.min("doc_id").alias("first"))
     return placed.join(smallest, F.col("group") == F.col("g"), "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id"), "text_key"
@@ -334,13 +339,26 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 
 def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their group, with all their columns."""
-    others = near_duplicates(docs, size, percent).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    others = tables.stored(others.select(F.col("doc_id").alias("id"), "text_key"), "near-copies")
-    rows = docs.select(F.struct("*").alias("row"))
-    key = F.xxhash64(F.col("row.text").cast("string"))
-    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (key == F.col("text_key"))
-    return rows.join(tables.broadcast_if_small(others), same, "left_anti").select("row.*")
+    """One row of each group of ``docs``, with the smallest id in it, and all rows without words.
+
+    All columns are returned.  A row with a null id stays only if its whole group has none.
+    """
+    placed = linked_groups(docs, size, percent).where("group is not null")
+    kept = placed.groupBy(F.col("group").alias("g")).agg(
+        F.min("doc_id").alias("first"),
+        F.coalesce(F.min_by("text_key", "doc_id"), F.min("text_key")).alias("first_key"),
+        F.count("*").alias("members"),
+    )
+    members = placed.join(kept.where("members > 1"), F.col("group") == F.col("g")).select(
+        F.col("doc_id").alias("id"),
+        F.col("text_key").alias("key"),
+        (F.col("doc_id").eqNullSafe(F.col("first")) & (F.col("text_key") == F.col("first_key"))).alias("stays_once"),
+    )
+    members = tables.stored(members, "near-copies")
+    # A row that stays and is not repeated need not be dropped first.
+    repeated = members.where("stays_once").groupBy("id", "key", "stays_once").count().where("count > 1").drop("count")
+    dropped = members.where("not stays_once").union(repeated)
+    return tables.without_rows(docs, F.xxhash64(F.col("text").cast("string")), dropped)
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

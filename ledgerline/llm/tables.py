@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.session import new_run_dir
@@ -36,6 +36,26 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def without_rows(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` and ``key`` are in ``dropped``.
+
+    ``dropped`` has ``id, key, stays_once``.  Where ``stays_once`` is true, rows
+    repeat both id and key, and one of them stays.
+    """
+    rows = docs.select(F.struct("*").alias("row"), key.alias("row_key"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("row_key") == F.col("key"))
+    rest = rows.join(broadcast_if_small(dropped), same, "left_anti").select("row.*")
+    repeated = dropped.where("stays_once").select("id", "key").distinct()
+    if repeated.isEmpty():
+        return rest
+    one = (
+        rows.join(broadcast_if_small(repeated), same, "left_semi")
+        .groupBy(F.col("row.doc_id").alias("id"), "row_key")
+        .agg(F.first("row").alias("row"))
+    )
+    return rest.union(one.select("row.*"))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default ``$TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
