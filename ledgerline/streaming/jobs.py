@@ -84,9 +84,20 @@ def movement_store(spark: SparkSession, path: str, schema: T.StructType) -> Buck
 
 
 def _kept(df: DataFrame, path: str) -> DataFrame:
-    """``df`` as first stored at ``path``; a replayed batch finds its earlier rows there."""
-    df.write.mode("ignore").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` as first stored in full at ``path``; a replayed batch finds its earlier rows there.
+
+    A write that was stopped leaves a folder without ``_SUCCESS``.  It stays as
+    it is, and the rows go to the next free folder beside it.
+    """
+    spark = df.sparkSession
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folder, attempt = path, 0
+    while fs.exists(hadoop.Path(folder)) and not fs.exists(hadoop.Path(folder, "_SUCCESS")):
+        attempt += 1
+        folder = f"{path}-{attempt}"
+    df.write.mode("ignore").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def upsert_movements(table: BucketedTable, batch: DataFrame, changes_path: str | None = None) -> DataFrame:

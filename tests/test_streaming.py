@@ -62,6 +62,21 @@ def test_customer_summary_stream_equals_batch(spark, scratch, sf0001):
     assert _rows(got) == _rows(want)
 
 
+def test_replay_after_a_stopped_write_finds_the_changed_accounts(spark, scratch, sf0001):
+    jobs.ensure_checkpoint_dir(spark)
+    batch = tables.movements(spark, sf0001).select(*tables.MOVEMENT_COLUMNS).limit(50)
+    store = jobs.movement_store(spark, f"{scratch}/movements", batch.schema)
+    store.write_all(batch.limit(0))
+    want = {r.account_id for r in batch.where("account_id is not null").collect()}
+    # What a stopped write leaves: the folder with unfinished files only.
+    (Path(scratch) / "changed/0/_temporary").mkdir(parents=True)
+    for _ in range(2):
+        got = jobs.upsert_movements(store, batch, f"{scratch}/changed/0")
+        assert {r.account_id for r in got.collect()} == want != set()
+    # Once stored, the accounts are reused, even if the replay itself would find none.
+    assert {r.account_id for r in jobs.upsert_movements(store, batch.limit(0), f"{scratch}/changed/0").collect()} == want
+
+
 def test_daily_city_stream_is_batch_independent(spark, scratch, sf0001):
     a, h = tables.accounts(spark, sf0001), tables.holders(spark, sf0001)
     table = pq.read_table(tables.table_path(sf0001, "movements"))
