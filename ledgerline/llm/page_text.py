@@ -22,7 +22,10 @@ from ledgerline.llm import tables
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Their content is text up to the end tag.
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
-INVISIBLE = set("head script style title template noscript iframe noembed noframes datalist object video audio canvas svg math".split())
+INVISIBLE = set("head script style title template noscript iframe noembed noframes datalist object video audio canvas".split())
+#: Drawings and formulas, where ``/>`` ends an element, and what browsers do not show of them.
+FOREIGN = {"svg", "math"}
+UNDRAWN = set("desc metadata defs symbol clippath mask marker pattern annotation annotation-xml mphantom".split())
 #: Blocks with an empty line around them, and blocks on lines of their own.
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = APART | set(
@@ -48,10 +51,10 @@ SCOPES = {"table", "td", "th", "body", "html"}
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>?|[^<]+|<", re.S
 )
-HIDDEN = re.compile(
-    r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden|type\s*=\s*[\"']?hidden", re.I
-)
-START = re.compile(r"start\s*=\s*[\"']?(\d{1,9})", re.I)
+ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?")
+MAY_HIDE = re.compile("hidden|style", re.I)
+STYLE = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)\s*(!\s*important)?", re.I)
+START = re.compile(r"\s*([+-]?\d{1,9})")
 BLANKS = re.compile(r"[ \t\r\n\f]+")
 
 BREAK = "\x00"
@@ -65,8 +68,27 @@ class Block:
 
 
 class Element:
-    def __init__(self, tag: str, hidden: bool, first: int):
-        self.tag, self.hidden, self.items, self.number = tag, hidden, [], first
+    def __init__(self, tag: str, hidden: bool, first: int, foreign: bool = False):
+        self.tag, self.hidden, self.items, self.number, self.foreign = tag, hidden, [], first, foreign
+
+
+def named_values(attributes: str) -> dict[str, str]:
+    """Attributes by lower-case name; of a repeated one the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(attributes):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def hides(attributes: str) -> bool:
+    """Whether the ``hidden`` attribute or the inline style hides an element."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    values = named_values(attributes)
+    # The last declaration counts, important ones before all others.
+    declared = sorted(STYLE.findall(values.get("style", "")), key=lambda found: bool(found[2]))
+    style = {name.lower(): value.lower() for name, value, _ in declared}
+    return "hidden" in values or style.get("display") == "none" or style.get("visibility") in ("hidden", "collapse")
 
 
 def lay_out(items: list[str | Block], keep_blanks: bool) -> list[str]:
@@ -121,7 +143,7 @@ def close(element: Element, parent: Element) -> None:
     tag, items = element.tag, element.items
     if element.hidden:
         return
-    if tag not in BLOCKS:
+    if tag not in BLOCKS and not (element.foreign and tag == "text"):
         parent.items.extend(items)
         return
     if tag == "tr":
@@ -190,9 +212,12 @@ def visible_text(page: str | None) -> str:
             if tag == "hr":
                 stack[-1].items.append(Block(tag, [], True))
             continue
-        first = START.search(attributes) if tag == "ol" else None
-        hidden = tag in INVISIBLE or bool(attributes and HIDDEN.search(attributes))
-        stack.append(Element(tag, hidden, int(first[1]) if first else 1))
+        inside = stack[-1].foreign and stack[-1].tag != "foreignobject" and tag not in BLOCKS
+        if inside and attributes.endswith("/"):
+            continue
+        first = START.match(named_values(attributes).get("start", "")) if tag == "ol" else None
+        hidden = tag in INVISIBLE or inside and tag in UNDRAWN or hides(attributes)
+        stack.append(Element(tag, hidden, int(first[1]) if first else 1, inside or tag in FOREIGN))
         if tag in RAW:
             finish = re.compile(f"</{re.escape(tag)}", re.I).search(page, at)
             until = finish.start() if finish else len(page)
