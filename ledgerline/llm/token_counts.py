@@ -103,10 +103,14 @@ def token_counts(docs: DataFrame, tokenizer_path: str, cache_path: str, limit: i
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token counts of every whole text of ``documents``, against a limit of 2,048."""
+    """Token counts of every whole text of ``documents``, against a limit of 2,048.
+
+    Counts are kept in the folder that ``ledgerline.token_counts.cache`` names, in
+    storage that all executors share, or in a new one for this run if it is unset.
+    """
     return token_counts(
         tables.read(spark, data_dir, "documents"),
         tables.tokenizer_file(TOKENIZER),
-        new_run_dir(spark, "token-counts"),
+        spark.conf.get("ledgerline.token_counts.cache", None) or new_run_dir(spark, "token-counts"),
         limit=2048,
     )
