@@ -1,9 +1,9 @@
 """Exact duplicates by a tree merge of digest runs.
 
 Every text is reduced to a digest.  The digests of each input partition form a
-run.  Runs then merge in rounds, ``FAN_IN`` at a time, and each merge keeps one
-row per digest: the smallest or largest document id, one row that has it, and
-the number of copies.
+sorted run.  Runs then merge in rounds, ``FAN_IN`` at a time, and each merge keeps
+one row per digest: the smallest or largest document id, one row that has it, and
+the number of copies.  A run is spread over many tasks by digest.
 However many copies a text has, a merged run holds it once, so no task ever
 gathers a group of copies.  Two texts are taken as equal only if their length
 and both of two independent digests agree.
@@ -43,28 +43,27 @@ def digests(docs: DataFrame) -> DataFrame:
 
 def merge_runs(rows: DataFrame, keep: str = "smallest") -> DataFrame:
     """``digest, proof, keep_id, keep_row, group_size``: one row per distinct text."""
-    best, row_of_best = {"smallest": (F.min, F.min_by), "largest": (F.max, F.max_by)}[keep]
-    run = F.pmod(F.spark_partition_id(), F.lit(RUNS))
+    # A structure cannot be updated in a hash table, so Spark sorts both sides of each exchange
+    # by digest and merges neighbours.  Null ids come last, so they stay only if there is no other.
+    doc_id = F.col("doc_id")
+    best, rank = (F.min, doc_id.isNull()) if keep == "smallest" else (F.max, doc_id.isNotNull())
     merged = rows.select(
-        run.alias("run"),
+        F.pmod(F.spark_partition_id(), F.lit(RUNS)).alias("run"),
         "digest",
         "proof",
-        F.col("doc_id").alias("keep_id"),
-        F.col("row").alias("keep_row"),
+        F.struct(rank.alias("rank"), doc_id.alias("id"), "row").alias("kept"),
         F.lit(1).cast("long").alias("group_size"),
     )
     left = RUNS
     while left > 1:
         left = -(-left // FAN_IN)
-        merged = merged.groupBy(
-            F.pmod("run", F.lit(left)).alias("run"), "digest", "proof"
-        ).agg(
-            best("keep_id").alias("keep_id"),
-            # Null ids have no best one; any of their rows will do.
-            F.coalesce(row_of_best("keep_row", "keep_id"), F.min("keep_row")).alias("keep_row"),
-            F.sum("group_size").alias("group_size"),
+        run = F.pmod("run", F.lit(left)).alias("run")
+        merged = merged.groupBy(run, "digest", "proof").agg(
+            best("kept").alias("kept"), F.sum("group_size").alias("group_size")
         )
-    return merged.drop("run")
+    return merged.select(
+        "digest", "proof", F.col("kept.id").alias("keep_id"), F.col("kept.row").alias("keep_row"), "group_size"
+    )
 
 
 def duplicate_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:

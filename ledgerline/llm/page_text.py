@@ -10,6 +10,7 @@ laid out once, when it closes, deep nesting costs nothing extra.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -48,28 +49,42 @@ IMPLIED_END = {
 #: Elements that an end tag of something outside them does not close.
 SCOPES = {"table", "td", "th", "body", "html"}
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>?|[^<]+|<", re.S
-)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)|<[!?/][^>]*>?|[^<]+|<", re.S)
+#: Attributes up to the end of a tag, where ``>`` may stand in quotes.
+TO_END = re.compile(r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>")
 ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?")
-MAY_HIDE = re.compile("hidden|style", re.I)
+#: Attributes that change what is shown or where.
+MATTERS = re.compile("hidden|style|start|span", re.I)
 STYLE = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)\s*(!\s*important)?", re.I)
 START = re.compile(r"\s*([+-]?\d{1,9})")
 BLANKS = re.compile(r"[ \t\r\n\f]+")
 
 BREAK = "\x00"
+#: Quotes and definitions are set in by two blanks each, up to so many.
+DEEPEST = 40
+#: The most columns or rows that a cell can span.
+WIDEST = 1000
 
 
 class Block:
     """Finished lines; ``apart`` if empty lines go around them; cells keep their row."""
 
-    def __init__(self, tag: str, lines: list[str], apart: bool, cells: list[list[str]] | None = None):
-        self.tag, self.lines, self.apart, self.cells = tag, lines, apart, cells
+    def __init__(self, tag: str, lines: list[str], apart: bool, cells: list[Block] | None = None, span=(1, 1)):
+        self.tag, self.lines, self.apart, self.cells, self.span = tag, lines, apart, cells, span
 
 
 class Element:
-    def __init__(self, tag: str, hidden: bool, first: int, foreign: bool = False):
-        self.tag, self.hidden, self.items, self.number, self.foreign = tag, hidden, [], first, foreign
+    """An open element: ``hidden`` with all in it, or only ``unseen``, which elements in it may undo."""
+
+    def __init__(self, tag: str, hidden: bool, unseen: bool, foreign: bool, values: dict[str, str]):
+        self.tag, self.hidden, self.unseen, self.foreign, self.items = tag, hidden, unseen, foreign, []
+        self.number = whole_number(values.get("start", "")) if tag == "ol" else 1
+        self.span = tuple(min(max(whole_number(values.get(x, "")), 1), WIDEST) for x in ("colspan", "rowspan"))
+
+
+def whole_number(text: str) -> int:
+    found = START.match(text)
+    return int(found[1]) if found else 1
 
 
 def named_values(attributes: str) -> dict[str, str]:
@@ -80,15 +95,13 @@ def named_values(attributes: str) -> dict[str, str]:
     return found
 
 
-def hides(attributes: str) -> bool:
-    """Whether the ``hidden`` attribute or the inline style hides an element."""
-    if not MAY_HIDE.search(attributes):
-        return False
-    values = named_values(attributes)
+def hiding(values: dict[str, str]) -> tuple[bool, bool | None]:
+    """Whether attributes hide an element with all in it; and whether it is unseen, if they say so."""
     # The last declaration counts, important ones before all others.
     declared = sorted(STYLE.findall(values.get("style", "")), key=lambda found: bool(found[2]))
     style = {name.lower(): value.lower() for name, value, _ in declared}
-    return "hidden" in values or style.get("display") == "none" or style.get("visibility") in ("hidden", "collapse")
+    unseen = {"hidden": True, "collapse": True, "visible": False}.get(style.get("visibility", ""))
+    return "hidden" in values or style.get("display") == "none", unseen
 
 
 def lay_out(items: list[str | Block], keep_blanks: bool) -> list[str]:
@@ -123,6 +136,30 @@ def lay_out(items: list[str | Block], keep_blanks: bool) -> list[str]:
     return lines
 
 
+def in_columns(rows: list[list[Block]]) -> list[list[list[str]]]:
+    """The lines of each cell at its column; places that a wider or higher cell covers are empty."""
+    placed, covered = [], {}
+    for row in rows:
+        cells: list[list[str]] = []
+
+        def skip() -> None:
+            while covered.get(len(cells), 0):
+                covered[len(cells)] -= 1
+                cells.append([])
+
+        for cell in row:
+            skip()
+            columns, height = cell.span
+            if height > 1:
+                covered |= {len(cells) + i: height - 1 for i in range(columns)}
+            cells += [cell.lines, *([[]] * (columns - 1))]
+        skip()
+        while cells and not cells[-1]:
+            cells.pop()
+        placed.append(cells)
+    return placed
+
+
 def align(rows: list[list[list[str]]]) -> list[str]:
     """Table rows as lines, each column as wide as its widest line."""
     widths: list[int] = []
@@ -147,7 +184,7 @@ def close(element: Element, parent: Element) -> None:
         parent.items.extend(items)
         return
     if tag == "tr":
-        cells = [x.lines for x in items if isinstance(x, Block) and x.tag in ("td", "th")]
+        cells = [x for x in items if isinstance(x, Block) and x.tag in ("td", "th")]
         rest = lay_out([x for x in items if isinstance(x, str) or x.tag not in ("td", "th")], False)
         parent.items.append(Block(tag, rest, False, cells))
         return
@@ -158,7 +195,7 @@ def close(element: Element, parent: Element) -> None:
         rows = [x for x in items if isinstance(x, Block) and x.cells is not None]
         outside = lay_out([x for x in items if isinstance(x, str) or x.cells is None], False)
         stray = [line for row in rows for line in row.lines]
-        parent.items.append(Block(tag, outside + stray + align([row.cells for row in rows]), True))
+        parent.items.append(Block(tag, outside + stray + align(in_columns([row.cells for row in rows])), True))
         return
     lines = lay_out(items, tag == "pre")
     if tag == "li" and lines:
@@ -167,38 +204,59 @@ def close(element: Element, parent: Element) -> None:
             mark, parent.number = f"{parent.number}. ", parent.number + 1
         lines = [mark + lines[0], *(" " * len(mark) + line if line else "" for line in lines[1:])]
     elif tag in ("dd", "blockquote"):
-        lines = ["  " + line if line else "" for line in lines]
-    parent.items.append(Block(tag, lines, tag in APART))
+        lines = ["  " + line if line and not line.startswith(" " * DEEPEST) else line for line in lines]
+    parent.items.append(Block(tag, lines, tag in APART, span=element.span))
 
 
 def visible_text(page: str | None) -> str:
     """All visible text of an HTML page."""
     page = (page or "").replace(BREAK, "")
-    stack = [Element("", False, 1)]
+    stack = [Element("", False, False, False, {})]
+    #: Where in the stack elements of each tag are open, and whether quotes still end.
+    open_at: dict[str, list[int]] = defaultdict(list)
+    quotes_end = True
+
+    def finish() -> None:
+        done = stack.pop()
+        open_at[done.tag].pop()
+        close(done, stack[-1])
+
+    def innermost(tags: set[str]) -> int:
+        return max((open_at[tag][-1] for tag in tags if open_at.get(tag)), default=0)
 
     def end(tags: set[str], within: set[str]) -> None:
-        """Close the innermost of ``tags`` and what is open in it."""
-        for at in range(len(stack) - 1, 0, -1):
-            if stack[at].tag in tags:
-                while len(stack) > at:
-                    done = stack.pop()
-                    close(done, stack[-1])
-                return
-            if stack[at].tag in within:
-                return
+        """Close the innermost of ``tags`` and what is open in it, unless one of ``within`` is in between."""
+        first = innermost(tags)
+        if first and first >= innermost(within):
+            while len(stack) > first:
+                finish()
+
+    def show(item: str | Block) -> None:
+        if not stack[-1].unseen:
+            stack[-1].items.append(item)
 
     at = 0
     while token := TOKEN.match(page, at):
         at = token.end()
-        ending, tag, attributes = token.groups()
+        ending, tag = token.groups()
         if tag is None:
             if token[0][0] != "<" or token[0] == "<":
-                stack[-1].items.append(unescape(token[0]))
+                show(unescape(token[0]))
             continue
+        rest = TO_END.match(page, at) if quotes_end else None
+        if rest is None:
+            # A quote or the tag never ends.  Without quotes, tags end at the next ``>``, or the rest is text.
+            quotes_end, until = False, page.find(">", at)
+            if until < 0:
+                show(unescape(page[token.start() :]))
+                break
+            attributes, at = page[at:until], until + 1
+        else:
+            attributes, at = rest[1], rest.end()
         tag = tag.lower()
         if ending:
             if tag == "br":
-                stack[-1].items.append(BREAK)
+                show(BREAK)
             else:
                 end({tag}, SCOPES - {tag} if tag not in ("table", "tr", "body", "html", *ROWS) else {"table"} - {tag})
             continue
@@ -207,25 +265,27 @@ def visible_text(page: str | None) -> str:
         elif tag in BLOCKS:
             end({"p"}, SCOPES | {"button", "li", "div"})
         if tag == "br":
-            stack[-1].items.append(BREAK)
+            show(BREAK)
         if tag in VOID:
             if tag == "hr":
-                stack[-1].items.append(Block(tag, [], True))
+                show(Block(tag, [], True))
             continue
         inside = stack[-1].foreign and stack[-1].tag != "foreignobject" and tag not in BLOCKS
         if inside and attributes.endswith("/"):
             continue
-        first = START.match(named_values(attributes).get("start", "")) if tag == "ol" else None
-        hidden = tag in INVISIBLE or inside and tag in UNDRAWN or hides(attributes)
-        stack.append(Element(tag, hidden, int(first[1]) if first else 1, inside or tag in FOREIGN))
+        values = named_values(attributes) if MATTERS.search(attributes) else {}
+        hidden, unseen = hiding(values)
+        hidden = hidden or tag in INVISIBLE or inside and tag in UNDRAWN
+        unseen = stack[-1].unseen if unseen is None else unseen
+        open_at[tag].append(len(stack))
+        stack.append(Element(tag, hidden, unseen, inside or tag in FOREIGN, values))
         if tag in RAW:
-            finish = re.compile(f"</{re.escape(tag)}", re.I).search(page, at)
-            until = finish.start() if finish else len(page)
-            stack[-1].items.append(unescape(page[at:until]))
+            finish_tag = re.compile(f"</{re.escape(tag)}", re.I).search(page, at)
+            until = finish_tag.start() if finish_tag else len(page)
+            show(unescape(page[at:until]))
             at = until
     while len(stack) > 1:
-        done = stack.pop()
-        close(done, stack[-1])
+        finish()
     return "\n".join(lay_out(stack[0].items, False))
 
 

@@ -16,7 +16,8 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,19 +33,23 @@ TRAINING_ROWS = 20_000
 #: Documents are split into so many folds by the CRC-32 of their id; fold 0 is held out.
 FOLDS = 5
 
-#: Letters that a character can stand for.
+#: Letters that a character can stand for: Latin ones, then Cyrillic and Greek ones of like shape.
 DISGUISES = {
-    "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
-    "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e",
+    "0": "oоο", "1": "ilі", "3": "eзεе", "4": "aча", "5": "s", "7": "tτт", "8": "bвβ", "9": "g",
+    "@": "aаα", "$": "s", "!": "iі", "|": "ilі", "+": "tτт", "€": "eеε",
 }
 SEPARATORS = "._*-"
 #: Log-probability of reading a disguise, of dropping a repeated letter, of dropping a separator.
 DISGUISED, REPEATED, SEPARATED = -1.0, -0.5, -0.1
 
-LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
-WORD = re.compile(f"[{LETTERS}]+")
+LATIN = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+#: The letter model tells so many kinds of letters apart; 0 is anything that is no letter.
+KINDS = 96
+WORD = re.compile(r"[^\W\d_]+")
 #: Single characters set apart by blanks, four or more in a row.
 SPACED = re.compile(r"(?<!\S)(?:\w ){3,}\w(?!\S)")
+#: A cheap sign that a text may hold such a row.
+MAYBE_SPACED = re.compile(r"\w \w \w \w(?!\S)")
 #: A letter next to a disguise, a letter three times, or letters between separators.
 SUSPICIOUS = re.compile(
     r"[^\W\d_][0-9@$!|+€]|[0-9@$!|+€][^\W\d_]|([^\W\d_])\1\1|[^\W\d_][._*-][^\W\d_][._*-][^\W\d_]"
@@ -58,50 +63,87 @@ DOUBT = 9
 LEAST_TELLING = 0.3
 
 #: Distinct words that a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
+#: Letters are counted in slices of so many characters.
+SLICE = 1_000_000
 
 
-def letter_model(docs: DataFrame) -> np.ndarray:
-    """Log-probability of each letter after two others, counted over all of ``docs``.
+@cache
+def kinds() -> np.ndarray:
+    """Kind of each character by its code: Latin letters have their own, others share the rest.
 
-    Index 0 is anything that is no letter.  The table's size depends on the
-    alphabet only.
+    Neighbours in an alphabet differ, so that the model learns the spelling of any script.
     """
-    size = len(LETTERS) + 1
-    index = np.zeros(256, np.int64)
-    index[np.frombuffer(LETTERS.encode("latin-1"), np.uint8)] = np.arange(1, size)
+    found = np.zeros(2**16, np.uint8)
+    others = KINDS - len(LATIN) - 1
+    for code in range(len(found)):
+        if chr(code).isalpha():
+            found[code] = KINDS - others + code % others
+    found[[ord(x) for x in LATIN]] = np.arange(1, len(LATIN) + 1)
+    return found
+
+
+def kind(character: str) -> int:
+    return int(kinds()[min(ord(character), 2**16 - 1)])
+
+
+def slices(texts: Iterable[str | None], size: int) -> Iterator[str]:
+    """The texts with blanks around each, in slices of ``size`` places to start three letters at."""
+
+    def cut(held: list[str]) -> Iterator[str]:
+        joined = "  ".join(["", *held, ""]).lower()
+        return (joined[i : i + size + 2] for i in range(0, len(joined) - 2, size))
+
+    held, length = [], 0
+    for text in texts:
+        held.append(text or "")
+        length += len(held[-1])
+        if length >= size:
+            yield from cut(held)
+            held, length = [], 0
+    yield from cut(held)
+
+
+def count_letters(texts: Iterable[str | None], size: int = SLICE) -> np.ndarray:
+    """How often each kind of character follows two others."""
+    counts = np.zeros(KINDS**3, np.int64)
+    for part in slices(texts, size):
+        codes = np.frombuffer(part.encode("utf-32-le"), np.uint32)
+        at = kinds()[np.minimum(codes, 2**16 - 1)].astype(np.int32)
+        counts += np.bincount((at[:-2] * KINDS + at[1:-1]) * KINDS + at[2:], minlength=len(counts))
+    return counts
+
+
+def letter_model(docs: DataFrame) -> np.ndarray:
+    """Log-probability of each kind of letter after two others, counted over all of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size**3, np.int64)
-        for batch in batches:
-            texts = "  ".join(["", *(x or "" for x in batch.column("text").to_pylist()), ""])
-            at = index[np.frombuffer(texts.lower().encode("latin-1", "replace"), np.uint8)]
-            counts += np.bincount((at[:-2] * size + at[1:-1]) * size + at[2:], minlength=len(counts))
+        counts = count_letters(text.as_py() for batch in batches for text in batch.column("text"))
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["at", "n"])
 
-    total = np.full(size**3, 0.1)
+    total = np.full(KINDS**3, 0.1)
     summed = docs.select("text").mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     total[summed["at"].to_numpy()] += summed["n"].to_numpy()
-    total = total.reshape(size, size, size)
-    return np.log(total / total.sum(axis=2, keepdims=True))
+    total = total.reshape(KINDS, KINDS, KINDS)
+    return np.log(total / total.sum(axis=2, keepdims=True)).astype(np.float32)
 
 
 def restore(word: str, model: np.ndarray) -> str:
     """The most likely letters behind ``word``."""
-    # For the last two letters: the best score and the letters so far, as a linked list.
+    # For the kinds of the last two letters: the best score and the letters so far, as a linked list.
     paths = {(0, 0): (0.0, None)}
     previous = ""
     for character in word:
-        options = [(LETTERS.find(x) + 1, DISGUISED) for x in DISGUISES.get(character, "")]
-        if character in LETTERS:
-            options.append((LETTERS.find(character) + 1, 0.0))
+        options = [(kind(x), x, DISGUISED) for x in DISGUISES.get(character, "")]
+        if character.isalpha():
+            options.append((kind(character), character, 0.0))
         skip = REPEATED if character == previous else SEPARATED if character in SEPARATORS else None
         if not options and skip is None:
-            options = [(0, 0.0)]
+            options = [(0, " ", 0.0)]
         further = {}
         for (a, b), (score, letters) in paths.items():
-            steps = [((b, c), score + cost + model[a, b, c], (letters, c)) for c, cost in options]
+            steps = [((b, c), score + cost + model[a, b, c], (letters, x)) for c, x, cost in options]
             if skip is not None:
                 steps.append(((a, b), score + skip, letters))
             for state, total, path in steps:
@@ -111,28 +153,27 @@ def restore(word: str, model: np.ndarray) -> str:
     _, letters = max(((score + model[a, b, 0], path) for (a, b), (score, path) in paths.items()), key=lambda x: x[0])
     found = []
     while letters:
-        letters, c = letters
-        found.append(LETTERS[c - 1] if c else " ")
+        letters, letter = letters
+        found.append(letter)
     return "".join(reversed(found))
 
 
-class Reader(dict):
-    """Restored words of every piece of text between blanks seen so far."""
+class Reader:
+    """Finds the restored words of a text."""
 
     def __init__(self, model: np.ndarray):
-        super().__init__()
         self.model = model
 
-    def __missing__(self, piece: str) -> list[str]:
+    def words(self, piece: str) -> list[str]:
+        """Words in a piece of text between blanks."""
         core = piece.strip("!?.,;:'\"()")
-        words = WORD.findall(restore(core, self.model) if SUSPICIOUS.search(core) else piece)
-        self[piece] = words
-        return words
+        return WORD.findall(restore(core, self.model) if SUSPICIOUS.search(core) else piece)
 
     def pieces(self, text: str | None) -> list[str]:
-        if len(self) > REMEMBERED:
-            self.clear()
-        return SPACED.sub(lambda x: x[0].replace(" ", ""), (text or "").lower()).split()
+        text = (text or "").lower()
+        if MAYBE_SPACED.search(text):
+            text = SPACED.sub(lambda x: x[0].replace(" ", ""), text)
+        return text.split()
 
 
 def features(word: str) -> list[str]:
@@ -154,7 +195,7 @@ def learn(labelled: DataFrame, model: np.ndarray) -> dict[str, float]:
             for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
                 seen, before = {}, ""
                 for piece in reader.pieces(text.as_py()):
-                    for word in reader[piece]:
+                    for word in reader.words(piece):
                         if word not in seen:
                             seen[word] = before
                         before = word
@@ -193,7 +234,7 @@ class Signals:
 
     def of_piece(self, piece: str) -> float:
         if piece not in self.known:
-            found = (self.telling.get(f, 0.0) for word in self.reader[piece] for f in features(word))
+            found = (self.telling.get(f, 0.0) for word in self.reader.words(piece) for f in features(word))
             self.known[piece] = max(found, default=0.0)
         return self.known[piece]
 
