@@ -122,6 +122,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 [batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "token_ids"]
             )
 
+    tables.send_few_rows(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return rows.mapInArrow(run, "doc_id long, token_ids binary")
 

@@ -11,6 +11,8 @@ from ledgerline.session import new_run_dir
 
 #: A table of at most this many short rows may be broadcast.
 BROADCAST_ROWS = 100_000
+#: Rows that are sent to Python at once, as each may hold a long text.
+PYTHON_ROWS = 2000
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -56,6 +58,16 @@ def without_rows(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
     return rest.union(one.select("row.*"))
 
 
+def send_few_rows(spark: SparkSession) -> None:
+    """Send at most ``PYTHON_ROWS`` rows to Python at once, unless the session has its own limit.
+
+    Both sides hold a whole batch in memory, for each task that runs.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, PYTHON_ROWS)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default ``$TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -122,6 +122,7 @@ def letter_model(docs: DataFrame) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["at", "n"])
 
+    tables.send_few_rows(docs.sparkSession)
     total = np.full(KINDS**3, 0.1)
     summed = docs.select("text").mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     total[summed["at"].to_numpy()] += summed["n"].to_numpy()
@@ -306,11 +307,13 @@ def score(docs: DataFrame, model: np.ndarray, telling: dict[str, float], weights
         *model, weights = shared.value
         found = Signals(*model)
         for batch in batches:
-            x = np.array([found.of(text.as_py()) for text in batch.column("text")]).reshape(-1, len(weights))
+            texts = batch.column("row").field("text").cast(pa.string())
+            x = np.array([found.of(text.as_py()) for text in texts]).reshape(-1, len(weights))
             scores = 1 / (1 + np.exp(-np.clip(x @ weights, -500, 500)))
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(scores)], ["row", "score"])
 
-    rows = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
+    tables.send_few_rows(docs.sparkSession)
+    rows = docs.select(F.struct("*").alias("row"))
     schema = StructType([rows.schema["row"]]).add("score", DoubleType())
     return rows.mapInArrow(run, schema)
 
