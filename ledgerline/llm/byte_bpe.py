@@ -121,6 +121,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "token_ids"]
             )
+            # The process outlives its task, beside those of the next stage.
+            pa.default_memory_pool().release_unused()
 
     tables.send_few_rows(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -141,6 +143,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "token_ids", "decoded"]
             )
+            pa.default_memory_pool().release_unused()
 
     rows = encoded.select("doc_id", "token_ids")
     return rows.mapInArrow(run, "doc_id long, token_ids binary, decoded binary")

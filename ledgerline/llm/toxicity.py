@@ -63,7 +63,7 @@ DOUBT = 9
 LEAST_TELLING = 0.3
 
 #: Distinct words that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Letters are counted in slices of so many characters.
 SLICE = 1_000_000
 
@@ -311,6 +311,8 @@ def score(docs: DataFrame, model: np.ndarray, telling: dict[str, float], weights
             x = np.array([found.of(text.as_py()) for text in texts]).reshape(-1, len(weights))
             scores = 1 / (1 + np.exp(-np.clip(x @ weights, -500, 500)))
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(scores)], ["row", "score"])
+            # The process outlives its task, beside those of the next stage.
+            pa.default_memory_pool().release_unused()
 
     tables.send_few_rows(docs.sparkSession)
     rows = docs.select(F.struct("*").alias("row"))
