@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.plans.layers import finish_replacements, replace_partitions
+from ledgerline.plans.layers import replace_partitions
 
 
 class BucketedTable:
@@ -39,7 +39,8 @@ class BucketedTable:
         self.staging_root = staging_root or f"{self.path}__staging"
         self.schema = schema
         self.layout = layout
-        finish_replacements(spark, self.path, ["_bucket"], self.staging_root)
+        #: Name of the batch being applied, if it is applied again after a failure.
+        self.batch: str | None = None
 
     def _stored_schema(self) -> T.StructType | None:
         if self.schema is None:
@@ -122,7 +123,7 @@ class BucketedTable:
             F.lit(False).alias("_live"),
         )
         content = live.select(*data_cols, "_bucket", "_live").unionByName(markers)
-        replace_partitions(self.spark, content, self.path, ["_bucket"], self.staging_root)
+        replace_partitions(self.spark, content, self.path, ["_bucket"], self.staging_root, self.batch)
 
 
 def month_layout(date_col: str, key: str, slices: int = 8) -> Callable[[], Column]:

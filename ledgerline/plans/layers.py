@@ -7,14 +7,15 @@ files.  Raw files must live outside every schema location.
 
 Writes go through :func:`safe_overwrite`: rows are bound to the target by
 position, cast to its types with any failed cast failing the job, written to a
-staging table, and only then swapped in.  A failed write leaves the previous
-rows in place.  (Without a transactional table format the swap is two
-renames, so it assumes a single writer per table.)
+new folder, and only then does the catalog point the table at that folder.  This one
+change is atomic: readers and later jobs find the old rows or the new ones, also after
+a crash.  One job at a time may write a table.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -196,82 +197,94 @@ def bind_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return details.first()["data_type"]
+
+
 def safe_overwrite(spark: SparkSession, table: str, df: DataFrame) -> None:
     """Replace all rows of ``table`` with ``df``, keeping the old rows on failure.
 
-    The new rows are written to a staging table created ``LIKE`` the target;
-    only after that write succeeds is the target renamed away, the staging
-    table renamed into place and the old table dropped.
+    The new rows are written to a version table created ``LIKE`` the target, and
+    the target then takes over its folder.
     """
-    target = spark.table(table).schema
-    bound = bind_to_schema(df, target)
-    tag = uuid.uuid4().hex[:10]
-    staging, previous = f"{table}__staging_{tag}", f"{table}__previous_{tag}"
-    spark.sql(f"CREATE TABLE {staging} LIKE {table}")
+    bound = bind_to_schema(df, spark.table(table).schema)
+    version = f"{table}__version_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE TABLE {version} LIKE {table}")
     try:
-        bound.write.insertInto(staging, overwrite=True)
+        bound.write.insertInto(version, overwrite=True)
     except Exception as exc:
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        spark.sql(f"DROP TABLE IF EXISTS {version}")
         raise SafeOverwriteError(f"write to {table} failed; previous rows kept") from exc
-    spark.sql(f"ALTER TABLE {table} RENAME TO {previous}")
-    try:
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
-    except Exception:
-        spark.sql(f"ALTER TABLE {previous} RENAME TO {table}")
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
-        raise
-    spark.sql(f"DROP TABLE {previous}")
+    spark.sql(f"ALTER TABLE {version} SET TBLPROPERTIES ('replaces' = '{_location(spark, table)}')")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{_location(spark, version)}'")
+    spark.sql(f"REFRESH TABLE {table}")
+    drop_other_versions(spark, table)
+
+
+def drop_other_versions(spark: SparkSession, table: str) -> None:
+    """Drop the rows that ``table`` no longer shows, also those left by an overwrite that was stopped."""
+    schema, name = table.split(".")
+    for row in spark.sql(f"SHOW TABLES IN {schema} LIKE '{name}__version_*'").collect():
+        version = f"{schema}.{row['tableName']}"
+        if _location(spark, version) == _location(spark, table):
+            # The table has taken over this folder.  Dropping the version must remove the one before.
+            properties = spark.sql(f"SHOW TBLPROPERTIES {version}").where("key = 'replaces'")
+            spark.sql(f"ALTER TABLE {version} SET LOCATION '{properties.first()['value']}'")
+        spark.sql(f"DROP TABLE {version}")
+
+
+def stored_once(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> tuple[DataFrame, str | None]:
+    """``df`` as first stored in full at ``path``, and the folder if this call wrote it.
+
+    A repeated call finds the earlier rows, whatever ``df`` would be by now.  A write that
+    was stopped leaves a folder without ``_SUCCESS``.  It stays as it is, and the rows go to the
+    next free folder beside it.
+    """
+    spark = df.sparkSession
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folder, attempt = path, 0
+    while fs.exists(hadoop.Path(folder)) and not fs.exists(hadoop.Path(folder, "_SUCCESS")):
+        attempt += 1
+        folder = f"{path}-{attempt}"
+    new = not fs.exists(hadoop.Path(folder))
+    if new:
+        df.write.partitionBy(*partition_cols).parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder).select(*df.columns), folder if new else None
+
+
+def _put_in(rows: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_cols).parquet(path)
 
 
 def replace_partitions(
-    spark: SparkSession, df: DataFrame, path: str, partition_cols: list[str], staging_root: str
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    partition_cols: list[str],
+    staging_root: str,
+    batch: str | None = None,
 ) -> None:
     """Overwrite only the partitions of ``path`` that ``df`` has rows for.
 
-    The new rows are first written to a fresh staging folder, so ``df`` may
-    itself read from ``path``; then a dynamic partition overwrite moves them
-    in.  Partitions without new rows keep their files.  The staging folder,
-    created by this call, is removed once the overwrite has succeeded.  If the
-    job stops in between, :func:`finish_replacements` completes the overwrite.
+    The new rows are first stored below ``staging_root``, so ``df`` may itself read
+    from ``path``; then a dynamic partition overwrite puts them in.  Partitions without
+    new rows keep their files.
+
+    Give each ``batch`` a name of its own if it is run again after a failure.  Should the
+    overwrite stop half way, the next run of the batch puts in the same stored rows; it needs
+    nothing from partitions that the stopped one may have removed.
     """
-    staging = f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex[:12]}"
     keys = [F.col(c) for c in partition_cols]
-    df.hint("rebalance", *keys).write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
-    _move_in(spark, staging, df.schema, path, partition_cols)
-    _remove_own_folder(spark, staging)
-
-
-def _move_in(spark: SparkSession, staging: str, schema: T.StructType, path: str, partition_cols: list[str]) -> None:
-    staged = spark.read.schema(schema).parquet(staging).select(*schema.names)
-    (
-        staged.hint("rebalance", *[F.col(c) for c in partition_cols])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
+    name = batch or f"staging-{uuid.uuid4().hex[:12]}"
+    staged, own_folder = stored_once(
+        df.hint("rebalance", *keys), f"{staging_root.rstrip('/')}/{name}", partition_cols
     )
-
-
-def finish_replacements(spark: SparkSession, path: str, partition_cols: list[str], staging_root: str) -> None:
-    """Complete partition overwrites that a stopped job left half done.
-
-    A staging folder that was written in full holds all rows of its
-    partitions, so moving it in again is safe.  It is then marked as moved and
-    left in place, since an earlier run made it.  Call this before reading
-    ``path`` and while no other job writes to it.
-    """
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    root = hadoop.Path(staging_root)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return
-    for folder in sorted(str(status.getPath()) for status in fs.listStatus(root)):
-        moved = hadoop.Path(folder, "_MOVED")
-        if fs.exists(hadoop.Path(folder, "_SUCCESS")) and not fs.exists(moved):
-            schema = spark.read.parquet(folder).schema
-            if schema:
-                _move_in(spark, folder, schema, path, partition_cols)
-            fs.create(moved).close()
+    _put_in(staged.hint("rebalance", *keys), path, partition_cols)
+    if own_folder:
+        _remove_own_folder(spark, own_folder)
 
 
 def _remove_own_folder(spark: SparkSession, folder: str) -> None:

@@ -3,7 +3,8 @@
 Each store keeps its state in :class:`~ledgerline.plans.buckets.BucketedTable`
 tables and applies a batch by rewriting only the hash buckets the batch
 touches.  The same ``apply`` serves a one-off batch job and every micro-batch
-of a stream, and applying a batch twice leaves the store unchanged.
+of a stream, and applying a batch twice leaves the store unchanged.  Name the batch if
+it is applied again after a failure (see :func:`~ledgerline.plans.layers.replace_partitions`).
 """
 
 from __future__ import annotations
@@ -55,7 +56,8 @@ class CustomerStore:
         if not self.customers.exists():
             self.customers.write_all(self.base.withColumn("origin", F.lit("base")))
 
-    def apply(self, updates: DataFrame) -> None:
+    def apply(self, updates: DataFrame, batch: str | None = None) -> None:
+        self.events.batch = self.customers.batch = batch
         incoming = changes.latest_events(updates.select(*EVENT_COLUMNS))
         incoming = incoming.withColumn("_bucket", self.events.bucket_of())
         touched = incoming.select("_bucket").distinct().checkpoint(eager=True)
@@ -92,7 +94,8 @@ class HistoryStore:
         if not self.history.exists():
             self.history.write_all(_empty(spark, history_schema))
 
-    def apply(self, updates: DataFrame) -> None:
+    def apply(self, updates: DataFrame, batch: str | None = None) -> None:
+        self.events.batch = self.history.batch = batch
         incoming = updates.select(*EVENT_COLUMNS).where(F.col("holder_id").isNotNull())
         incoming = incoming.withColumn("_bucket", self.events.bucket_of())
         touched = incoming.select("_bucket").distinct().checkpoint(eager=True)
@@ -143,7 +146,8 @@ class GrantStateStore:
         if not self.state.exists():
             self.state.write_all(_empty(spark, schema))
 
-    def apply(self, statements: DataFrame) -> None:
+    def apply(self, statements: DataFrame, batch: str | None = None) -> None:
+        self.state.batch = batch
         key = audit.GRANT_KEY
         st = statements.select(
             "seq", normalized_action("action").alias("action"), *key, "logged_at"

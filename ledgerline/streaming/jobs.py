@@ -29,7 +29,7 @@ from ledgerline.operators.gold import GOLD_COLUMNS
 from ledgerline.operators.movements import latest_version, utc_day
 from ledgerline.operators.silver import account_owners
 from ledgerline.plans.buckets import BucketedTable, month_layout
-from ledgerline.plans.layers import GOLD_CUSTOMER_SUMMARY
+from ledgerline.plans.layers import GOLD_CUSTOMER_SUMMARY, stored_once
 from ledgerline.plans.refresh import refresh_gold_incrementally
 from ledgerline.plans.stores import EVENT_COLUMNS, CustomerStore, GrantStateStore
 from ledgerline.session import ensure_checkpoint_dir, new_run_dir
@@ -69,6 +69,12 @@ def run_to_completion(stream: DataFrame, batch: Callable[[DataFrame, int], None]
     query.awaitTermination()
 
 
+def batch_name(df: DataFrame, epoch: int) -> str | None:
+    """The same in every run of a batch, and never that of another stream's batch."""
+    query = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query}-{epoch}" if query else None
+
+
 # -- movements -------------------------------------------------------------
 
 
@@ -83,23 +89,6 @@ def movement_store(spark: SparkSession, path: str, schema: T.StructType) -> Buck
     )
 
 
-def _kept(df: DataFrame, path: str) -> DataFrame:
-    """``df`` as first stored in full at ``path``; a replayed batch finds its earlier rows there.
-
-    A write that was stopped leaves a folder without ``_SUCCESS``.  It stays as
-    it is, and the rows go to the next free folder beside it.
-    """
-    spark = df.sparkSession
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    fs = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    folder, attempt = path, 0
-    while fs.exists(hadoop.Path(folder)) and not fs.exists(hadoop.Path(folder, "_SUCCESS")):
-        attempt += 1
-        folder = f"{path}-{attempt}"
-    df.write.mode("ignore").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
-
-
 def upsert_movements(table: BucketedTable, batch: DataFrame, changes_path: str | None = None) -> DataFrame:
     """Merge a batch into the de-duplicated movements; returns the accounts it changed.
 
@@ -125,7 +114,7 @@ def upsert_movements(table: BucketedTable, batch: DataFrame, changes_path: str |
         .distinct()
     )
     changed_accounts = (
-        _kept(changed_accounts, changes_path) if changes_path else changed_accounts.checkpoint(eager=True)
+        stored_once(changed_accounts, changes_path)[0] if changes_path else changed_accounts.checkpoint(eager=True)
     )
     merged = latest_version(current.unionByName(incoming.drop("_bucket"))).select(*MOVEMENT_COLUMNS)
     table.replace_buckets(merged.withColumn("_bucket", table.bucket_of()), touched)
@@ -142,6 +131,7 @@ def ingest_movements_stream(
         table.write_all(_empty_like(spark, stream.select(*MOVEMENT_COLUMNS).schema))
 
     def batch(df: DataFrame, epoch: int) -> None:
+        table.batch = batch_name(df, epoch)
         upsert_movements(table, df)
 
     run_to_completion(stream, batch, checkpoint)
@@ -176,6 +166,7 @@ def customer_summary_stream(
         gold.write_all(_empty_like(spark, GOLD_CUSTOMER_SUMMARY))
 
     def batch(df: DataFrame, epoch: int) -> None:
+        moves.batch = gold.batch = batch_name(df, epoch)
         changed = upsert_movements(moves, df, f"{root}/changed-accounts/{epoch}")
         refresh_gold_incrementally(spark, gold, moves.read(), accounts, holders, changed)
 
@@ -336,6 +327,7 @@ def landing_files_stream(spark: SparkSession, stream: DataFrame, root: str) -> d
         lines = df.dropDuplicates(["file_name", "line_no"]).checkpoint(eager=True)
         for name, rows in parsed(lines).items():
             t = outputs[name]
+            t.batch = batch_name(df, epoch)
             rows = rows.withColumn("_bucket", t.bucket_of())
             touched = rows.select("_bucket").distinct()
             current = t.rows_in_buckets(touched)
@@ -365,7 +357,7 @@ def holder_changes_stream(spark: SparkSession, stream: DataFrame, holders: DataF
     store = CustomerStore(spark, root, holders, stream.select(*EVENT_COLUMNS).schema)
 
     def batch(df: DataFrame, epoch: int) -> None:
-        store.apply(df)
+        store.apply(df, batch_name(df, epoch))
 
     run_to_completion(stream, batch, f"{root}/checkpoint")
     return store.read()
@@ -391,7 +383,7 @@ def grant_state_stream(spark: SparkSession, stream: DataFrame, root: str) -> Dat
     store = GrantStateStore(spark, root)
 
     def batch(df: DataFrame, epoch: int) -> None:
-        store.apply(df)
+        store.apply(df, batch_name(df, epoch))
 
     run_to_completion(stream, batch, f"{root}/checkpoint")
     return store.current()

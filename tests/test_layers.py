@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +52,39 @@ def test_safe_overwrite_binds_by_position_and_keeps_rows_on_failure(spark, scrat
     assert spark.table(gold).count() == 0
 
 
+def test_a_stopped_overwrite_leaves_a_readable_table(spark, scratch, monkeypatch):
+    wh = _wh(scratch)
+    layers.create_layers(spark, wh)
+    table = wh.table("bronze", "transactions")
+
+    def rows(n):
+        return spark.range(n).selectExpr("id", "id", "date '2024-01-01'", "'Retiro'", "1.0D")
+
+    def files():
+        return {p.parent.name for p in Path(scratch).rglob("*.parquet") if "transactions" in str(p)}
+
+    layers.safe_overwrite(spark, table, rows(1))
+    sql = type(spark).sql
+    for stage, count in (("SET LOCATION", 1), ("REFRESH", 3), ("DROP TABLE", 4)):
+
+        def stop(session, query, *args, **kwargs):
+            if stage in query:
+                raise RuntimeError("stopped")
+            return sql(session, query, *args, **kwargs)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(type(spark), "sql", stop)
+            with pytest.raises(RuntimeError):
+                layers.safe_overwrite(spark, table, rows(max(count, 2)))
+        spark.catalog.refreshTable(table)
+        assert spark.table(table).count() == count
+        assert len(files()) > 1
+        layers.drop_other_versions(spark, table)
+        assert spark.table(table).count() == count and len(files()) == 1
+    layers.safe_overwrite(spark, table, spark.table(table).where("transaction_id < 2"))
+    assert spark.table(table).count() == 2 and len(files()) == 1
+
+
 def test_rollback_and_reset_are_repeatable(spark, scratch):
     wh = _wh(scratch)
     layers.create_layers(spark, wh)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,20 +81,52 @@ def test_movement_store_moves_corrected_rows_between_months(spark, scratch):
     assert store.read().count() == 3
 
 
-def test_stopped_replacement_is_finished_on_reopening(spark, scratch, monkeypatch):
+@pytest.fixture()
+def table(spark, scratch):
     rows = spark.range(100).withColumn("v", F.lit(1))
-    table = BucketedTable(spark, f"{scratch}/t", ["id"], 4, schema=rows.schema)
-    table.write_all(rows)
-    touched = rows.where("id < 3").select(table.bucket_of().alias("_bucket")).distinct()
-    changed = table.rows_in_buckets(touched).withColumn("v", F.lit(2))
-    expected = changed.count()
+    stored = BucketedTable(spark, f"{scratch}/t", ["id"], 4, schema=rows.schema)
+    stored.write_all(rows)
+    return stored
+
+
+def _set_value(table, value):
+    touched = table.read().where("id < 3").select(table.bucket_of().alias("_bucket")).distinct()
+    table.replace_buckets(table.rows_in_buckets(touched).withColumn("v", F.lit(value)), touched)
+
+
+def _reopened(spark, table):
+    return BucketedTable(spark, table.path, ["id"], 4, schema=table.schema).read()
+
 
-    def stop(*_):
+def _stop(rows, path, partition_cols):
+    """Ends like a job killed during the overwrite, with some partitions gone."""
+    for folder in Path(path).glob("_bucket=*"):
+        folder.rename(Path(path).parent / f"lost-{folder.name}")
+    raise RuntimeError("stopped")
+
+
+def test_old_rows_stay_away_after_a_failed_and_repeated_replacement(spark, table, monkeypatch):
+    def fail(*_):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
-        patch.setattr(layers, "_move_in", stop)
+        patch.setattr(layers, "_put_in", fail)
+        with pytest.raises(RuntimeError):
+            _set_value(table, 2)
+    _set_value(table, 2)
+    _set_value(table, 3)
+    assert {r.v for r in _reopened(spark, table).where("id < 3").collect()} == {3}
+    assert _reopened(spark, table).count() == 100
+
+
+def test_a_repeated_batch_restores_partitions_that_a_stopped_one_removed(spark, table, monkeypatch):
+    changed = table.read().withColumn("v", F.lit(2)).withColumn("_bucket", table.bucket_of())
+    touched = changed.select("_bucket").distinct().checkpoint()
+    table.batch = "7"
+    with monkeypatch.context() as patch:
+        patch.setattr(layers, "_put_in", _stop)
         with pytest.raises(RuntimeError):
             table.replace_buckets(changed, touched)
-    reopened = BucketedTable(spark, f"{scratch}/t", ["id"], 4, schema=rows.schema).read()
-    assert reopened.count() == 100 and reopened.where("v = 2").count() == expected
+    nothing = spark.createDataFrame([], changed.schema)
+    table.replace_buckets(nothing, touched)
+    assert _reopened(spark, table).where("v = 2").count() == 100
