@@ -9,9 +9,10 @@ streaming jobs rely on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.movements import dedupe_movements
 from ledgerline.operators.neighbours import with_neighbour
 from ledgerline.tables import HOLDER_COLUMNS
 
@@ -110,3 +111,48 @@ def merge_transactions(target: DataFrame, source: DataFrame) -> DataFrame:
         "movement_id", *cols, origin.alias("origin")
     )
     return kept.unionByName(src)
+
+
+def city_at_transaction(
+    movements: DataFrame, accounts: DataFrame, holders: DataFrame, updates: DataFrame
+) -> DataFrame:
+    """Each movement with the city where its customer lived on that day.
+
+    The latest change (greatest ``change_seq``) before the end of the day counts; a deleted
+    customer has no city.  Before the first change it is the city in ``holders``, unless
+    their rows disagree.  Movements and changes are first reduced to one row per customer
+    and day.  The result is joined back by account and day, so a busy account is spread over
+    many tasks.
+    """
+    m = dedupe_movements(movements).where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
+    owners = accounts.select("account_id", "holder_id").dropna().distinct()
+    account_days = m.select("account_id", F.col("transaction_date").alias("day")).distinct().join(owners, "account_id")
+
+    changes_by_day = (
+        updates.where(F.col("holder_id").isNotNull())
+        .groupBy("holder_id", F.to_date("changed_at").alias("day"))
+        .agg(F.max(F.struct("change_seq", "op", "city")).alias("change"))
+    )
+    days = account_days.select("holder_id", "day").distinct().join(changes_by_day, ["holder_id", "day"], "full")
+    until = Window.partitionBy("holder_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    latest = days.select("holder_id", "day", F.max("change").over(until).alias("change"))
+
+    delivered = holders.groupBy("holder_id").agg(F.min("city").alias("least"), F.max("city").alias("greatest"))
+    delivered = delivered.select(
+        "holder_id", F.when(F.col("least") == F.col("greatest"), F.col("least")).alias("delivered_city")
+    )
+    city = F.when(F.col("change").isNull(), F.col("delivered_city")).when(F.col("change.op") != "D", F.col("change.city"))
+    lived = (
+        account_days.join(latest, ["holder_id", "day"])
+        .join(delivered, "holder_id", "left")
+        .select(
+            "account_id",
+            F.col("day").alias("transaction_date"),
+            "holder_id",
+            city.alias("city"),
+            F.col("change.change_seq").alias("change_seq"),
+        )
+    )
+    return m.join(lived, ["account_id", "transaction_date"]).select(
+        "movement_id", "holder_id", "transaction_date", "amount", "city", "change_seq"
+    )

@@ -163,3 +163,38 @@ def normalized_city_breakdown(gold: DataFrame) -> DataFrame:
         F.sum("transaction_count").cast("bigint").alias("transactions"),
         money.exact_sum("total_amount").alias("total_amount"),
     )
+
+
+#: Dimension and measure of each bar chart.
+CHARTS = {
+    "customers_by_city": ("city", "customers"),
+    "amount_by_city": ("city", "total_amount"),
+    "amount_by_value_segment": ("value_segment", "total_amount"),
+    "transactions_by_activity_band": ("activity_band", "transactions"),
+    "avg_ticket_by_band": ("ticket_band", "avg_ticket"),
+}
+COUNTERS = ("customers", "total_amount", "transactions", "amount_per_customer")
+
+
+def dashboard(gold: DataFrame) -> DataFrame:
+    """The whole dashboard as ``widget, category, value``: four counters and every bar of five charts.
+
+    One aggregation gives the counters and one all charts.  Counters have no category and
+    remain when gold is empty.
+    """
+
+    def widget(name: str, value: str, dimension: str | None = None) -> Column:
+        return F.struct(
+            F.lit(name).alias("widget"), F.lit(dimension).cast("string").alias("of"), F.col(value).cast("double").alias("value")
+        )
+
+    counters = metric_query(gold, (), COUNTERS).select(F.inline(F.array(*[widget(x, x) for x in COUNTERS])))
+    bars = metric_cube(gold, tuple(dict.fromkeys(dimension for dimension, _ in CHARTS.values())))
+    bars = bars.select(
+        "dimension",
+        F.col("value").alias("category"),
+        F.inline(F.array(*[widget(name, measure, dimension) for name, (dimension, measure) in CHARTS.items()])),
+    )
+    return counters.select("widget", F.lit(None).cast("string").alias("category"), "value").unionByName(
+        bars.where(F.col("dimension") == F.col("of")).select("widget", "category", "value")
+    )

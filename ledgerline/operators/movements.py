@@ -7,6 +7,9 @@ latest delivered version of each movement id; most reports here start from it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -258,3 +261,73 @@ def dormant_accounts(accounts: DataFrame, movements: DataFrame, idle_days: int =
     return joined.where(idle).select(
         "account_id", "last_date", F.datediff(as_of, F.col("last_date")).cast("int").alias("days_idle")
     )
+
+
+def unusual_movements(
+    movements: DataFrame, days: int = 90, at_least: int = 10, factor: float = 5.0
+) -> DataFrame:
+    """Movements above ``factor`` times what their account moved on average in the ``days`` before.
+
+    Movements of the same day don't count as earlier ones, and at least ``at_least`` of them are
+    needed.  Earlier movements are summed per account and day first, so the window of a busy
+    account holds one row per day.
+    """
+    m = dedupe_movements(movements).where(
+        F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull() & F.col("amount").isNotNull()
+    )
+    by_day = m.groupBy("account_id", "transaction_date").agg(
+        F.count(F.lit(1)).alias("n"), *money.sum_parts("amount", "amt")
+    )
+    before = Window.partitionBy("account_id").orderBy(F.unix_date("transaction_date")).rangeBetween(-days, -1)
+    parts = [f"amt_{part}" for part in money.PARTS]
+    usual = (
+        by_day.select(
+            "account_id",
+            "transaction_date",
+            F.sum("n").over(before).alias("earlier_movements"),
+            *[F.sum(part).over(before).alias(part) for part in parts],
+        )
+        .where(F.col("earlier_movements") >= at_least)
+        .withColumn("usual_amount", money.total("amt") / F.col("earlier_movements"))
+        .where(F.col("usual_amount") > 0)
+    )
+    return (
+        m.join(usual, ["account_id", "transaction_date"])
+        .where(F.col("amount") > factor * F.col("usual_amount"))
+        .select(
+            "movement_id",
+            "account_id",
+            "transaction_date",
+            "amount",
+            "earlier_movements",
+            "usual_amount",
+            (F.col("amount") / F.col("usual_amount")).alias("ratio"),
+        )
+    )
+
+
+def movement_corrections(movements: DataFrame) -> DataFrame:
+    """Movements whose latest delivery has other values than the first, with what changed.
+
+    Copies and values that were changed back are left out.
+    """
+    values = ["account_id", "transaction_date", "transaction_type", "amount"]
+    version = F.struct(*VERSION_ORDER)
+    both = (
+        movements.where(F.col("movement_id").isNotNull())
+        .select(*MOVEMENT_COLUMNS)
+        .distinct()
+        .groupBy("movement_id")
+        .agg(F.count(F.lit(1)).alias("deliveries"), F.min(version).alias("old"), F.max(version).alias("new"))
+    )
+    changed = {c: ~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in values}
+    return both.where(reduce(or_, changed.values())).select(
+        "movement_id",
+        "deliveries",
+        F.col("old.amount").alias("old_amount"),
+        F.col("new.amount").alias("new_amount"),
+        changed["account_id"].alias("account_changed"),
+        changed["transaction_date"].alias("date_changed"),
+        changed["transaction_type"].alias("type_changed"),
+        F.col("new.arrived_at").alias("corrected_at"),
+    )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ from ledgerline.operators.gold import (
     refresh_reconciliation,
     summarize_activity,
 )
+from ledgerline.operators.metrics import dashboard
 from ledgerline.operators.movements import dedupe_movements
+from ledgerline.operators.quality import data_quality_report, enforce_quality
 from ledgerline.operators.silver import SILVER_COLUMNS, account_activity, account_owners, silver_transactions
 from ledgerline.plans.buckets import BucketedTable, month_layout
 from ledgerline.plans.stores import EVENT_COLUMNS, CustomerStore, HistoryStore
@@ -35,11 +38,13 @@ from ledgerline.plans.layers import (
     SILVER_TRANSACTIONS,
     Warehouse,
     create_layers,
+    drop_other_versions,
+    layer_state,
     replace_partitions,
     safe_overwrite,
 )
 from ledgerline.session import ensure_checkpoint_dir, new_run_dir
-from ledgerline.sources import landing
+from ledgerline.sources import csv_files, landing
 
 HOLDERS_AS_OF = _dt.datetime(2024, 7, 1, tzinfo=_dt.timezone.utc)
 
@@ -63,9 +68,16 @@ def _bronze(spark: SparkSession, wh: Warehouse):
     )
 
 
+BRONZE_KINDS = (
+    (landing.CUSTOMERS, "customers"),
+    (landing.ACCOUNTS, "accounts"),
+    (landing.TRANSACTIONS, "transactions"),
+)
+
+
 def ingest_landing(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> None:
     """Parse the delivered files of each kind and overwrite the bronze tables."""
-    for kind, name in ((landing.CUSTOMERS, "customers"), (landing.ACCOUNTS, "accounts"), (landing.TRANSACTIONS, "transactions")):
+    for kind, name in BRONZE_KINDS:
         rows = landing.parse_kind(lines, kind).drop("file_name", "line_no")
         safe_overwrite(spark, wh.table("bronze", name), rows)
 
@@ -115,18 +127,88 @@ def full_refresh(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> DataFr
 
     Stages run in order and a failing stage stops the later ones; each write
     replaces its table whole, so repeating the refresh leaves the same rows.
-    Gold is checked against silver before it is stored.
     """
     create_layers(spark, wh)
     ingest_landing(spark, wh, lines)
-    customers, accounts_, transactions = _bronze(spark, wh)
-    holders, accounts_r, movements = tables.bronze_as_roles(customers, accounts_, transactions)
-    silver = refresh_silver(spark, wh, movements, accounts_r, holders)
-    gold = customer_summary(silver)
+    return rebuild_from_bronze(spark, wh)
+
+
+def rebuild_from_bronze(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Rebuild silver and gold from the stored bronze tables; returns the stored gold.
+
+    Gold is checked against silver before it is stored.
+    """
+    ensure_checkpoint_dir(spark)
+    holders, accounts, movements = tables.bronze_as_roles(*_bronze(spark, wh))
+    silver = refresh_silver(spark, wh, movements, accounts, holders)
+    gold = customer_summary(silver).checkpoint()
     assert_balanced(refresh_reconciliation(silver, gold))
     return refresh_gold(spark, wh, gold)
 
 
+def refresh_from_files(
+    spark: SparkSession,
+    wh: Warehouse,
+    folder: str,
+    max_bad_share: Mapping[tuple[str, str], float] | None = None,
+    action: str = "fail",
+) -> DataFrame:
+    """Rebuild every layer from a folder of CSV files; returns the stored gold.
+
+    The folder holds files or folders whose names start with ``customers``, ``accounts``
+    and ``transactions``.  Their rows replace those of the bronze tables.  With ``max_bad_share``
+    (see :func:`~ledgerline.operators.quality.enforce_quality`) too many bad rows end the
+    refresh before silver and gold change, or give a warning.
+    """
+    create_layers(spark, wh)
+    for kind, name in BRONZE_KINDS:
+        rows = csv_files.ingest_files(spark, f"{folder.rstrip('/')}/{name}*", kind)
+        safe_overwrite(spark, wh.table("bronze", name), rows)
+    if max_bad_share:
+        enforce_quality(data_quality_report(*tables.bronze_as_roles(*_bronze(spark, wh))), max_bad_share, action)
+    return rebuild_from_bronze(spark, wh)
+
+
+def stored_dashboard(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The dashboard's counters and charts from the stored gold table alone."""
+    return dashboard(spark.table(wh.table("gold", "customer_summary")))
+
+
+def erase_customers(spark: SparkSession, wh: Warehouse, requested: DataFrame) -> DataFrame:
+    """Remove the customers in ``requested`` (``customer_id``) from all five stored tables.
+
+    With them go their accounts, and the transactions of accounts that no remaining
+    customer shares.  Returns ``layer, table_name, rows_before, rows_after``.
+
+    Bronze accounts and customers come last, as they tell what belongs to whom: after a
+    stop, the same call finishes the job.  No earlier version of a table keeps erased rows.
+    """
+    ensure_checkpoint_dir(spark)
+    # The requests may come from the very tables that are about to change.
+    ids = requested.select("customer_id").dropna().distinct().checkpoint()
+    accounts = spark.table(wh.table("bronze", "accounts"))
+    shared = accounts.join(ids, "customer_id", "left_anti").select("account_id")
+    orphaned = accounts.join(ids, "customer_id", "left_semi").select("account_id").dropna().distinct()
+    orphaned = orphaned.join(shared, "account_id", "left_anti")
+    before = layer_state(spark, wh)
+    for layer, name, gone in (
+        ("gold", "customer_summary", ids),
+        ("silver", "transactions", ids),
+        ("bronze", "transactions", orphaned),
+        ("bronze", "accounts", ids),
+        ("bronze", "customers", ids),
+    ):
+        table = wh.table(layer, name)
+        drop_other_versions(spark, table)
+        rows, key = spark.table(table), gone.columns[0]
+        if not rows.join(gone, key, "left_semi").isEmpty():
+            safe_overwrite(spark, table, rows.join(gone, key, "left_anti").select(rows.columns))
+    after = layer_state(spark, wh).select("layer", "table_name", F.col("row_count").alias("rows_after"))
+    return before.join(after, ["layer", "table_name"]).select(
+        "layer", "table_name", F.col("row_count").alias("rows_before"), "rows_after"
+    )
+
+
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_refresh(spark, fresh_warehouse(spark, "refresh"), tables.landing_lines(spark, data_dir))
 

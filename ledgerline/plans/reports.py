@@ -9,12 +9,13 @@ aggregates movements per account before joining them to their owners.
 from __future__ import annotations
 
 import datetime as _dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import tables
-from ledgerline.operators import activity, audit, clustering, graph, quality, sketches
+from ledgerline.operators import activity, audit, balances, changes, clustering, extract, graph, quality, sketches
 from ledgerline.operators import movements as mv
 from ledgerline.operators import gold as gold_ops
 from ledgerline.operators import metrics
@@ -334,3 +335,37 @@ def kmeans_customer_segments(spark: SparkSession, data_dir: str, k: int = 4) ->
 
 def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.linked_customer_groups(tables.holders(spark, data_dir))
+
+
+# -- balances, corrections and extracts ---------------------------------------------
+
+
+def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.account_statements(tables.opening_balances(spark, data_dir), tables.movements(spark, data_dir))
+
+
+def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.balance_reconciliation(
+        tables.accounts(spark, data_dir), tables.opening_balances(spark, data_dir), tables.movements(spark, data_dir)
+    )
+
+
+def unusual_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mv.unusual_movements(tables.movements(spark, data_dir))
+
+
+def movement_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mv.movement_corrections(tables.movements(spark, data_dir))
+
+
+def city_at_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.city_at_transaction(*_roles(spark, data_dir), tables.holder_updates(spark, data_dir))
+
+
+def analyst_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver without identities, under the secret in ``ledgerline.extract.secret``.
+
+    Without that setting the secret is random, and tokens match within this extract only.
+    """
+    secret = spark.conf.get("ledgerline.extract.secret", None) or secrets.token_hex(32)
+    return extract.analyst_extract(silver(spark, data_dir), secret)

@@ -14,6 +14,7 @@ NULL and extra fields are dropped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.sources.landing import FileKind
@@ -48,5 +49,11 @@ def read_csv_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
 
 
 def ingest_files(spark: SparkSession, path: str, kind: FileKind, **options) -> DataFrame:
-    """Typed rows of delivered files of one kind (customers, accounts, transactions)."""
-    return read_csv_typed(spark, path, kind_schema(kind), **options)
+    """Typed rows of delivered files of one kind (customers, accounts, transactions).
+
+    Quoted fields may hold line breaks, so each file is read by one task: deliver large
+    tables as several files.  An empty text becomes NULL, quoted or not.
+    """
+    rows = read_csv_typed(spark, path, kind_schema(kind), **{"multiLine": True, **options})
+    texts = [name for name, kind_of in rows.dtypes if kind_of == "string"]
+    return rows.withColumns({name: F.nullif(F.col(name), F.lit("")) for name in texts})

@@ -6,6 +6,7 @@ Raw data arrives as Parquet tables, one folder (``data_dir``) holding one
 * ``account_holders`` – delivered customer records (holder role)
 * ``accounts`` – delivered account records (account role)
 * ``movements`` – delivered transaction records (movement role)
+* ``opening_balances`` – delivered balances to start from
 * ``landing_lines`` – text lines of newly delivered CSV files
 * ``holder_updates`` – customer change feed
 * ``directory_users``, ``group_members``, ``grant_log`` – access data
@@ -52,6 +53,10 @@ def movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movements")
 
 
+def opening_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "opening_balances")
+
+
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_lines")
 

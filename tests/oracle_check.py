@@ -14,6 +14,7 @@ INPUT_TABLES = (
     "accounts",
     "movements",
     "landing_lines",
+    "opening_balances",
     "holder_updates",
     "directory_users",
     "group_members",

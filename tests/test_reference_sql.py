@@ -46,6 +46,11 @@ JOBS = {
     "customer_360": reports.customer_360,
     "late_movement_rows": reports.late_movement_rows,
     "churned_customers": reports.churned_customers,
+    "account_statements": reports.account_statements,
+    "balance_reconciliation": reports.balance_reconciliation,
+    "unusual_movements": reports.unusual_movements,
+    "movement_corrections": reports.movement_corrections,
+    "city_at_transaction": reports.city_at_transaction,
     "orphan_movements": reports.orphan_movements,
     "orphan_accounts": reports.orphan_accounts,
     "national_id_check": reports.national_id_check,
