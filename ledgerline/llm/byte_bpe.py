@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import functools
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -106,6 +106,32 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, self.stretches(text or "")))
 
 
+def decoder(ranks: dict[bytes, int]) -> Callable[[bytes | None], bytes]:
+    """Turns packed ids into the bytes that they stand for."""
+    piece = {rank: piece for piece, rank in ranks.items()}.__getitem__
+    return lambda ids: b"".join(map(piece, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
+def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``doc_id, token_ids, decoded``: :func:`encode`, then :func:`decode`, in one Python process."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoded = Encoder(shared.value), decoder(shared.value)
+        for batch in batches:
+            ids = [encoder.encode(text.as_py()) for text in batch.column("text")]
+            texts = pa.array(map(decoded, ids), pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(ids, pa.binary()), texts], ["doc_id", "token_ids", "decoded"]
+            )
+            # The process outlives its task, beside those of the next stage.
+            pa.default_memory_pool().release_unused()
+
+    tables.send_few_rows(docs.sparkSession)
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return rows.mapInArrow(run, "doc_id long, token_ids binary, decoded binary")
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id, token_ids`` for every row of ``docs`` (``doc_id, text``).
 
@@ -134,12 +160,9 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = {rank: piece for piece, rank in shared.value.items()}.__getitem__
+        decoded = decoder(shared.value)
         for batch in batches:
-            texts = [
-                b"".join(map(piece, np.frombuffer(ids.as_py() or b"", "<u4").tolist()))
-                for ids in batch.column("token_ids")
-            ]
+            texts = [decoded(ids.as_py()) for ids in batch.column("token_ids")]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "token_ids", "decoded"]
             )
@@ -151,7 +174,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Token count of every document, with digests of its ids and of the decoded ids."""
-    return decode(encode(docs, ranks), ranks).select(
+    return round_trip(docs, ranks).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
