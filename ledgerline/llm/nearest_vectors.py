@@ -2,33 +2,39 @@
 
 Every curve is a Hilbert ordering of the vectors, projected to a few random
 directions and shifted.  Neighbours in space are mostly neighbours on some
-curve.  Each curve is cut into ranges of equal size; a query is compared with
-its own range and the two beside it, and its best finds on all curves merge.
-
-The share of vectors that a query meets, and with it the recall, does not
-depend on the size of the table.  Work is dealt in blocks of bounded size.
+curve.  Spark sorts each curve and cuts it into blocks of equal size; a query
+is compared with the blocks around its own, and its best finds on all curves
+merge.
+
+How many blocks that takes depends on the vectors, not on the size of the
+table: where they form clusters, the next block is enough; where they fill all
+directions evenly, no ordering keeps neighbours close.  So the reach is
+measured: a bounded sample of queries is compared with every vector, and the
+reach is the least that finds ``RECALL`` of their true neighbours.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.llm import tables
 
-CURVES = 12
-DIRECTIONS = 4
+CURVES = 16
+DIRECTIONS = 16
 #: Bits of a curve's grid in each direction.
-BITS = 8
-#: Ranges per curve, unless they would hold fewer vectors than this.
-RANGES = 16
-LEAST_IN_RANGE = 500
-#: Most vectors, and most queries, that one task compares at once, on average.
-BLOCK = 20_000
+BITS = 3
+#: Vectors in a block of a curve.
+BLOCK = 500
+#: Share of true neighbours that the reach must find, over so many sampled queries.
+RECALL = 0.94
+SAMPLED = 300
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -102,8 +108,10 @@ def with_places(vectors: DataFrame, seed: int) -> DataFrame:
             rows = pa.array(list(np.stack(places, axis=1)), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([*batch.columns, rows], [*batch.schema.names, "places"])
 
-    kind = vectors.schema["embedding"].dataType.simpleString()
-    return vectors.mapInArrow(place, f"vec_id long, embedding {kind}, places array<long>")
+    return vectors.mapInArrow(place, T.StructType([*vectors.schema, T.StructField("places", T.ArrayType(T.LongType()))]))
+
+
+FOUND = "query_id long, vec_id long, score double"
 
 
 def compare(k: int):
@@ -118,10 +126,9 @@ def compare(k: int):
             for at in range(0, len(q), 256):
                 rough = squares + (q[at : at + 256] ** 2).sum(1)[:, None] - 2 * q[at : at + 256] @ x.T
                 for row, query, query_id in zip(rough, q[at:], q_ids[at:]):
-                    row[x_ids == query_id] = np.inf
                     last = np.partition(row, min(k, len(row)) - 1)[min(k, len(row)) - 1]
                     # Rounding may misplace near ties, so all of them are measured exactly.
-                    near = np.flatnonzero((row <= last + 1e-9 * (1 + squares.max())) & np.isfinite(row))
+                    near = np.flatnonzero(row <= last + 1e-9 * (1 + squares.max()))
                     exact = np.sqrt(((x[near] - query) ** 2).sum(1))
                     best = np.lexsort((x_ids[near], exact))[:k]
                     found["query_id"].append(np.full(len(best), query_id))
@@ -133,6 +140,64 @@ def compare(k: int):
     return run
 
 
+def distinct_vectors(rows: DataFrame, is_query: Column, copies: int) -> DataFrame:
+    """``vec_id, embedding, first, asked, point``: the ``copies`` smallest ids of each vector.
+
+    ``first`` marks one row of each vector, ``asked`` the vectors of queries;
+    ``point`` numbers the rows.
+    """
+    equal = Window.partitionBy("embedding").orderBy("vec_id")
+    kept = rows.distinct().withColumn("n", F.row_number().over(equal)).where(F.col("n") <= copies)
+    asked = rows.where(is_query).select("embedding").distinct().withColumn("asked", F.lit(True))
+    return kept.join(asked, "embedding", "left").select(
+        "vec_id",
+        "embedding",
+        (F.col("n") == 1).alias("first"),
+        F.coalesce("asked", F.lit(False)).alias("asked"),
+        F.monotonically_increasing_id().alias("point"),
+    )
+
+
+def with_blocks(points: DataFrame, seed: int) -> DataFrame:
+    """Adds ``blocks``: the number of the vector's block on each curve."""
+    order = ["curve", "place", "point"]
+    placed = with_places(points, seed).select("point", F.posexplode("places").alias("curve", "place"))
+    # The id counts the rows of each sorted partition; the partition is in its upper bits.
+    placed = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = tables.stored(placed.select("point", "curve", F.monotonically_increasing_id().alias("spot")), "curves")
+    part, row = F.shiftright("spot", 33), F.col("spot").bitwiseAND((1 << 33) - 1)
+    sizes = {r.part: r["count"] for r in placed.groupBy(part.cast("int").alias("part")).count().collect()}
+    starts, total = [], 0
+    for at in range(max(sizes, default=0) + 1):
+        starts.append(total)
+        total += sizes.get(at, 0)
+    start = F.get(F.array(*map(F.lit, starts)).cast("array<long>"), part.cast("int"))
+    on_curve = start + row - F.col("curve") * (total // CURVES)
+    block = F.struct("curve", F.floor(on_curve / BLOCK).cast("int").alias("block"))
+    blocks = placed.groupBy("point").agg(F.sort_array(F.collect_list(block))["block"].alias("blocks"))
+    return points.join(blocks, "point")
+
+
+def measured_reach(points: DataFrame, k: int) -> int:
+    """Blocks to either side that hold ``RECALL`` of the true neighbours of sampled queries."""
+    sample = points.where("first AND asked").orderBy(F.xxhash64("point"), "point").limit(SAMPLED)
+    sample = sample.select(F.col("point").alias("vec_id"), "embedding").toArrow()
+    search = compare(k + 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from search(sample, pa.Table.from_batches([batch])).to_batches()
+
+    found = points.select(F.col("point").alias("vec_id"), "embedding").mapInArrow(run, FOUND)
+    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    found = found.where("query_id != vec_id").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    there = points.select(F.col("point").alias("vec_id"), "blocks")
+    here = points.select(F.col("point").alias("query_id"), F.col("blocks").alias("own"))
+    gap = F.array_min(F.zip_with("blocks", "own", lambda x, y: F.abs(x - y)))
+    gaps = found.join(there, "vec_id").join(here, "query_id").agg(F.percentile(gap, F.lit(RECALL)).alias("gap"))
+    return max(1, math.ceil(gaps.head()["gap"] or 0))
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10, seed: int = 7) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest found for each query.
 
@@ -140,49 +205,33 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, seed: int = 7) ->
     them.  Nearness is the Euclidean distance in double precision, ties go to
     smaller ids, and a query does not find its own id.  Vectors that are null,
     zero, of odd length, or hold a null or non-finite number take no part.
-    """
-    rows = tables.stored(with_places(usable(vectors), seed), "places")
-    total = rows.count()
-    ranges = max(1, min(RANGES, total // LEAST_IN_RANGE))
+    Repeated rows count once; an id with several vectors is as near as its nearest.
 
-    # Of equal vectors no query can need more than the k + 1 smallest ids.
-    equal = Window.partitionBy("embedding").orderBy("vec_id")
-    candidates = rows.withColumn("n", F.row_number().over(equal)).where(F.col("n") <= k + 1).drop("n")
-
-    on_curves = candidates.select(F.posexplode("places").alias("curve", "place"))
-    cuts = on_curves.groupBy("curve").agg(
-        F.percentile_approx("place", [i / ranges for i in range(1, ranges)] or [1.0], 10_000).alias("cuts")
-    )
-    bounds = np.full((CURVES, ranges - 1), 0)
-    for row in cuts.collect():
-        bounds[row.curve] = row.cuts[: ranges - 1]
-    cut = F.array(*(F.array(*(F.lit(int(x)) for x in curve)).cast("array<long>") for curve in bounds))
-
-    def dealt(rows: DataFrame) -> DataFrame:
-        placed = rows.select("vec_id", "embedding", F.posexplode("places").alias("curve", "place"))
-        above = F.filter(F.get(cut, F.col("curve")), lambda x: x < F.col("place"))
-        return placed.withColumn("range", F.size(above)).drop("place")
-
-    def block(count: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    queries = rows.where(is_query)
-    blocks = -(-total // (ranges * BLOCK)) or 1
-    query_blocks = -(-queries.count() * 3 // (ranges * BLOCK)) or 1
-    beside = F.explode(F.sequence(F.greatest(F.col("range") - 1, F.lit(0)), F.least(F.col("range") + 1, F.lit(ranges - 1))))
-    left = dealt(queries).withColumn("range", beside).withColumn("block", every(blocks))
-    left = left.withColumn("query_block", block(query_blocks))
-    right = dealt(candidates).withColumn("block", block(blocks)).withColumn("query_block", every(query_blocks))
-    key = ["curve", "range", "block", "query_block"]
-    found = left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(
-        compare(k), "query_id long, vec_id long, score double"
-    )
+    Equal vectors are searched once, for one neighbour more than asked, so that
+    each of their queries can leave itself out.
+    """
+    rows = usable(vectors)
+    points = tables.stored(distinct_vectors(rows, is_query, k + 1), "vectors")
+    points = tables.stored(with_blocks(points, seed), "blocks")
+    reach = measured_reach(points, k)
+
+    key = ["curve", "block"]
+    asked = points.where("first AND asked").select("point", "embedding", F.posexplode("blocks").alias(*key))
+    around = F.explode(F.sequence(F.greatest(F.col("block") - reach, F.lit(0)), F.col("block") + reach))
+    asked = asked.select(F.col("point").alias("vec_id"), "embedding", "curve", around.alias("block"))
+    others = points.select("vec_id", "embedding", F.posexplode("blocks").alias(*key))
+    found = asked.groupBy(key).cogroup(others.groupBy(key)).applyInArrow(compare(k + 1), FOUND)
+    found = found.groupBy(F.col("query_id").alias("point"), "vec_id").agg(F.min("score").alias("score"))
+    order = Window.partitionBy("point").orderBy("score", "vec_id")
+    found = found.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
+    found = found.groupBy("point").agg(F.collect_list(F.struct("vec_id", "score")).alias("found"))
+
+    answers = points.where("first AND asked").select("point", "embedding").join(found, "point").drop("point")
+    queries = rows.where(is_query).select(F.col("vec_id").alias("query_id"), "embedding")
+    pairs = queries.join(answers, "embedding").select("query_id", F.inline("found")).where("query_id != vec_id")
+    pairs = pairs.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    merged = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    return merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"
     )
 
