@@ -42,6 +42,7 @@ from ledgerline.plans.layers import (
     layer_state,
     replace_partitions,
     safe_overwrite,
+    table_exists,
 )
 from ledgerline.session import ensure_checkpoint_dir, new_run_dir
 from ledgerline.sources import csv_files, landing
@@ -169,6 +170,36 @@ def refresh_from_files(
     return rebuild_from_bronze(spark, wh)
 
 
+def apply_delivery(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Apply one delivery of files to the stored tables; returns the stored gold.
+
+    For each id the accepted line delivered last (greatest file, line) replaces all its
+    stored rows, NULLs included; other ids keep theirs.  Rejected lines go to the
+    quarantine table, in place of those that an earlier delivery of the same file left there.
+    Silver and gold follow from the three tables, and gold is checked against silver before it is stored.
+
+    Every table changes in one step and no step depends on what the stored rows were, so
+    after a stop the same call finishes the delivery, and a repeated one changes nothing.
+    """
+    quarantine, rejected = wh.table("bronze", "quarantined_lines"), landing.quarantine_bad_lines(lines)
+    if not table_exists(spark, quarantine):
+        rejected.limit(0).write.saveAsTable(quarantine)
+    earlier = spark.table(quarantine).join(lines.select("file_name").distinct(), "file_name", "left_anti")
+    safe_overwrite(spark, quarantine, earlier.select(rejected.columns).union(rejected))
+
+    accepted = landing.accepted_lines(lines)
+    for kind, name in BRONZE_KINDS:
+        table = wh.table("bronze", name)
+        stored = spark.table(table)
+        key, *values = stored.columns
+        last = landing.parse_kind(accepted, kind).groupBy(key).agg(
+            F.max(F.struct("file_name", "line_no", *values)).alias("last")
+        )
+        last = last.select(key, *(F.col(f"last.{value}") for value in values))
+        safe_overwrite(spark, table, stored.join(last, key, "left_anti").select(stored.columns).union(last))
+    return rebuild_from_bronze(spark, wh)
+
+
 def stored_dashboard(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The dashboard's counters and charts from the stored gold table alone."""
     return dashboard(spark.table(wh.table("gold", "customer_summary")))
@@ -213,6 +244,20 @@ def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_refresh(spark, fresh_warehouse(spark, "refresh"), tables.landing_lines(spark, data_dir))
 
 
+def apply_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the given customers, accounts and latest movements, then apply the delivered lines to them."""
+    wh = fresh_warehouse(spark, "delivery")
+    create_layers(spark, wh)
+    movements = dedupe_movements(tables.movements(spark, data_dir))
+    for name, rows in (
+        ("customers", tables.holders(spark, data_dir)),
+        ("accounts", tables.accounts(spark, data_dir)),
+        ("transactions", movements.select("movement_id", "account_id", "transaction_date", "transaction_type", "amount")),
+    ):
+        safe_overwrite(spark, wh.table("bronze", name), rows)
+    return apply_delivery(spark, wh, tables.landing_lines(spark, data_dir))
+
+
 def silver_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver from the delivered tables and store it in the silver layer."""
     wh = fresh_warehouse(spark, "silver")

@@ -111,6 +111,49 @@ def test_full_refresh_twice_gives_the_same_tables(spark, scratch, sf001):
     assert gold.agg(F.sum("transaction_count")).first()[0] == silver.count()
 
 
+def test_delivery_survives_a_stop_and_a_repeat(spark, scratch, monkeypatch):
+    wh = _wh(scratch)
+    layers.create_layers(spark, wh)
+    stored = {
+        # The second customer is stored twice, with two cities.
+        "customers": [(1, "Ana", "Paz", "1", None, "Lima"), (2, "Luis", "Rey", "2", None, "Quito"), (2, "Luis", "Rey", "2", None, "Cali")],
+        "accounts": [(10, 1, "Ahorros", None, 5.0), (20, 2, "Ahorros", None, 5.0)],
+        "transactions": [(100, 10, None, "Retiro", 1.0), (101, 20, None, "Retiro", 2.0), (None, 10, None, "Retiro", 9.0)],
+    }
+    for name, rows in stored.items():
+        table = wh.table("bronze", name)
+        layers.safe_overwrite(spark, table, spark.createDataFrame(rows, spark.table(table).schema))
+    # Made-up files: a move to another city, a new account owner, an amount taken back, and a line with a bad key.
+    files = {
+        "customers_1.csv": ["1,Ana,Paz,1,,Cusco", "x,Bad,Key,9,,Lima"],
+        "customers_2.csv": ["1,Ana,Paz,1,,Piura"],
+        "accounts_1.csv": ["20,1,Ahorros,,5.0", "30,2,Ahorros,,0.0"],
+        "transactions_drop_1.csv": ["100,10,,Retiro,", "102,30,,Retiro,4.0"],
+    }
+    lines = spark.createDataFrame(
+        [(f, i, line) for f, data in files.items() for i, line in enumerate(["header", *data], 1)],
+        "file_name string, line_no int, line string",
+    )
+    expected = [
+        (1, "Ana Paz", "Piura", 2, 2.0, 2.0),
+        (2, "Luis Rey", "Cali", 1, 4.0, 4.0),
+        (2, "Luis Rey", "Quito", 1, 4.0, 4.0),
+    ]
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "refresh_gold", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh.apply_delivery(spark, wh, lines)
+    for _ in range(2):
+        assert sorted(tuple(r) for r in refresh.apply_delivery(spark, wh, lines).collect()) == expected
+        assert spark.table(wh.table("bronze", "transactions")).count() == 4
+        rejected = spark.table(wh.table("bronze", "quarantined_lines")).collect()
+        assert [(r.file_name, r.line_no, r.reason) for r in rejected] == [("customers_1.csv", 3, "bad_integer")]
+
+
 def test_partitioned_write_replaces_only_present_months(spark, scratch):
     schema = layers.SILVER_TRANSACTIONS
 

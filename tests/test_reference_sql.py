@@ -79,6 +79,7 @@ JOBS = {
     "merge_landing_transactions": refresh.merge_landing_transactions_job,
     "incremental_gold": refresh.incremental_gold_job,
     "full_refresh": refresh.full_refresh_job,
+    "apply_delivery": refresh.apply_delivery_job,
     "silver_partitioned_write": refresh.silver_partitioned_write_job,
     "stream_ingest_movements": streams.stream_ingest_movements_job,
     "stream_customer_summary": streams.stream_customer_summary_job,
