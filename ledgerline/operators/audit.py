@@ -9,7 +9,7 @@ they do not enforce it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import normalized_action
@@ -146,3 +146,35 @@ def group_membership_report(group_members: DataFrame, directory_users: DataFrame
         F.count(F.when(F.col("active").isNull(), 1)).alias("unknown_members"),
         F.count(F.when(~F.col("active"), 1)).alias("inactive_members"),
     )
+
+
+def _quoted(name: str) -> Column:
+    return F.concat(F.lit("`"), F.replace(F.col(name), F.lit("`"), F.lit("``")), F.lit("`"))
+
+
+def revoke_stale_access(grants: DataFrame, group_members: DataFrame, directory_users: DataFrame) -> DataFrame:
+    """The statements that take all access from inactive users and unknown names.
+
+    One row per privilege held and per group membership.  Names of groups are never stale.
+    """
+    members = group_members.select("group_name", F.col("user_name").alias("principal")).distinct()
+    users = directory_users.select(F.col("user_name").alias("principal"), "active")
+    reason = F.when(F.col("active").isNull(), "unknown").when(~F.col("active"), "inactive")
+    stale = (
+        grants.select("principal")
+        .union(members.select("principal"))
+        .distinct()
+        .join(members.select(F.col("group_name").alias("principal")), "principal", "left_anti")
+        .join(users, "principal", "left")
+        .select("principal", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
+    target = F.when(F.col("object_type") == "EXTERNAL LOCATION", _quoted("object_name")).otherwise(F.col("object_name"))
+    revoke = F.concat(
+        F.lit("REVOKE "), "privilege", F.lit(" ON "), "object_type", F.lit(" "), target, F.lit(" FROM "), _quoted("principal")
+    )
+    leave = F.concat(F.lit("ALTER GROUP "), _quoted("group_name"), F.lit(" DROP USER "), _quoted("principal"))
+    nothing = F.lit(None).cast("string")
+    held = grants.select(*GRANT_KEY, nothing.alias("group_name"), revoke.alias("statement"))
+    joined = members.select("principal", *[nothing.alias(c) for c in GRANT_KEY[1:]], "group_name", leave.alias("statement"))
+    return held.union(joined).join(stale, "principal").select(*GRANT_KEY, "group_name", "reason", "statement")

@@ -132,3 +132,51 @@ def balance_reconciliation(accounts: DataFrame, openings: DataFrame, movements:
             .alias("status"),
         )
     )
+
+
+def overdraft_periods(openings: DataFrame, movements: DataFrame) -> DataFrame:
+    """Every unbroken run of days on which an account's balance was below zero.
+
+    Balances start and move as in :func:`account_statements`, and run to the latest movement
+    of all.  ``interest_base`` adds up the overdrawn amount of each day.
+
+    A balance holds from the day it changes to the day before the next change, so a period is
+    put together from its changes and days without movements are never listed.
+    """
+    opening = latest_openings(openings).where(F.col("opening_balance").isNotNull())
+    last = movements.select(F.max("transaction_date").alias("last"))
+    sign = F.coalesce(*[F.when(F.col("type") == kind, F.lit(sign)) for kind, sign in SIGNS.items()])
+    booked = (
+        daily_sums(movements)
+        .where(F.col("type").isNotNull())
+        .join(opening.select("account_id", "balance_date"), "account_id")
+        .where(F.col("day") > F.col("balance_date"))
+        .groupBy("account_id", "day")
+        .agg(money.exact_sum(sign * F.col("amount")).alias("net"))
+    )
+    first = opening.select("account_id", F.col("balance_date").alias("day"), F.col("opening_balance").alias("net"))
+    by_day = Window.partitionBy("account_id").orderBy("day")
+    next_day = F.lead("day").over(by_day)
+    # ``last`` is a single row.
+    balances = (
+        first.union(booked)
+        .join(F.broadcast(last), F.col("day") <= F.col("last"))
+        .withColumn("balance", _cents(F.sum("net").over(by_day)))
+        .withColumn("until", F.coalesce(F.date_sub(next_day, 1), "last"))
+        # All changes of one period have the same number of days in credit before them.
+        .withColumn("period", F.count_if(F.col("balance") >= 0).over(by_day))
+    )
+    days = F.date_diff("until", "day") + 1
+    return (
+        balances.where(F.col("balance") < 0)
+        .groupBy("account_id", "period")
+        .agg(
+            F.min("day").alias("start_date"),
+            F.max("until").alias("end_date"),
+            F.sum(days).alias("days"),
+            F.min("balance").alias("lowest_balance"),
+            _cents(money.exact_sum(-F.col("balance") * days)).alias("interest_base"),
+            F.max(F.col("until") == F.col("last")).alias("is_open"),
+        )
+        .drop("period")
+    )

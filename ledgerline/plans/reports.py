@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import tables
-from ledgerline.operators import activity, audit, balances, changes, clustering, extract, graph, quality, sketches
+from ledgerline.operators import activity, audit, balances, changes, clustering, extract, graph, quality, sketches, transfers
 from ledgerline.operators import movements as mv
 from ledgerline.operators import gold as gold_ops
 from ledgerline.operators import metrics
@@ -278,6 +278,14 @@ def users_without_access(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def revoke_stale_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.revoke_stale_access(
+        current_grants(spark, data_dir),
+        tables.group_members(spark, data_dir),
+        tables.directory_users(spark, data_dir),
+    )
+
+
 def redundant_grant_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.redundant_grant_statements(tables.grant_log(spark, data_dir))
 
@@ -350,6 +358,14 @@ def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def overdraft_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.overdraft_periods(tables.opening_balances(spark, data_dir), tables.movements(spark, data_dir))
+
+
+def transfer_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transfers.transfer_counterparties(tables.movements(spark, data_dir))
+
+
 def unusual_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return mv.unusual_movements(tables.movements(spark, data_dir))
 

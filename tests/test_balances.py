@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import balances, changes, extract, metrics, movements
+from ledgerline.operators import audit, balances, changes, extract, metrics, movements, transfers
 from ledgerline.plans import layers, refresh
 
 MOVEMENT = "movement_id long, account_id long, transaction_date date, transaction_type string, amount double, file_name string, arrived_at timestamp"
@@ -62,6 +62,64 @@ def test_statements_carry_balances_over_empty_months(spark):
     ]
 
 
+def test_overdrafts_end_at_zero_and_outlast_days_without_movements(spark):
+    openings = spark.createDataFrame(
+        [(1, day("2024-01-01"), -5.0), (2, day("2024-01-01"), 1.0), (3, day("2024-02-01"), -1.0)],
+        "account_id long, balance_date date, opening_balance double",
+    )
+    m = moved(
+        spark,
+        (1, "2024-01-03", "Deposito", 5.0),
+        (1, "2024-01-05", "Retiro", 0.1),
+        (1, "2024-01-06", "Retiro", 0.2),
+        (1, "2024-01-07", "Deposito", 9.0),
+        (2, "2024-01-09", "Transferencia", 3.0),
+        (2, "2024-01-10", "Ajuste", 9.0),
+    )
+    found = sorted(tuple(r) for r in balances.overdraft_periods(openings, m).collect())
+    assert found == [
+        (1, day("2024-01-01"), day("2024-01-02"), 2, -5.0, 10.0, False),
+        (1, day("2024-01-05"), day("2024-01-06"), 2, -0.3, 0.4, False),
+        (2, day("2024-01-09"), day("2024-01-10"), 2, -2.0, 4.0, True),
+    ]
+
+
+def test_a_transfer_is_matched_only_without_doubt(spark):
+    m = moved(
+        spark,
+        (1, "2024-01-01", "Transferencia", 10.0),  # 0: becomes movement 1
+        (2, "2024-01-03", "Deposito", 10.0),
+        (1, "2024-01-03", "Deposito", 10.0),  # own account
+        (1, "2024-02-01", "Transferencia", 20.0),  # 3 and 4 share one deposit
+        (3, "2024-02-02", "Transferencia", 20.0),
+        (2, "2024-02-02", "Deposito", 20.0),
+        (1, "2024-03-01", "Transferencia", 30.0),  # 6: two candidates
+        (2, "2024-03-01", "Deposito", 30.0),
+        (2, "2024-03-01", "Deposito", 30.0),
+        (1, "2024-04-01", "Transferencia", 40.0),  # 9: the deposit comes too late
+        (2, "2024-04-04", "Deposito", 40.0),
+    )
+    found = transfers.transfer_counterparties(m).orderBy("movement_id").collect()
+    assert [(r.movement_id, r.candidates, r.deposit_id, r.deposit_account_id) for r in found] == [
+        (0, 1, 1, 2), (3, 1, None, None), (4, 1, None, None), (6, 2, None, None), (9, 0, None, None)
+    ]
+
+
+def test_names_in_revoking_statements_are_quoted(spark):
+    grants = spark.createDataFrame(
+        [("a`b", "SELECT", "TABLE", "t"), ("gone", "READ FILES", "EXTERNAL LOCATION", "x y"), ("team", "SELECT", "TABLE", "t"), ("ana", "SELECT", "TABLE", "t")],
+        "principal string, privilege string, object_type string, object_name string",
+    )
+    members = spark.createDataFrame([("team", "gone"), ("team", "gone"), ("team", "ana")], "group_name string, user_name string")
+    users = spark.createDataFrame([("gone", False), ("ana", True)], "user_name string, active boolean")
+    found = audit.revoke_stale_access(grants, members, users).collect()
+    assert sorted((r.reason, r.statement) for r in found) == [
+        ("inactive", "ALTER GROUP `team` DROP USER `gone`"),
+        ("inactive", "REVOKE READ FILES ON EXTERNAL LOCATION `x y` FROM `gone`"),
+        ("unknown", "REVOKE SELECT ON TABLE t FROM `a``b`"),
+    ]
+
+
 def test_unusual_movements_leave_out_the_same_day(spark):
     usual = [(1, f"2024-01-{d:02}", "Retiro", 10.0) for d in range(1, 11)]
     m = moved(spark, *usual, (1, "2024-02-01", "Deposito", 50.0), (1, "2024-02-01", "Deposito", 51.0), (2, "2024-02-01", "Retiro", 9e9))
@@ -99,7 +157,7 @@ def test_dashboard_of_empty_gold_keeps_its_counters(spark):
     found = metrics.dashboard(spark.createDataFrame([], layers.GOLD_CUSTOMER_SUMMARY)).collect()
     assert {(r.widget, r.category, r.value) for r in found} == {
         ("customers", None, 0.0), ("total_amount", None, None), ("transactions", None, None), ("amount_per_customer", None, None)
-    }
+    }
 
 
 @pytest.fixture()
@@ -146,6 +204,6 @@ def test_erasing_can_be_finished_after_a_stop(spark, filled, monkeypatch):
     assert after == {
         ("bronze", "customers"): 2, ("bronze", "accounts"): 1, ("bronze", "transactions"): 2,
         ("silver", "transactions"): 1, ("gold", "customer_summary"): 1,
-    }
+    }
     kept = spark.read.parquet(*{str(p.parent) for p in Path(filled.root).rglob("customers*/*.parquet")})
     assert kept.where("customer_id = 100").count() == 0

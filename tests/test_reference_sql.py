@@ -48,6 +48,9 @@ JOBS = {
     "churned_customers": reports.churned_customers,
     "account_statements": reports.account_statements,
     "balance_reconciliation": reports.balance_reconciliation,
+    "overdraft_periods": reports.overdraft_periods,
+    "transfer_counterparties": reports.transfer_counterparties,
+    "revoke_stale_access": reports.revoke_stale_access,
     "unusual_movements": reports.unusual_movements,
     "movement_corrections": reports.movement_corrections,
     "city_at_transaction": reports.city_at_transaction,
