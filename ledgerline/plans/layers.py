@@ -101,6 +101,10 @@ class Warehouse:
     def table(self, layer: str, name: str) -> str:
         return f"{self.schema(layer)}.{name}"
 
+    def kept_table(self, layer: str, name: str, refresh: str) -> str:
+        """The copy of a table from before the named refresh."""
+        return f"{self.table(layer, name)}__before_{refresh}"
+
     def location(self, layer: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}"
 
@@ -234,6 +238,14 @@ def drop_other_versions(spark: SparkSession, table: str) -> None:
         spark.sql(f"DROP TABLE {version}")
 
 
+def drop_kept_tables(spark: SparkSession, wh: Warehouse, refresh: str = "*") -> None:
+    """Drop the copies from before the named refresh, or before every refresh."""
+    for layer, name, _ in TABLES:
+        pattern = wh.kept_table(layer, name, refresh).split(".")[1]
+        for row in spark.sql(f"SHOW TABLES IN {wh.schema(layer)} LIKE '{pattern}'").collect():
+            spark.sql(f"DROP TABLE {wh.schema(layer)}.{row['tableName']}")
+
+
 def stored_once(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> tuple[DataFrame, str | None]:
     """``df`` as first stored in full at ``path``, and the folder if this call wrote it.
 

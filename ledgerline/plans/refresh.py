@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,12 +22,14 @@ from ledgerline.functions.text import month_key
 from ledgerline.operators import changes
 from ledgerline.operators.gold import (
     GOLD_COLUMNS,
+    GOLD_KEYS,
     assert_balanced,
     customer_summary,
     customer_summary_from_sources,
     refresh_reconciliation,
     summarize_activity,
 )
+from ledgerline.operators.graph import linked_customer_groups
 from ledgerline.operators.metrics import dashboard
 from ledgerline.operators.movements import dedupe_movements
 from ledgerline.operators.quality import data_quality_report, enforce_quality
@@ -35,9 +37,14 @@ from ledgerline.operators.silver import SILVER_COLUMNS, account_activity, accoun
 from ledgerline.plans.buckets import BucketedTable, month_layout
 from ledgerline.plans.stores import EVENT_COLUMNS, CustomerStore, HistoryStore
 from ledgerline.plans.layers import (
+    BRONZE_ACCOUNTS,
+    BRONZE_CUSTOMERS,
+    BRONZE_TRANSACTIONS,
     SILVER_TRANSACTIONS,
+    TABLES,
     Warehouse,
     create_layers,
+    drop_kept_tables,
     drop_other_versions,
     layer_state,
     replace_partitions,
@@ -123,17 +130,47 @@ def refresh_gold(spark: SparkSession, wh: Warehouse, gold: DataFrame) -> DataFra
     return spark.table(wh.table("gold", "customer_summary"))
 
 
-def full_refresh(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> DataFrame:
+def full_refresh(spark: SparkSession, wh: Warehouse, lines: DataFrame, keep_as: str | None = None) -> DataFrame:
     """Rebuild every layer from the delivered files; returns the stored gold.
 
     Stages run in order and a failing stage stops the later ones; each write
     replaces its table whole, so repeating the refresh leaves the same rows.
+    With a name in ``keep_as``, :func:`undo_refresh` can undo it.
     """
     create_layers(spark, wh)
+    if keep_as:
+        keep_tables(spark, wh, keep_as)
     ingest_landing(spark, wh, lines)
     return rebuild_from_bronze(spark, wh)
 
 
+def keep_tables(spark: SparkSession, wh: Warehouse, refresh: str) -> None:
+    """Copy the rows of all five stored tables, to undo the named ``refresh`` that follows.
+
+    Repeating it for the same refresh keeps the first copies, so a refresh that failed half way
+    can be started again and still be undone.
+    """
+    for layer, name, _ in TABLES:
+        table, kept = wh.table(layer, name), wh.kept_table(layer, name, refresh)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {kept} LIKE {table}")
+        if spark.sql(f"SHOW TBLPROPERTIES {kept}").where("key = 'complete'").isEmpty():
+            safe_overwrite(spark, kept, spark.table(table))
+            spark.sql(f"ALTER TABLE {kept} SET TBLPROPERTIES ('complete' = 'true')")
+
+
+def undo_refresh(spark: SparkSession, wh: Warehouse, refresh: str) -> DataFrame:
+    """Give all five stored tables the rows that :func:`keep_tables` copied before ``refresh``.
+
+    Returns ``layer, table_name, refreshed_rows, restored_rows``.  The copies stay, so a stopped
+    undo is finished by the same call, and a repeated one changes nothing.
+    """
+    refreshed = layer_state(spark, wh).select("layer", "table_name", F.col("row_count").alias("refreshed_rows"))
+    for layer, name, _ in TABLES:
+        safe_overwrite(spark, wh.table(layer, name), spark.table(wh.kept_table(layer, name, refresh)))
+    restored = layer_state(spark, wh).select("layer", "table_name", F.col("row_count").alias("restored_rows"))
+    return refreshed.join(restored, ["layer", "table_name"])
+
+
 def rebuild_from_bronze(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Rebuild silver and gold from the stored bronze tables; returns the stored gold.
 
@@ -153,15 +190,19 @@ def refresh_from_files(
     folder: str,
     max_bad_share: Mapping[tuple[str, str], float] | None = None,
     action: str = "fail",
+    keep_as: str | None = None,
 ) -> DataFrame:
     """Rebuild every layer from a folder of CSV files; returns the stored gold.
 
     The folder holds files or folders whose names start with ``customers``, ``accounts``
     and ``transactions``.  Their rows replace those of the bronze tables.  With ``max_bad_share``
     (see :func:`~ledgerline.operators.quality.enforce_quality`) too many bad rows end the
-    refresh before silver and gold change, or give a warning.
+    refresh before silver and gold change, or give a warning.  With a name in ``keep_as``,
+    :func:`undo_refresh` can undo it.
     """
     create_layers(spark, wh)
+    if keep_as:
+        keep_tables(spark, wh, keep_as)
     for kind, name in BRONZE_KINDS:
         rows = csv_files.ingest_files(spark, f"{folder.rstrip('/')}/{name}*", kind)
         safe_overwrite(spark, wh.table("bronze", name), rows)
@@ -190,13 +231,81 @@ def apply_delivery(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> Data
     accepted = landing.accepted_lines(lines)
     for kind, name in BRONZE_KINDS:
         table = wh.table("bronze", name)
-        stored = spark.table(table)
-        key, *values = stored.columns
-        last = landing.parse_kind(accepted, kind).groupBy(key).agg(
-            F.max(F.struct("file_name", "line_no", *values)).alias("last")
+        safe_overwrite(spark, table, with_delivered_rows(spark.table(table), accepted, kind))
+    return rebuild_from_bronze(spark, wh)
+
+
+def with_delivered_rows(stored: DataFrame, accepted: DataFrame, kind: landing.FileKind) -> DataFrame:
+    """``stored`` with the rows of every delivered id replaced by its accepted line delivered last."""
+    key, *values = stored.columns
+    last = landing.parse_kind(accepted, kind).groupBy(key).agg(
+        F.max(F.struct("file_name", "line_no", *values)).alias("last")
+    )
+    last = last.select(key, *(F.col(f"last.{value}") for value in values))
+    return stored.join(last, key, "left_anti").select(stored.columns).union(last)
+
+
+def preview_delivery(customers: DataFrame, accounts: DataFrame, transactions: DataFrame, lines: DataFrame) -> DataFrame:
+    """What :func:`apply_delivery` of ``lines`` would change in gold; nothing is stored.
+
+    The first three are bronze tables.  One row per customer, name and city whose count or
+    total (in cents) differs: ``added``, ``removed`` or ``changed``, with the figures before and after.
+    """
+    accepted = landing.accepted_lines(lines)
+    bronze = customers, accounts, transactions
+    delivered = [with_delivered_rows(rows, accepted, kind) for rows, (kind, _) in zip(bronze, BRONZE_KINDS)]
+
+    def gold(tables_: Sequence[DataFrame], side: str) -> DataFrame:
+        holders, owned, movements = tables.bronze_as_roles(*tables_)
+        figures = F.struct("transaction_count", F.round("total_amount", 2).alias("cents"), "total_amount")
+        return customer_summary_from_sources(movements, owned, holders).select(
+            *GOLD_KEYS, *[(figures if name == side else F.lit(None)).alias(name) for name in ("old", "new")]
         )
-        last = last.select(key, *(F.col(f"last.{value}") for value in values))
-        safe_overwrite(spark, table, stored.join(last, key, "left_anti").select(stored.columns).union(last))
+
+    # Gold has one row per key, so each side gives a group one row at most.
+    both = gold(bronze, "old").unionByName(gold(delivered, "new")).groupBy(*GOLD_KEYS).agg(
+        F.max("old").alias("old"), F.max("new").alias("new")
+    )
+    same = F.col("old.transaction_count").eqNullSafe(F.col("new.transaction_count")) & F.col("old.cents").eqNullSafe(
+        F.col("new.cents")
+    )
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return both.where(~same).select(
+        *GOLD_KEYS,
+        change.alias("change"),
+        F.col("old.transaction_count").alias("old_count"),
+        F.col("old.total_amount").alias("old_amount"),
+        F.col("new.transaction_count").alias("new_count"),
+        F.col("new.total_amount").alias("new_amount"),
+    )
+
+
+def merge_duplicate_customers(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Make one customer of all ids linked by shared national ids; returns the stored gold.
+
+    The smallest id of a group stays.  Its record is the group's fullest one, and all accounts
+    move to it.  Silver and gold are rebuilt.
+
+    Accounts change first, as the customers tell which ids belong together: after a stop, the
+    same call finishes the job, and a repeated one changes nothing.
+    """
+    ensure_checkpoint_dir(spark)
+    customers, accounts, _ = _bronze(spark, wh)
+    holders = customers.withColumnRenamed("customer_id", "holder_id")
+    groups = linked_customer_groups(holders).select(F.col("holder_id").alias("customer_id"), "group_id").checkpoint()
+    moved = accounts.join(groups, "customer_id", "left").withColumn("customer_id", F.coalesce("group_id", "customer_id"))
+    safe_overwrite(spark, wh.table("bronze", "accounts"), moved.select(accounts.columns))
+
+    def nulls_last(column: str) -> list[Column]:
+        return [F.col(column).isNull().alias(f"no_{column}"), F.col(column)]
+
+    values = customers.columns[1:]
+    missing = sum((F.col(value).isNull().cast("int") for value in values), F.lit(0))
+    order = ["last_name", "first_name", "national_id", "birth_date", "city"]
+    fullest = F.struct(missing.alias("missing"), "customer_id", *(c for name in order for c in nulls_last(name)))
+    merged = customers.join(groups, "customer_id").groupBy("group_id").agg(F.min(fullest).alias("record"))
+    merged = merged.select("group_id", *(F.col(f"record.{value}") for value in values))
+    safe_overwrite(spark, wh.table("bronze", "customers"), customers.where("customer_id IS NULL").union(merged))
     return rebuild_from_bronze(spark, wh)
 
 
@@ -212,7 +321,8 @@ def erase_customers(spark: SparkSession, wh: Warehouse, requested: DataFrame) ->
     customer shares.  Returns ``layer, table_name, rows_before, rows_after``.
 
     Bronze accounts and customers come last, as they tell what belongs to whom: after a
-    stop, the same call finishes the job.  No earlier version of a table keeps erased rows.
+    stop, the same call finishes the job.  No earlier version of a table keeps erased rows, so
+    refreshes before it can't be undone any more.
     """
     ensure_checkpoint_dir(spark)
     # The requests may come from the very tables that are about to change.
@@ -222,6 +332,7 @@ def erase_customers(spark: SparkSession, wh: Warehouse, requested: DataFrame) ->
     orphaned = accounts.join(ids, "customer_id", "left_semi").select("account_id").dropna().distinct()
     orphaned = orphaned.join(shared, "account_id", "left_anti")
     before = layer_state(spark, wh)
+    drop_kept_tables(spark, wh)
     for layer, name, gone in (
         ("gold", "customer_summary", ids),
         ("silver", "transactions", ids),
@@ -244,16 +355,26 @@ def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_refresh(spark, fresh_warehouse(spark, "refresh"), tables.landing_lines(spark, data_dir))
 
 
+def delivery_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the delivered lines would change in gold over the latest version of each movement."""
+    return preview_delivery(*_delivered_tables(spark, data_dir), tables.landing_lines(spark, data_dir))
+
+
+def _delivered_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The given customers, accounts and latest movements under the names of the bronze tables."""
+    movements = dedupe_movements(tables.movements(spark, data_dir)).select(tables.MOVEMENT_COLUMNS[:5])
+    return (
+        tables.holders(spark, data_dir).select(tables.HOLDER_COLUMNS).toDF(*BRONZE_CUSTOMERS.names),
+        tables.accounts(spark, data_dir).select(tables.ACCOUNT_COLUMNS).toDF(*BRONZE_ACCOUNTS.names),
+        movements.toDF(*BRONZE_TRANSACTIONS.names),
+    )
+
+
 def apply_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the given customers, accounts and latest movements, then apply the delivered lines to them."""
     wh = fresh_warehouse(spark, "delivery")
     create_layers(spark, wh)
-    movements = dedupe_movements(tables.movements(spark, data_dir))
-    for name, rows in (
-        ("customers", tables.holders(spark, data_dir)),
-        ("accounts", tables.accounts(spark, data_dir)),
-        ("transactions", movements.select("movement_id", "account_id", "transaction_date", "transaction_type", "amount")),
-    ):
+    for (_, name), rows in zip(BRONZE_KINDS, _delivered_tables(spark, data_dir)):
         safe_overwrite(spark, wh.table("bronze", name), rows)
     return apply_delivery(spark, wh, tables.landing_lines(spark, data_dir))
 

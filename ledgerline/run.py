@@ -3,6 +3,7 @@
     python -m ledgerline.run gold --data-dir /data/bank --out /data/out/gold
     python -m ledgerline.run --list
     python -m ledgerline.run refresh_from_files --data-dir /landing/today --warehouse /data/wh
+    python -m ledgerline.run undo_refresh --refresh monday --warehouse /data/wh
     python -m ledgerline.run rollback_tables --layers silver gold --warehouse /data/wh
 
 Jobs are the ``(spark, data_dir)`` functions of :mod:`ledgerline.plans.reports`
@@ -11,8 +12,8 @@ Jobs are the ``(spark, data_dir)`` functions of :mod:`ledgerline.plans.reports`
 their ``_job`` suffix.  The result is written as Parquet (or any format Spark can write)
 with ``--out``, or counted when no output is given.
 
-``setup_layers``, ``rollback_tables``, ``reset_layers`` and ``refresh_from_files`` work on the
-warehouse named by ``--warehouse`` and ``--prefix``.  Its tables are known to later runs if Spark is
+``setup_layers``, ``rollback_tables``, ``reset_layers``, ``refresh_from_files``, ``undo_refresh`` and
+``merge_duplicate_customers`` work on the warehouse named by ``--warehouse`` and ``--prefix``.  Its tables are known to later runs if Spark is
 set up with a lasting catalog, such as a Hive metastore.
 """
 
@@ -42,13 +43,17 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(out.items()))
 
 
-def warehouse_jobs(layers: list[str]) -> dict[str, Callable[[SparkSession, Warehouse, str], DataFrame]]:
+def warehouse_jobs(
+    layers: list[str], refresh_name: str | None = None
+) -> dict[str, Callable[[SparkSession, Warehouse, str], DataFrame]]:
     """Jobs on a whole warehouse: name -> function of session, warehouse and data folder."""
     return {
         "setup_layers": lambda spark, wh, _: create_layers(spark, wh),
         "rollback_tables": lambda spark, wh, _: rollback_tables(spark, wh, layers),
         "reset_layers": lambda spark, wh, _: reset_layers(spark, wh),
-        "refresh_from_files": refresh.refresh_from_files,
+        "refresh_from_files": lambda spark, wh, folder: refresh.refresh_from_files(spark, wh, folder, keep_as=refresh_name),
+        "undo_refresh": lambda spark, wh, _: refresh.undo_refresh(spark, wh, refresh_name),
+        "merge_duplicate_customers": lambda spark, wh, _: refresh.merge_duplicate_customers(spark, wh),
     }
 
 
@@ -64,10 +69,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--prefix", default="bank", help="schema prefix of that warehouse (default bank)")
     stored = [layer for layer in LAYERS if layer != "raw"]
     parser.add_argument("--layers", nargs="+", choices=stored, default=stored, help="layers that rollback_tables drops")
+    parser.add_argument("--refresh", help="name of a refresh: refresh_from_files keeps the rows before it for undo_refresh")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
 
-    jobs, on_warehouse = available_jobs(), warehouse_jobs(args.layers)
+    jobs, on_warehouse = available_jobs(), warehouse_jobs(args.layers, args.refresh)
     if args.list or not args.job:
         print("\n".join(sorted([*jobs, *on_warehouse])))
         return
@@ -77,6 +83,8 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"{args.job} needs --warehouse")
     if not args.data_dir and (args.job in jobs or args.job == "refresh_from_files"):
         parser.error("--data-dir is required")
+    if args.job == "undo_refresh" and not args.refresh:
+        parser.error("--refresh is required")
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
     if args.warehouse:
         spark.conf.set("ledgerline.warehouse.root", args.warehouse)

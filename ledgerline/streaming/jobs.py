@@ -275,6 +275,46 @@ def closed_daily_city_amounts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/closed").drop("epoch")
 
 
+def add_late_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Add the rows that the daily stream set aside to the days they belong to.
+
+    Each batch's late rows are summed into partial results of their own, next to the on-time ones.
+    They replace those of an earlier run, so a repeated or stopped run neither loses nor
+    doubles rows, and rows set aside since then come in.  Rows without a date belong to no day.
+    Returns :func:`complete_daily_city_amounts`.
+    """
+    late = spark.read.parquet(f"{root}/late").where(F.col("transaction_date").isNotNull())
+    partial = late.groupBy("epoch", "transaction_date", city_key("city").alias("city_key")).agg(
+        F.count(F.lit(1)).alias("transactions"), *money.sum_parts("amount", "amt")
+    )
+    partial.write.mode("overwrite").parquet(f"{root}/late_partials")
+    return complete_daily_city_amounts(spark, root)
+
+
+def complete_daily_city_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Per (day, city): on-time rows and the late rows added so far, with the number of late ones."""
+    on_time = spark.read.parquet(f"{root}/partials").withColumn("late", F.lit(0))
+    late = spark.read.parquet(f"{root}/late_partials").withColumn("late", F.col("transactions"))
+    return on_time.unionByName(late).groupBy("transaction_date", "city_key").agg(
+        F.sum("transactions").alias("transactions"),
+        money.total_of_parts("amt").alias("total_amount"),
+        F.sum("late").alias("late_transactions"),
+    )
+
+
+def reprocess_late_movements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily city stream, then add what it set aside."""
+    run = new_run_dir(spark, "stream-late-rows")
+    daily_city_amounts_stream(
+        spark,
+        table_stream(spark, data_dir, "movements"),
+        tables.accounts(spark, data_dir),
+        tables.holders(spark, data_dir),
+        run,
+    )
+    return add_late_movements(spark, run)
+
+
 def stream_daily_city_amounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-daily-city")
     return daily_city_amounts_stream(

@@ -90,6 +90,7 @@ JOBS = {
     "stream_holder_changes": streams.stream_holder_changes_job,
     "stream_landing_files": streams.stream_landing_files_job,
     "stream_daily_city_amounts": streams.stream_daily_city_amounts_job,
+    "reprocess_late_movements": streams.reprocess_late_movements_job,
     "closed_daily_city_amounts": streams.closed_daily_city_amounts_job,
 }
 

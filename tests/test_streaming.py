@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from ledgerline import tables
-from ledgerline.operators import audit, changes, gold
+from ledgerline.operators import activity, audit, changes, gold
 from ledgerline.operators.movements import dedupe_movements
 from ledgerline.sources import landing
 from ledgerline.streaming import jobs
@@ -142,3 +142,20 @@ def test_closed_days_only_include_days_past_their_window(spark, scratch, sf0001)
     assert closed.count() == closed.select("transaction_date", "city_key").distinct().count()
     final = {(r.transaction_date, r.city_key): tuple(r) for r in all_days.collect()}
     assert all(final[(r.transaction_date, r.city_key)] == tuple(r) for r in rows)
+
+
+def test_late_rows_are_added_once_even_if_more_arrive(spark, scratch, sf0001):
+    src = Path(scratch) / "src"
+    src.mkdir()
+    table = pq.read_table(tables.table_path(sf0001, "movements"))
+    a, h = tables.accounts(spark, sf0001), tables.holders(spark, sf0001)
+    half = table.num_rows // 2
+    for part, rows in enumerate((table.slice(0, half), table.slice(half))):
+        pq.write_table(rows, src / f"part-{part}.parquet")
+        on_time = jobs.daily_city_amounts_stream(spark, _stream(spark, src, "movements", sf0001), a, h, f"{scratch}/run")
+        first = _rows(jobs.add_late_movements(spark, f"{scratch}/run"))
+        complete = jobs.add_late_movements(spark, f"{scratch}/run")
+        assert _rows(complete) == first
+    late = activity.late_movement_rows(tables.movements(spark, sf0001), a, h).where("reason = 'late'").count()
+    totals = complete.selectExpr("sum(transactions)", "sum(late_transactions)").first()
+    assert totals[1] == late > 0 and totals[0] == late + on_time.selectExpr("sum(transactions)").first()[0]
