@@ -37,7 +37,7 @@ FOLDS = 5
 DISGUISES = {
     "0": "oоο", "1": "ilі", "3": "eзεе", "4": "aча", "5": "s", "7": "tτт", "8": "bвβ", "9": "g",
     "@": "aаα", "$": "s", "!": "iі", "|": "ilі", "+": "tτт", "€": "eеε",
-}
+}
 SEPARATORS = "._*-"
 #: Log-probability of reading a disguise, of dropping a repeated letter, of dropping a separator.
 DISGUISED, REPEATED, SEPARATED = -1.0, -0.5, -0.1

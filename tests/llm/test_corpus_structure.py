@@ -162,7 +162,7 @@ def plain_search(rows, items, limit):
 ITEMS = [
     (0, "the cat sat"), (1, "Née, née ÜBER!"), (2, None), (3, ""), (4, "absent words"), (5, "x1 " * 50 + "dog"),
     (6, " ".join(f"w{i}" for i in range(100)) + " mat the a documents"),
-]
+]
 
 
 @pytest.mark.parametrize("limit, item_bytes", [(20, 16_000_000), (3, 100)])
