@@ -15,6 +15,7 @@ from ledgerline.functions import money
 from ledgerline.functions.bands import value_segment
 from ledgerline.functions.text import city_key, month_key, type_key
 from ledgerline.operators.silver import account_owners, clean_movements, silver_activity
+from ledgerline.operators.skew import heavy_keys, join_isolating_hot_keys
 
 
 def _dated(movements: DataFrame) -> DataFrame:
@@ -225,10 +226,13 @@ def late_movement_rows(movements, accounts, holders, close_after_days: int = 7)
     """
     arrived_day = F.floor(F.unix_micros("arrived_at") / 86_400_000_000).cast("int")
     delay = arrived_day - F.unix_date("transaction_date")
-    rows = clean_movements(movements).join(account_owners(accounts, holders), "account_id")
     reason = F.when(F.col("transaction_date").isNull(), "no_date").when(
         delay >= close_after_days + 1, "late"
     )
+    late = clean_movements(movements).where(reason.isNotNull())
+    rows = join_isolating_hot_keys(
+        late, account_owners(accounts, holders), "account_id", heavy_keys(late, "account_id"), salt_cols=["movement_id", "arrived_at"]
+    )
     return rows.select(
         "movement_id",
         "account_id",
@@ -240,7 +244,7 @@ def late_movement_rows(movements, accounts, holders, close_after_days: int = 7)
         "arrived_at",
         delay.alias("delay_days"),
         reason.alias("reason"),
-    ).where(F.col("reason").isNotNull())
+    )
 
 
 def churned_customers(movements, accounts, holders, inactive_months: int = 3) -> DataFrame:

@@ -27,7 +27,7 @@ from ledgerline.functions import money
 from ledgerline.functions.text import city_key
 from ledgerline.operators.gold import GOLD_COLUMNS
 from ledgerline.operators.movements import latest_version, utc_day
-from ledgerline.operators.silver import account_owners
+from ledgerline.operators.silver import account_activity, account_owners, clean_movements
 from ledgerline.plans.buckets import BucketedTable, month_layout
 from ledgerline.plans.layers import GOLD_CUSTOMER_SUMMARY, stored_once
 from ledgerline.plans.refresh import refresh_gold_incrementally
@@ -216,20 +216,16 @@ def daily_city_amounts_stream(
     deadline_day = F.unix_date("transaction_date") + days_open
 
     def batch(df: DataFrame, epoch: int) -> None:
-        rows = (
-            df.where(F.col("movement_id").isNotNull() & F.col("account_id").isNotNull())
-            .join(owners, "account_id")
-            .withColumn(
-                "_late", F.col("transaction_date").isNull() | (utc_day("arrived_at") >= deadline_day)
-            )
-        )
-        rows.where(F.col("_late")).drop("_late").write.mode("overwrite").parquet(
+        late = F.col("transaction_date").isNull() | (utc_day("arrived_at") >= deadline_day)
+        clean_movements(df).where(late).join(owners, "account_id").write.mode("overwrite").parquet(
             f"{root}/late/epoch={epoch}"
         )
+        # Summed per account first, so that a busy account is a few rows in the join.
         partial = (
-            rows.where(~F.col("_late"))
+            account_activity(df.where(~late), ["transaction_date"])
+            .join(owners, "account_id")
             .groupBy("transaction_date", city_key("city").alias("city_key"))
-            .agg(F.count(F.lit(1)).alias("transactions"), *money.sum_parts("amount", "amt"))
+            .agg(F.sum("rows").alias("transactions"), *[F.sum(f"amt_{part}").alias(f"amt_{part}") for part in money.PARTS])
         )
         partial.write.mode("overwrite").parquet(f"{root}/partials/epoch={epoch}")
         clocks = spark.read.parquet(f"{root}/clock") if epoch > 0 else None
