@@ -248,7 +248,12 @@ class Signals:
 
 
 def logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Coefficients of a slightly damped logistic regression, by Newton's method."""
+    """Coefficients of a slightly damped logistic regression, by Newton's method.
+
+    Without any rows to learn from, every text counts as clean.
+    """
+    if not len(y):
+        return np.array([-1.0, *np.zeros(x.shape[1] - 1)])
     weights, damping = np.zeros(x.shape[1]), 0.1 * np.eye(x.shape[1])
     for _ in range(30):
         chance = 1 / (1 + np.exp(-x @ weights))
@@ -279,7 +284,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, dict[str, float
     """The letter model of ``docs``, the telling features, and the weights of their signals.
 
     Labels are ``doc_id, toxic``.  Held-out documents and null labels are not
-    used; of the others, ``TRAINING_ROWS`` at most, chosen by a hash.
+    used; of the others, ``TRAINING_ROWS`` at most, chosen by a hash.  Without
+    labels every text scores below 0.5.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     model = letter_model(docs)
