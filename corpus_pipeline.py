@@ -2,7 +2,8 @@
 
 Every stage takes the documents its predecessor kept and returns a DataFrame
 that is stored before the next stage reads it, so a failed run loses one stage
-at most.
+at most.  Null texts count as empty, rows without an id are documents like others,
+and columns of any name come through all stages but the last.
 """
 
 from __future__ import annotations
@@ -14,18 +15,22 @@ from ledgerline.llm import byte_bpe, exact_dedup, jaccard_join, source_mix, tabl
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that score below 0.5; repeated rows score alike, and without labels all stay."""
     return toxicity.without_toxic(docs, tables.read(spark, data_dir, "labels"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One row of each text, whatever its case: that with the smallest id."""
     return exact_dedup.without_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of similar ones; texts without words stay."""
     return jaccard_join.without_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents repeated or left out to balance their sources; a null source is one of its own."""
     return source_mix.mix(docs).select(docs.columns)
 
 
