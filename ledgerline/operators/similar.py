@@ -4,6 +4,9 @@ Comparing all customers born on one day with each other would grow with the squa
 Instead a name is cut into three pieces.  Two edits can touch two of them at most, so the
 third occurs unchanged in every similar name, moved by two places at most.  Spark joins on that
 piece, and only the pairs it finds are compared letter by letter.
+
+A name has dozens of pieces, so their table is far larger than Spark estimates from the customers.
+The joins are therefore always shuffled: a broadcast would gather the pieces in the driver.
 """
 
 from __future__ import annotations
@@ -48,7 +51,7 @@ def similar_customers(holders: DataFrame) -> DataFrame:
     places = names.select("birth_date", F.col("name").alias("name_b"), F.explode(F.expr(_PLACES.format(k=MAX_EDITS))).alias("at"))
     similar = (
         pieces.select("birth_date", "name_a", "at.*")
-        .join(places.select("birth_date", "name_b", "at.*"), ["birth_date", "n", "i", "piece"])
+        .join(places.select("birth_date", "name_b", "at.*").hint("merge"), ["birth_date", "n", "i", "piece"])
         .select("birth_date", "name_a", "name_b", F.levenshtein("name_a", "name_b", MAX_EDITS).alias("edits"))
         .where(F.col("edits") >= 0)
         .distinct()
@@ -56,8 +59,8 @@ def similar_customers(holders: DataFrame) -> DataFrame:
     a = records.select("birth_date", F.col("name").alias("name_a"), F.col("holder_id").alias("a"))
     b = records.select("birth_date", F.col("name").alias("name_b"), F.col("holder_id").alias("b"))
     return (
-        similar.join(a, ["birth_date", "name_a"])
-        .join(b, ["birth_date", "name_b"])
+        similar.join(a.hint("merge"), ["birth_date", "name_a"])
+        .join(b.hint("merge"), ["birth_date", "name_b"])
         .where(F.col("a") != F.col("b"))
         .groupBy(F.least("a", "b").alias("holder_a"), F.greatest("a", "b").alias("holder_b"))
         .agg(F.min("edits").alias("edits"))

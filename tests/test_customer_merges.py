@@ -51,6 +51,12 @@ def test_similar_names_equal_those_of_all_pairs(spark):
     assert {(r.holder_a, r.holder_b): r.edits for r in found.collect()} == expected
 
 
+def test_pieces_of_names_are_never_gathered_in_the_driver(spark, capsys):
+    similar_customers(spark.createDataFrame([(1, "Ana", "Gil", None, dt.date(1980, 1, 1), None)], HOLDER)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.fixture()
 def warehouse(spark, scratch):
     """Three ids of one person and one of another, with made-up records."""
