@@ -4,56 +4,45 @@ A transfer doesn't name the receiving account.  A deposit of the same amount in
 account, on the same day or shortly after, is a candidate.
 
 Round amounts occur on very many transfers and deposits, so they are never paired one by one.  Both
-sides are counted per amount, day and account; the candidates of a transfer are all
-deposits of its amount and days less those in its own account.  The XOR of the ids
-is kept along with each count.  Taking one XOR from the other leaves the id itself where a single
-deposit remains.
+are counted per amount, day and account, and windows add up the days in reach; the candidates
+of a transfer are all deposits of its amount and days less those in its own account.  The XOR of
+the ids is kept along with each count.  Taking one XOR from the other leaves the id itself where a
+single deposit remains.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import type_key
 from ledgerline.operators.movements import dedupe_movements
 
-CELL = ["amount", "day", "account_id"]
+#: What is kept of deposits along with their number: XORs of their ids, accounts and days.
+PARTS = ["id", "account", "date"]
 
 
-def _cells(rows: DataFrame) -> DataFrame:
-    """Number of movements per amount, day and account, and the XOR of their ids, accounts and days."""
-    return rows.groupBy("amount", F.col("transaction_date").alias("day"), "account_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.bit_xor("movement_id").alias("id"),
-        F.bit_xor("account_id").alias("account"),
-        F.bit_xor(F.unix_date("transaction_date")).alias("date"),
-    )
+def _if_odd(n: str, value: str) -> Column:
+    """The XOR of ``n`` times the same value."""
+    return F.when(F.col(n) % 2 == 1, F.col(value))
 
 
-def _in_other_accounts(cells: DataFrame, others: DataFrame, first: int, last: int) -> DataFrame:
-    """``cells`` with ``n, id, account, date`` of the ``others`` from ``first`` to ``last`` days later, own account left out."""
-    shifts = F.explode(F.sequence(F.lit(first), F.lit(last)))
-    parts = ["id", "account", "date"]
-    near = (
-        others.select("*", shifts.alias("shift"))
-        .withColumn("day", F.date_sub("day", F.col("shift")))
-        .groupBy(*CELL)
-        .agg(F.sum("n").alias("own_n"), *[F.bit_xor(p).alias(f"own_{p}") for p in parts])
-    )
-    everywhere = near.groupBy("amount", "day").agg(
-        F.sum("own_n").alias("all_n"), *[F.bit_xor(f"own_{p}").alias(f"all_{p}") for p in parts]
-    )
+def _in_reach(counts: DataFrame, by: list[str], within_days: int, prefix: str) -> DataFrame:
+    """``counts`` of each ``by`` and ``date`` with the deposits up to ``within_days`` later and the transfers as long before.
+
+    A window holds one row a day at most.
+    """
+    days = Window.partitionBy(*by).orderBy("date")
+    later, before = days.rangeBetween(0, within_days), days.rangeBetween(-within_days, 0)
     zero = F.lit(0)
-    return (
-        cells.select(*CELL)
-        .join(everywhere, ["amount", "day"], "left")
-        .join(near, CELL, "left")
-        .select(
-            *CELL,
-            (F.coalesce("all_n", zero) - F.coalesce("own_n", zero)).alias("n"),
-            *[F.coalesce(f"all_{p}", zero).bitwiseXOR(F.coalesce(f"own_{p}", zero)).alias(p) for p in parts],
-        )
+    parts = {"id": F.col("deposit_ids"), "account": F.col("deposit_accounts"), "date": _if_odd("deposits", "date")}
+    return counts.select(
+        *by,
+        "date",
+        *[c for c in ("transfers", "deposits") if prefix == "own"],
+        F.sum("deposits").over(later).alias(f"{prefix}_deposits"),
+        F.sum("transfers").over(before).alias(f"{prefix}_transfers"),
+        *[F.coalesce(F.bit_xor(value).over(later), zero).alias(f"{prefix}_{part}") for part, value in parts.items()],
     )
 
 
@@ -66,29 +55,56 @@ def transfer_counterparties(movements: DataFrame, within_days: int = 2) -> DataF
     known = dedupe_movements(movements).where(
         F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull() & (F.col("amount") > 0)
     )
-    transfers, deposits = known.where(kind == "TRANSFERENCIA"), known.where(kind == "DEPOSITO")
-    sent, received = _cells(transfers), _cells(deposits)
-
-    candidates = _in_other_accounts(sent, received, 0, within_days)
-    # How many transfers each deposit is a candidate of.
-    wanted = _in_other_accounts(received, sent, -within_days, 0).where(F.col("n") == 1)
-    single = F.col("n") == 1
+    is_transfer, is_deposit = kind == "TRANSFERENCIA", kind == "DEPOSITO"
+    transfers = known.where(is_transfer)
+    cells = (
+        known.where(is_transfer | is_deposit)
+        .groupBy("amount", "account_id", F.unix_date("transaction_date").alias("date"))
+        .agg(
+            F.count(F.when(is_transfer, 1)).alias("transfers"),
+            F.count(F.when(is_deposit, 1)).alias("deposits"),
+            F.bit_xor(F.when(is_deposit, F.col("movement_id"))).alias("deposit_ids"),
+        )
+        .withColumn("deposit_accounts", _if_odd("deposits", "account_id"))
+    )
+    totals = cells.groupBy("amount", "date").agg(
+        F.sum("transfers").alias("transfers"),
+        F.sum("deposits").alias("deposits"),
+        F.bit_xor("deposit_ids").alias("deposit_ids"),
+        F.bit_xor("deposit_accounts").alias("deposit_accounts"),
+    )
+    own = _in_reach(cells, ["amount", "account_id"], within_days, "own")
+    near = own.join(_in_reach(totals, ["amount"], within_days, "all"), ["amount", "date"]).select(
+        "amount",
+        "date",
+        "account_id",
+        "transfers",
+        "deposits",
+        (F.col("all_deposits") - F.col("own_deposits")).alias("candidates"),
+        (F.col("all_transfers") - F.col("own_transfers")).alias("wanted"),
+        *[F.col(f"all_{part}").bitwiseXOR(F.col(f"own_{part}")).alias(f"deposit_{part}") for part in PARTS],
+    )
+    # Deposits that are a candidate of one transfer only.
+    sure = near.where((F.col("deposits") > 0) & (F.col("wanted") == 1)).select(
+        "amount", F.col("date").alias("deposit_date"), F.col("account_id").alias("deposit_account"), F.lit(True).alias("sure")
+    )
+    single = F.col("candidates") == 1
     found = (
-        candidates.withColumn("deposit_day", F.when(single, F.date_from_unix_date("date")))
-        .withColumn("deposit_account", F.when(single, F.col("account")))
-        .join(
-            wanted.select(
-                "amount", F.col("day").alias("deposit_day"), F.col("account_id").alias("deposit_account"), F.lit(True).alias("sure")
-            ),
-            ["amount", "deposit_day", "deposit_account"],
-            "left",
+        near.where(F.col("transfers") > 0)
+        .select(
+            "amount",
+            F.date_from_unix_date("date").alias("transaction_date"),
+            "account_id",
+            "candidates",
+            *[F.when(single, F.col(f"deposit_{part}")).alias(f"deposit_{part}") for part in PARTS],
         )
+        .join(sure, ["amount", "deposit_date", "deposit_account"], "left")
         .select(
             "amount",
-            F.col("day").alias("transaction_date"),
+            "transaction_date",
             "account_id",
-            F.col("n").alias("candidates"),
-            F.when(F.col("sure"), F.col("id")).alias("deposit_id"),
+            "candidates",
+            F.when(F.col("sure"), F.col("deposit_id")).alias("deposit_id"),
             F.when(F.col("sure"), F.col("deposit_account")).alias("deposit_account_id"),
         )
     )

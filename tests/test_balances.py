@@ -105,6 +105,12 @@ def test_a_transfer_is_matched_only_without_doubt(spark):
     ]
 
 
+def test_movements_are_not_repeated_for_each_day_a_transfer_may_take(spark, capsys):
+    transfers.transfer_counterparties(moved(spark, (1, "2024-01-01", "Transferencia", 10.0))).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Generate" not in plan
+
+
 def test_names_in_revoking_statements_are_quoted(spark):
     grants = spark.createDataFrame(
         [("a`b", "SELECT", "TABLE", "t"), ("gone", "READ FILES", "EXTERNAL LOCATION", "x y"), ("team", "SELECT", "TABLE", "t"), ("ana", "SELECT", "TABLE", "t")],
