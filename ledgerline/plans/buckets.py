@@ -58,25 +58,26 @@ class BucketedTable:
         cols = [F.col(k) for k in self.key]
         return F.pmod(F.xxhash64(*cols), F.lit(self.buckets)).cast("int")
 
-    def locate(self, keys: DataFrame) -> DataFrame:
-        """Partitions (``_bucket``) that hold live rows with the given keys.
+    def locate(self, keys: DataFrame, *columns: str) -> DataFrame:
+        """Partitions (``_bucket``) that hold live rows with the given keys, and ``columns`` of these rows.
 
-        With the default hash layout this is computed from the keys alone.
+        With the default hash layout partitions are computed from the keys alone.
         With a custom layout a row may sit anywhere, so the stored key
         column is searched; for a single numeric key the search is first
         narrowed to the keys' range, which lets Parquet skip row groups
         whose key range lies outside it.
         """
-        if self.layout is None:
+        if self.layout is None and not columns:
             return keys.select(self.bucket_of().alias("_bucket")).distinct()
-        stored = self._raw().where(F.col("_live")).select(*self.key, "_bucket")
+        found = ["_bucket", *columns]
+        stored = self._raw().where(F.col("_live")).select(*dict.fromkeys([*self.key, *found]))
         if len(self.key) == 1:
             k = self.key[0]
             lo, hi = keys.agg(F.min(k), F.max(k)).first()
             if lo is None:
-                return keys.select(F.lit(None).cast("int").alias("_bucket")).limit(0)
+                return stored.select(*found).limit(0)
             stored = stored.where(F.col(k).between(lo, hi))
-        return stored.join(keys.select(*self.key).distinct(), self.key, "left_semi").select("_bucket").distinct()
+        return stored.join(keys.select(*self.key).distinct(), self.key, "left_semi").select(*found).distinct()
 
     def exists(self) -> bool:
         try:

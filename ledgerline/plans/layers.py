@@ -294,7 +294,8 @@ def replace_partitions(
     staged, own_folder = stored_once(
         df.hint("rebalance", *keys), f"{staging_root.rstrip('/')}/{name}", partition_cols
     )
-    _put_in(staged.hint("rebalance", *keys), path, partition_cols)
+    # The stored files hold one partition each, so they are put in as they are, without a shuffle.
+    _put_in(staged, path, partition_cols)
     if own_folder:
         _remove_own_folder(spark, own_folder)
 

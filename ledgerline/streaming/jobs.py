@@ -90,25 +90,26 @@ def movement_store(spark: SparkSession, path: str, schema: T.StructType) -> Buck
 
 
 def upsert_movements(table: BucketedTable, batch: DataFrame, changes_path: str | None = None) -> DataFrame:
-    """Merge a batch into the de-duplicated movements; returns the accounts it changed.
+    """Merge a batch into the de-duplicated movements; returns the accounts it may have changed.
 
     These account ids, which lost or gained movements, are stored before the
     merge rewrites the buckets.  With ``changes_path`` they outlive a restart:
     once the merge has happened, a replay could no longer tell which account a
     corrected movement was taken from.
+
+    Buckets and accounts of every delivered version count as touched.  This takes no shuffle of whole
+    rows, so these move only twice: to find the latest version of each id, and to be stored.
     """
-    incoming = latest_version(batch.select(*MOVEMENT_COLUMNS)).select(*MOVEMENT_COLUMNS)
-    incoming = incoming.withColumn("_bucket", table.bucket_of())
+    incoming = batch.select(*MOVEMENT_COLUMNS).where(F.col("movement_id").isNotNull())
+    earlier = table.locate(incoming.select("movement_id"), "account_id").checkpoint(eager=True)
     touched = (
-        incoming.select("_bucket")
-        .unionByName(table.locate(incoming.select("movement_id")))
+        incoming.select(table.bucket_of().alias("_bucket"))
+        .unionByName(earlier.select("_bucket"))
         .distinct()
         .checkpoint(eager=True)
     )
-    current = table.rows_in_buckets(touched).select(*MOVEMENT_COLUMNS)
-    ids = incoming.select("movement_id")
     changed_accounts = (
-        current.join(ids, "movement_id", "left_semi").select("account_id")
+        earlier.select("account_id")
         .unionByName(incoming.select("account_id"))
         .where(F.col("account_id").isNotNull())
         .distinct()
@@ -116,7 +117,8 @@ def upsert_movements(table: BucketedTable, batch: DataFrame, changes_path: str |
     changed_accounts = (
         stored_once(changed_accounts, changes_path)[0] if changes_path else changed_accounts.checkpoint(eager=True)
     )
-    merged = latest_version(current.unionByName(incoming.drop("_bucket"))).select(*MOVEMENT_COLUMNS)
+    current = table.rows_in_buckets(touched).select(*MOVEMENT_COLUMNS)
+    merged = latest_version(current.unionByName(incoming)).select(*MOVEMENT_COLUMNS)
     table.replace_buckets(merged.withColumn("_bucket", table.bucket_of()), touched)
     return changed_accounts
 

@@ -14,6 +14,7 @@ from ledgerline.operators import audit, changes
 from ledgerline.plans import layers
 from ledgerline.plans.buckets import BucketedTable
 from ledgerline.plans.stores import EVENT_COLUMNS, CustomerStore, GrantStateStore, HistoryStore
+from ledgerline.streaming import jobs
 from ledgerline.streaming.jobs import movement_store, upsert_movements
 
 
@@ -81,6 +82,32 @@ def test_movement_store_moves_corrected_rows_between_months(spark, scratch):
     assert store.read().count() == 3
 
 
+def test_whole_movements_are_shuffled_twice_per_batch(spark, scratch, monkeypatch, capsys):
+    rows = spark.range(20).selectExpr(
+        "id movement_id", "id % 3 account_id", "DATE'2024-01-05' transaction_date", "'Retiro' transaction_type",
+        "1D amount", "'a.csv' file_name", "TIMESTAMP'2024-01-06 00:00:00' arrived_at",
+    )
+    store = movement_store(spark, f"{scratch}/m", rows.schema)
+    store.write_all(rows.limit(0))
+    grouped, put_in = [], layers._put_in
+    latest_version = jobs.latest_version
+
+    def group(df):
+        grouped.append(df)
+        return latest_version(df)
+
+    def put(rows, path, partition_cols):
+        capsys.readouterr()
+        rows.explain()
+        assert "Exchange" not in capsys.readouterr().out
+        put_in(rows, path, partition_cols)
+
+    monkeypatch.setattr(jobs, "latest_version", group)
+    monkeypatch.setattr(layers, "_put_in", put)
+    assert {r.account_id for r in upsert_movements(store, rows).collect()} == {0, 1, 2}
+    assert len(grouped) == 1 and store.read().count() == 20
+
+
 @pytest.fixture()
 def table(spark, scratch):
     rows = spark.range(100).withColumn("v", F.lit(1))
