@@ -45,6 +45,15 @@ def heavy_keys(
     return sorted(t["item"] for t in row["top"] if t["count"] >= threshold)
 
 
+def broadcast_if_few(keys: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``keys`` (a stored or checkpointed list of ids), sent to every task of a join if no longer than ``most``.
+
+    Spark can't tell how short a checkpointed list is, and would shuffle all rows of the other side to meet it.
+    A longer list is shuffled, so memory stays bounded.
+    """
+    return F.broadcast(keys) if keys.count() <= most else keys
+
+
 def _salt(cols: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets))
 

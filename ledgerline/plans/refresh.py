@@ -34,6 +34,7 @@ from ledgerline.operators.metrics import dashboard
 from ledgerline.operators.movements import dedupe_movements
 from ledgerline.operators.quality import data_quality_report, enforce_quality
 from ledgerline.operators.silver import SILVER_COLUMNS, account_activity, account_owners, silver_transactions
+from ledgerline.operators.skew import broadcast_if_few
 from ledgerline.plans.buckets import BucketedTable, month_layout
 from ledgerline.plans.stores import EVENT_COLUMNS, CustomerStore, HistoryStore
 from ledgerline.plans.layers import (
@@ -330,7 +331,8 @@ def erase_customers(spark: SparkSession, wh: Warehouse, requested: DataFrame) ->
     accounts = spark.table(wh.table("bronze", "accounts"))
     shared = accounts.join(ids, "customer_id", "left_anti").select("account_id")
     orphaned = accounts.join(ids, "customer_id", "left_semi").select("account_id").dropna().distinct()
-    orphaned = orphaned.join(shared, "account_id", "left_anti")
+    orphaned = orphaned.join(shared, "account_id", "left_anti").checkpoint()
+    ids, orphaned = broadcast_if_few(ids), broadcast_if_few(orphaned)
     before = layer_state(spark, wh)
     drop_kept_tables(spark, wh)
     for layer, name, gone in (

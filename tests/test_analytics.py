@@ -13,7 +13,7 @@ from ledgerline import tables
 from ledgerline.operators import clustering, graph, gold, movements, quality, sketches
 from ledgerline.operators.neighbours import with_neighbour
 from ledgerline.operators.silver import silver_activity, silver_transactions
-from ledgerline.operators.skew import heavy_keys, join_isolating_hot_keys
+from ledgerline.operators.skew import broadcast_if_few, heavy_keys, join_isolating_hot_keys
 from ledgerline.plans import reports
 
 
@@ -198,3 +198,15 @@ def test_neighbours_match_window_lag_and_lead_across_partitions(spark):
     got = with_neighbour(df, ["k"], "s", ["v"], "previous", partitions=6)
     got = with_neighbour(got, ["k"], "s", ["v"], "next", "next_", partitions=6)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_only_short_lists_of_keys_are_broadcast(spark, capsys):
+    keys, rows = spark.range(10).checkpoint(), spark.range(100)
+    for most, join in ((10, "BroadcastHashJoin"), (9, "SortMergeJoin")):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        try:
+            kept = rows.join(broadcast_if_few(keys, most), "id", "left_anti")
+            kept.explain()
+            assert join in capsys.readouterr().out and kept.count() == 90
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
