@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.plans.layers import replace_partitions
+from ledgerline.plans.layers import path_exists, replace_partitions
 
 
 class BucketedTable:
@@ -86,6 +86,10 @@ class BucketedTable:
         except Exception:
             return False
 
+    def is_unused(self) -> bool:
+        """Whether the table has no rows, and no replacement was ever begun that may have removed some."""
+        return not path_exists(self.spark, self.staging_root) and self.read().isEmpty()
+
     def _raw(self) -> DataFrame:
         stored = self._stored_schema()
         reader = self.spark.read if stored is None else self.spark.read.schema(stored)

@@ -246,6 +246,11 @@ def drop_kept_tables(spark: SparkSession, wh: Warehouse, refresh: str = "*") ->
             spark.sql(f"DROP TABLE {wh.schema(layer)}.{row['tableName']}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def stored_once(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> tuple[DataFrame, str | None]:
     """``df`` as first stored in full at ``path``, and the folder if this call wrote it.
 
@@ -254,13 +259,11 @@ def stored_once(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) ->
     next free folder beside it.
     """
     spark = df.sparkSession
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    fs = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     folder, attempt = path, 0
-    while fs.exists(hadoop.Path(folder)) and not fs.exists(hadoop.Path(folder, "_SUCCESS")):
+    while path_exists(spark, folder) and not path_exists(spark, f"{folder}/_SUCCESS"):
         attempt += 1
         folder = f"{path}-{attempt}"
-    new = not fs.exists(hadoop.Path(folder))
+    new = not path_exists(spark, folder)
     if new:
         df.write.partitionBy(*partition_cols).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder).select(*df.columns), folder if new else None

@@ -99,27 +99,31 @@ def upsert_movements(table: BucketedTable, batch: DataFrame, changes_path: str |
 
     Buckets and accounts of every delivered version count as touched.  This takes no shuffle of whole
     rows, so these move only twice: to find the latest version of each id, and to be stored.
+
+    The first batch has no stored rows to look up or to lose, so it is written straight to its place.  Should
+    that stop half way, a replay merges the batch with what it has stored.
     """
     incoming = batch.select(*MOVEMENT_COLUMNS).where(F.col("movement_id").isNotNull())
-    earlier = table.locate(incoming.select("movement_id"), "account_id").checkpoint(eager=True)
-    touched = (
-        incoming.select(table.bucket_of().alias("_bucket"))
-        .unionByName(earlier.select("_bucket"))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    changed_accounts = (
-        earlier.select("account_id")
-        .unionByName(incoming.select("account_id"))
-        .where(F.col("account_id").isNotNull())
-        .distinct()
-    )
+    changed_accounts, versions, first = incoming.select("account_id"), incoming, table.is_unused()
+    if not first:
+        earlier = table.locate(incoming.select("movement_id"), "account_id").checkpoint(eager=True)
+        touched = (
+            incoming.select(table.bucket_of().alias("_bucket"))
+            .unionByName(earlier.select("_bucket"))
+            .distinct()
+            .checkpoint(eager=True)
+        )
+        changed_accounts = earlier.select("account_id").unionByName(changed_accounts)
+        versions = table.rows_in_buckets(touched).select(*MOVEMENT_COLUMNS).unionByName(incoming)
+    changed_accounts = changed_accounts.where(F.col("account_id").isNotNull()).distinct()
     changed_accounts = (
         stored_once(changed_accounts, changes_path)[0] if changes_path else changed_accounts.checkpoint(eager=True)
     )
-    current = table.rows_in_buckets(touched).select(*MOVEMENT_COLUMNS)
-    merged = latest_version(current.unionByName(incoming)).select(*MOVEMENT_COLUMNS)
-    table.replace_buckets(merged.withColumn("_bucket", table.bucket_of()), touched)
+    merged = latest_version(versions).select(*MOVEMENT_COLUMNS)
+    if first:
+        table.write_all(merged)
+    else:
+        table.replace_buckets(merged.withColumn("_bucket", table.bucket_of()), touched)
     return changed_accounts
 
 

@@ -108,6 +108,42 @@ def test_whole_movements_are_shuffled_twice_per_batch(spark, scratch, monkeypatc
     assert len(grouped) == 1 and store.read().count() == 20
 
 
+def _stop_half_way(table, rows):
+    """Ends like a job killed while it moved its files into place."""
+    BucketedTable.write_all(table, rows.where("movement_id < 7"))
+    raise RuntimeError("stopped")
+
+
+def test_first_batch_of_movements_is_written_once(spark, scratch, monkeypatch, capsys):
+    rows = spark.range(20).selectExpr(
+        "id movement_id", "id % 3 account_id", "DATE'2024-01-05' transaction_date", "'Retiro' transaction_type",
+        "1D amount", "'a.csv' file_name", "TIMESTAMP'2024-01-06 00:00:00' arrived_at",
+    )
+    store = movement_store(spark, f"{scratch}/m", rows.schema)
+    store.write_all(rows.limit(0))
+    put_in, puts = layers._put_in, []
+
+    def put(rows, path, partition_cols):
+        capsys.readouterr()
+        rows.explain()
+        puts.append("Exchange" in capsys.readouterr().out)
+        put_in(rows, path, partition_cols)
+
+    monkeypatch.setattr(layers, "_put_in", put)
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "write_all", lambda rows: _stop_half_way(store, rows))
+        with pytest.raises(RuntimeError):
+            upsert_movements(store, rows, f"{scratch}/changed")
+    assert store.read().count() == 7 and not puts
+    assert {r.account_id for r in upsert_movements(store, rows, f"{scratch}/changed").collect()} == {0, 1, 2}
+    assert store.read().count() == 20 and puts == [False]
+
+    other = movement_store(spark, f"{scratch}/other", rows.schema)
+    other.write_all(rows.limit(0))
+    upsert_movements(other, rows)
+    assert other.read().count() == 20 and len(puts) == 1
+
+
 @pytest.fixture()
 def table(spark, scratch):
     rows = spark.range(100).withColumn("v", F.lit(1))
