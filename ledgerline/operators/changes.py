@@ -97,20 +97,32 @@ def latest_delivered_lines(transactions: DataFrame) -> DataFrame:
     )
 
 
-def merge_transactions(target: DataFrame, source: DataFrame) -> DataFrame:
+def merge_transactions(target: DataFrame, source: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
     """Upsert ``source`` (one row per id) into ``target`` by movement id.
 
     An id in the source takes the source's values (origin ``landing``); other
     ids keep the target's (origin ``movements``).  Applying the same source
     again changes nothing.
+
+    For a target stored in partitions, ``replaced`` lists the partition and ``movement_id`` of its rows whose
+    ids are in the source, and all three have the partition's column.  Rows are then shuffled once, by
+    partition, and lie ready to be stored.  The result gets a column ``_live``: false marks the place that
+    a movement has left for another partition.
     """
     cols = ["account_id", "transaction_date", "transaction_type", "amount"]
-    src = source.select("movement_id", *cols, F.lit("landing").alias("origin"))
+    by = ["movement_id"] if replaced is None else replaced.columns
     origin = F.col("origin") if "origin" in target.columns else F.lit("movements")
-    kept = target.join(source.select("movement_id"), "movement_id", "left_anti").select(
-        "movement_id", *cols, origin.alias("origin")
+    rows = target.select(*by, *cols, origin.alias("origin"), F.lit(0).alias("_rank")).unionByName(
+        source.select(*by, *cols, F.lit("landing").alias("origin"), F.lit(2).alias("_rank"))
     )
-    return kept.unionByName(src)
+    if replaced is not None:
+        left = replaced.withColumn("_rank", F.lit(1))
+        rows = rows.unionByName(left, allowMissingColumns=True).repartition(*[c for c in by if c != "movement_id"])
+    highest = F.max("_rank").over(Window.partitionBy(*by))
+    merged = rows.withColumn("_highest", highest).where("_rank = _highest OR movement_id IS NULL")
+    if replaced is None:
+        return merged.select(*MERGED_COLUMNS)
+    return merged.select(*MERGED_COLUMNS, (F.col("_rank") != 1).alias("_live"), *[c for c in by if c != "movement_id"])
 
 
 def city_at_transaction(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.plans.layers import path_exists, replace_partitions
+from ledgerline.plans.layers import COMPRESSION, path_exists, replace_partitions
 
 
 class BucketedTable:
@@ -103,7 +103,8 @@ class BucketedTable:
         """Replace the whole table with ``df``."""
         self.schema = self.schema or df.schema
         rows = df.withColumn("_bucket", self.bucket_of()).withColumn("_live", F.lit(True))
-        rows.hint("rebalance", F.col("_bucket")).write.mode("overwrite").partitionBy("_bucket").parquet(self.path)
+        writer = rows.hint("rebalance", F.col("_bucket")).write.mode("overwrite").partitionBy("_bucket")
+        writer.parquet(self.path, compression=COMPRESSION)
 
     def rows_in_buckets(self, touched: DataFrame) -> DataFrame:
         """Live rows of the buckets listed in ``touched`` (column ``_bucket``).
@@ -130,6 +131,13 @@ class BucketedTable:
         content = live.select(*data_cols, "_bucket", "_live").unionByName(markers)
         replace_partitions(self.spark, content, self.path, ["_bucket"], self.staging_root, self.batch)
 
+    def put_gathered(self, content: DataFrame) -> None:
+        """Make all buckets that occur in ``content`` hold exactly its rows.
+
+        It has the data columns, ``_live`` and ``_bucket``, and the rows of each bucket lie together in one task.
+        """
+        replace_partitions(self.spark, content, self.path, ["_bucket"], self.staging_root, self.batch, gathered=True)
+
 
 def month_layout(date_col: str, key: str, slices: int = 8) -> Callable[[], Column]:
     """Partition rows by calendar month of ``date_col`` and a hash of ``key``.

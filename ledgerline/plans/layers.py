@@ -24,6 +24,9 @@ from pyspark.sql import types as T
 
 LAYERS = ("raw", "bronze", "silver", "gold")
 
+# Of all stored files.  Zstandard takes clearly less space than Spark's default.
+COMPRESSION = "zstd"
+
 BRONZE_CUSTOMERS = T.StructType(
     [
         T.StructField("customer_id", T.LongType()),
@@ -265,13 +268,13 @@ def stored_once(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) ->
         folder = f"{path}-{attempt}"
     new = not path_exists(spark, folder)
     if new:
-        df.write.partitionBy(*partition_cols).parquet(folder)
+        df.write.partitionBy(*partition_cols).parquet(folder, compression=COMPRESSION)
     return spark.read.schema(df.schema).parquet(folder).select(*df.columns), folder if new else None
 
 
 def _put_in(rows: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_cols).parquet(path)
+    writer.partitionBy(*partition_cols).parquet(path, compression=COMPRESSION)
 
 
 def replace_partitions(
@@ -281,6 +284,7 @@ def replace_partitions(
     partition_cols: list[str],
     staging_root: str,
     batch: str | None = None,
+    gathered: bool = False,
 ) -> None:
     """Overwrite only the partitions of ``path`` that ``df`` has rows for.
 
@@ -291,11 +295,13 @@ def replace_partitions(
     Give each ``batch`` a name of its own if it is run again after a failure.  Should the
     overwrite stop half way, the next run of the batch puts in the same stored rows; it needs
     nothing from partitions that the stopped one may have removed.
+
+    With ``gathered``, the rows of each partition already lie together in one task and are not shuffled again.
     """
     keys = [F.col(c) for c in partition_cols]
     name = batch or f"staging-{uuid.uuid4().hex[:12]}"
     staged, own_folder = stored_once(
-        df.hint("rebalance", *keys), f"{staging_root.rstrip('/')}/{name}", partition_cols
+        df if gathered else df.hint("rebalance", *keys), f"{staging_root.rstrip('/')}/{name}", partition_cols
     )
     # The stored files hold one partition each, so they are put in as they are, without a shuffle.
     _put_in(staged, path, partition_cols)

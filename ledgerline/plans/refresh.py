@@ -429,23 +429,27 @@ def landing_transaction_updates(lines: DataFrame) -> DataFrame:
     return changes.latest_delivered_lines(parsed)
 
 
-def merge_into_movements(spark: SparkSession, table: BucketedTable, source: DataFrame) -> DataFrame:
+def earlier_versions(table: BucketedTable, source: DataFrame, *columns: str) -> DataFrame:
+    """Partition, id and ``columns`` of the stored movements whose ids are in ``source``, kept beyond a merge."""
+    ensure_checkpoint_dir(table.spark)
+    return table.locate(source.select("movement_id"), "movement_id", *columns).checkpoint(eager=True)
+
+
+def merge_into_movements(
+    spark: SparkSession, table: BucketedTable, source: DataFrame, earlier: DataFrame | None = None
+) -> DataFrame:
     """Upsert ``source`` into the stored movements, rewriting only touched partitions.
 
     Touched are the partitions the source rows belong to and those holding
-    earlier versions of their ids.  Returns the merged table read back.
+    earlier versions of their ids (``earlier``, see :func:`earlier_versions`).  Returns the merged table read back.
+
+    Only ids are compared across partitions.  Whole rows are shuffled once, to the partition they are stored in.
     """
-    ensure_checkpoint_dir(spark)
+    earlier = earlier_versions(table, source) if earlier is None else earlier
     src = source.withColumn("_bucket", table.bucket_of())
-    touched = (
-        src.select("_bucket")
-        .unionByName(table.locate(source.select("movement_id")))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    current = table.rows_in_buckets(touched)
-    merged = changes.merge_transactions(current.drop("_bucket"), source)
-    table.replace_buckets(merged.withColumn("_bucket", table.bucket_of()), touched)
+    replaced = earlier.select("_bucket", "movement_id")
+    touched = src.select("_bucket").unionByName(replaced.select("_bucket"))
+    table.put_gathered(changes.merge_transactions(table.rows_in_buckets(touched), src, replaced))
     return table.read()
 
 
@@ -517,14 +521,11 @@ def incremental_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     gold.write_all(customer_summary_from_sources(before, accounts, holders))
 
     source = landing_transaction_updates(tables.landing_lines(spark, data_dir))
-    old_accounts = before.join(source.select("movement_id"), "movement_id", "left_semi").select("account_id")
-    new_accounts = source.select("account_id")
-    changed = old_accounts.unionByName(new_accounts).where(F.col("account_id").isNotNull()).distinct()
-    # The changed accounts read the movements as they were before the merge,
-    # so they are materialised (reliable checkpoint) before it rewrites them.
-    ensure_checkpoint_dir(spark)
-    changed = changed.checkpoint(eager=True)
-    after = merge_into_movements(spark, target, source)
+    # The accounts that lose a movement are known only before the merge.
+    earlier = earlier_versions(target, source, "account_id")
+    changed = earlier.select("account_id").unionByName(source.select("account_id"))
+    changed = changed.where(F.col("account_id").isNotNull()).distinct().checkpoint(eager=True)
+    after = merge_into_movements(spark, target, source, earlier)
     return refresh_gold_incrementally(spark, gold, after, accounts, holders, changed).select(*GOLD_COLUMNS)
 
 
