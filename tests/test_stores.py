@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import tables
 from ledgerline.operators import audit, changes
-from ledgerline.plans import layers
+from ledgerline.plans import layers, refresh
 from ledgerline.plans.buckets import BucketedTable
 from ledgerline.plans.stores import EVENT_COLUMNS, CustomerStore, GrantStateStore, HistoryStore
 from ledgerline.streaming import jobs
@@ -144,6 +144,48 @@ def test_first_batch_of_movements_is_written_once(spark, scratch, monkeypatch, c
     assert other.read().count() == 20 and len(puts) == 1
 
 
+def test_merge_shuffles_stored_movements_once(spark, scratch, monkeypatch, capsys):
+    columns = "movement_id bigint, account_id bigint, transaction_date date, transaction_type string, amount double"
+    january, march = dt.date(2024, 1, 5), dt.date(2024, 3, 10)
+    stored = spark.createDataFrame([(i, i % 3, january, "Retiro", 1.0) for i in range(1, 6)], columns).selectExpr(
+        "*", "'a.csv' file_name", "TIMESTAMP'2024-01-06 00:00:00' arrived_at"
+    )
+    # Made-up deliveries: id 1 moves to March and another account, id 2 gets another amount, id 9 is new.
+    source = spark.createDataFrame(
+        [(1, 7, march, "Retiro", 1.0), (2, 2, january, "Retiro", 8.0), (9, 8, None, None, None)], columns
+    )
+    table = refresh.stored_movements(spark, f"{scratch}/m", stored)
+    plans, searches, stored_once, locate = [], [], layers.stored_once, table.locate
+
+    def store(df, *args):
+        capsys.readouterr()
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return stored_once(df, *args)
+
+    monkeypatch.setattr(layers, "stored_once", store)
+    monkeypatch.setattr(table, "locate", lambda *args: searches.append(args[1:]) or locate(*args))
+    # As for a source that is too large to be sent to every task.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        earlier = refresh.earlier_versions(table, source, "account_id")
+        for _ in range(2):
+            merged = refresh.merge_into_movements(spark, table, source, earlier)
+            assert _rows(merged.select("movement_id", "account_id", "transaction_date", "amount", "origin")) == [
+                (1, 7, march, 1.0, "landing"),
+                (2, 2, january, 8.0, "landing"),
+                (3, 0, january, 1.0, "movements"),
+                (4, 1, january, 1.0, "movements"),
+                (5, 2, january, 1.0, "movements"),
+                (9, 8, None, None, "landing"),
+            ]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {r.account_id for r in earlier.collect()} == {1, 2} and len(searches) == 1
+    assert [plan.count("Exchange ") for plan in plans] == [1, 1]
+
+
 @pytest.fixture()
 def table(spark, scratch):
     rows = spark.range(100).withColumn("v", F.lit(1))
