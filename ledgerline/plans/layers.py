@@ -132,7 +132,8 @@ def create_layers(spark: SparkSession, wh: Warehouse) -> DataFrame:
         )
     for layer, name, schema in TABLES:
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {wh.table(layer, name)} ({_ddl(schema)}) USING {wh.fmt}"
+            f"CREATE TABLE IF NOT EXISTS {wh.table(layer, name)} ({_ddl(schema)}) USING {wh.fmt} "
+            f"OPTIONS (compression '{COMPRESSION}')"
         )
     return layer_state(spark, wh)
 

@@ -52,6 +52,19 @@ def test_safe_overwrite_binds_by_position_and_keeps_rows_on_failure(spark, scrat
     assert spark.table(gold).count() == 0
 
 
+def test_tables_stay_compressed_with_zstandard_when_overwritten(spark, scratch):
+    wh = _wh(scratch)
+    layers.create_layers(spark, wh)
+    for n in (1, 2):
+        layers.safe_overwrite(
+            spark,
+            wh.table("bronze", "transactions"),
+            spark.range(n).selectExpr("id", "id", "date '2024-01-01'", "'Retiro'", "1.0D"),
+        )
+        files = [p.name for p in Path(scratch).rglob("*.parquet") if p.is_file()]
+        assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
 def test_a_stopped_overwrite_leaves_a_readable_table(spark, scratch, monkeypatch):
     wh = _wh(scratch)
     layers.create_layers(spark, wh)
