similar_customers: list names under fewer pieces, and shuffle them once

Symptom: finding customers with similar names shuffled far more data than it read, and read the customers twice.
Evidence: over 507,500 customers it wrote 675 MB of shuffle data and read 703 MB; 483 MB of it were the 36 pieces under which each name was looked up, apart from 3 under which it was found.
Fix: a name now has about 7 pieces that serve both sides of the join, so Spark shuffles them once and uses them twice; ids travel along, which saves the two joins that fetched them.
Effect: at 1 GB of input CPU 1464 -> 432 s, shuffle 9.31 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 53 -> 9 s, peak JVM execution memory of a task 204 -> 202 MB; at 6 GB of input CPU 9137 -> 1769 s, shuffle 55.86 -> 10.11 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 1.07 GB, longest task 434 -> 33 s, peak JVM execution memory of a task 772 -> 302 MB; with hot keys, at 1 GB of input CPU 1559 -> 450 s, shuffle 9.25 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 61 -> 11 s, peak JVM execution memory of a task 204 -> 202 MB.

@@ -1,12 +1,17 @@
 """Likely duplicate customers: same day of birth, names a typing error or two apart.
 
 Comparing all customers born on one day with each other would grow with the square of their number.
-Instead a name is cut into three pieces.  Two edits can touch two of them at most, so the
-third occurs unchanged in every similar name, moved by two places at most.  Spark joins on that
-piece, and only the pairs it finds are compared letter by letter.
+Instead each name is listed under a few of its pieces, and only names that share one are compared
+letter by letter.
 
-A name has dozens of pieces, so their table is far larger than Spark estimates from the customers.
-The joins are therefore always shuffled: a broadcast would gather the pieces in the driver.
+Take two names at most two edits apart, and cut the longer one into a start and an end of ``size``
+letters and a longer middle.  If no edit touches the start, both names start alike; if none touches
+the end, they end alike.  Otherwise there is one edit in each, so the middle is whole in both
+names, moved by one place at most.  A name is therefore listed under its start, its end, and two
+pieces of its middle that begin one place apart.
+
+The table of pieces is far larger than Spark estimates from the customers.  It is therefore always
+shuffled, once for both sides of the join: a broadcast would gather it in the driver.
 """
 
 from __future__ import annotations
@@ -20,18 +25,18 @@ from ledgerline.functions.text import full_name, strip_spaces
 
 #: Stands for a birth date that nobody knows.
 UNKNOWN_BIRTH_DATE = dt.date(1900, 1, 1)
+#: The pieces of a name are chosen for two edits.
 MAX_EDITS = 2
 
-# Pieces of a name of ``n`` characters: its length, the piece's number and its text.
-_PIECES = """transform(sequence(0, {k}), i -> struct(
-    n, i, substring(name, int(n * i div ({k} + 1)) + 1, int(n * (i + 1) div ({k} + 1) - n * i div ({k} + 1))) AS piece))"""
-
-# Where the pieces of a name of ``l`` characters, no longer than this one, may be found in this one.
-_PLACES = """array_distinct(flatten(flatten(transform(sequence(greatest(n - {k}, 1), n), l -> transform(sequence(0, {k}), i ->
-    transform(
-        filter(sequence(-{k}, {k}), d -> l * i div ({k} + 1) + d >= 0 AND l * (i + 1) div ({k} + 1) + d <= n),
-        d -> struct(l AS n, i, substring(name, int(l * i div ({k} + 1) + d) + 1,
-                                         int(l * (i + 1) div ({k} + 1) - l * i div ({k} + 1))) AS piece)))))))"""
+# The longer name of a pair has up to two letters more than this one, and its length gives the size of the pieces.
+# Pieces of the start and the end are marked as such.
+_PIECES = """array_distinct(flatten(transform(
+    array_distinct(transform(sequence(length(name), length(name) + 2), longer -> int((longer - 1) div 3))),
+    size -> array(
+        concat('^', left(name, size)),
+        concat(right(name, size), '$'),
+        substring(name, size + 1, size),
+        substring(name, size + 2, size)))))"""
 
 
 def similar_customers(holders: DataFrame) -> DataFrame:
@@ -46,22 +51,20 @@ def similar_customers(holders: DataFrame) -> DataFrame:
         .where(F.col("holder_id").isNotNull() & F.col("name").isNotNull() & (F.col("birth_date") != F.lit(UNKNOWN_BIRTH_DATE)))
         .distinct()
     )
-    names = records.select("birth_date", "name").distinct().withColumn("n", F.length("name"))
-    pieces = names.select("birth_date", F.col("name").alias("name_a"), F.explode(F.expr(_PIECES.format(k=MAX_EDITS))).alias("at"))
-    places = names.select("birth_date", F.col("name").alias("name_b"), F.explode(F.expr(_PLACES.format(k=MAX_EDITS))).alias("at"))
-    similar = (
-        pieces.select("birth_date", "name_a", "at.*")
-        .join(places.select("birth_date", "name_b", "at.*").hint("merge"), ["birth_date", "n", "i", "piece"])
-        .select("birth_date", "name_a", "name_b", F.levenshtein("name_a", "name_b", MAX_EDITS).alias("edits"))
-        .where(F.col("edits") >= 0)
-        .distinct()
-    )
-    a = records.select("birth_date", F.col("name").alias("name_a"), F.col("holder_id").alias("a"))
-    b = records.select("birth_date", F.col("name").alias("name_b"), F.col("holder_id").alias("b"))
+    pieces = records.select("*", F.posexplode(F.expr(_PIECES)).alias("number", "piece"))
+    # Equal names have all pieces in common, and are paired under the first.
+    first = (F.col("a.number") == 0) & (F.col("b.number") == 0)
+    paired = (F.col("a.holder_id") < F.col("b.holder_id")) & (first | (F.col("a.name") != F.col("b.name")))
     return (
-        similar.join(a.hint("merge"), ["birth_date", "name_a"])
-        .join(b.hint("merge"), ["birth_date", "name_b"])
-        .where(F.col("a") != F.col("b"))
-        .groupBy(F.least("a", "b").alias("holder_a"), F.greatest("a", "b").alias("holder_b"))
+        pieces.alias("a")
+        .join(pieces.alias("b").hint("merge"), ["birth_date", "piece"])
+        .where(paired)
+        .select(
+            F.col("a.holder_id").alias("holder_a"),
+            F.col("b.holder_id").alias("holder_b"),
+            F.levenshtein("a.name", "b.name", MAX_EDITS).alias("edits"),
+        )
+        .where(F.col("edits") >= 0)
+        .groupBy("holder_a", "holder_b")
         .agg(F.min("edits").alias("edits"))
     )

@@ -51,6 +51,34 @@ def test_similar_names_equal_those_of_all_pairs(spark):
     assert {(r.holder_a, r.holder_b): r.edits for r in found.collect()} == expected
 
 
+def test_names_meet_wherever_their_two_edits_are(spark):
+    rng = random.Random(8)
+    rows = []
+    for day in range(600):
+        # Made-up names: one on each day, and the same after two edits.
+        name = rng.choices("abcdefghijkl", k=rng.randrange(2, 14))
+        edited = list(name)
+        for _ in range(2):
+            at = rng.randrange(len(edited) + 1)
+            edited[at : at + rng.randrange(2)] = rng.choice(["", "z"])
+        born = dt.date(1950, 1, 1) + dt.timedelta(day)
+        rows += [(2 * day, "Ana", "".join(name), None, born, None), (2 * day + 1, "Ana", "".join(edited), None, born, None)]
+    found = {(r.holder_a, r.holder_b): r.edits for r in similar_customers(spark.createDataFrame(rows, HOLDER)).collect()}
+    assert found == {(a[0], b[0]): edits(f"ana {a[2]}", f"ana {b[2]}") for a, b in zip(rows[::2], rows[1::2])}
+
+
+def test_pieces_of_names_are_shuffled_once(spark, capsys):
+    born = dt.date(1980, 1, 1)
+    # A made-up customer who is listed twice, one with a shorter name, and one unlike both.
+    rows = [(1, "Ana", "Gil", None, born, None)] * 2 + [(2, "Ana", "Gi", None, born, None), (3, "Maria Fernanda", "Rodriguez", None, born, None)]
+    found = similar_customers(spark.createDataFrame(rows, HOLDER))
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 1)]
+    found.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    # Distinct records, their pieces, and the pairs.
+    assert plan.count("- Exchange hashpartitioning") == 3
+
+
 def test_pieces_of_names_are_never_gathered_in_the_driver(spark, capsys):
     similar_customers(spark.createDataFrame([(1, "Ana", "Gil", None, dt.date(1980, 1, 1), None)], HOLDER)).explain()
     plan = capsys.readouterr().out
