transfer_counterparties: count deposits and transfers after a single shuffle

Symptom: matching transfers with deposits shuffled far more data than the movements it read.
Evidence: over 5,000,000 movements it wrote 1045 MB of shuffle data and read 1817 MB; the latest versions of movements were worked out five times, and their counts by account and by day went through four joins.
Fix: movements of one amount and 15 days are brought together once, and windows count there what is in reach; a movement at the edge of such a period gets a second row in the next one, which is about a quarter of them.
Effect: at 1 GB of input CPU 1712 -> 654 s, shuffle 10.45 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 671 -> 570 MB; at 6 GB of input CPU 8726 -> 2622 s, shuffle 57.59 -> 18.42 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 5.54 GB, longest task 30 -> 15 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 1796 -> 538 s, shuffle 10.28 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 671 -> 604 MB.

@@ -3,11 +3,13 @@
 A transfer doesn't name the receiving account.  A deposit of the same amount in another
 account, on the same day or shortly after, is a candidate.
 
-Round amounts occur on very many transfers and deposits, so they are never paired one by one.  Both
-are counted per amount, day and account, and windows add up the days in reach; the candidates
-of a transfer are all deposits of its amount and days less those in its own account.  The XOR of
-the ids is kept along with each count.  Taking one XOR from the other leaves the id itself where a
-single deposit remains.
+Round amounts occur on very many transfers and deposits, so they are never paired one by one.
+Windows count them: the candidates of a transfer are all deposits of its amount and days less those
+in its own account.  The XOR of the ids is kept along with each count.  Taking one XOR from the
+other leaves the id itself where a single deposit remains.
+
+All windows look at the movements of one amount and one period of days, so rows are shuffled once
+for all of them, and a frequent amount is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -18,31 +20,22 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import type_key
 from ledgerline.operators.movements import dedupe_movements
 
-#: What is kept of deposits along with their number: XORs of their ids, accounts and days.
-PARTS = ["id", "account", "date"]
-
 
-def _if_odd(n: str, value: str) -> Column:
-    """The XOR of ``n`` times the same value."""
-    return F.when(F.col(n) % 2 == 1, F.col(value))
+def _by_period(movements: DataFrame, within_days: int) -> DataFrame:
+    """``movements`` with the ``period`` of their ``day``, and ``is_home``.
 
+    Those at the edge of a period are in reach of its neighbour, and get a second row there (not
+    ``is_home``).  A period is long enough for about a quarter of second rows, and never a third.
+    """
 
-def _in_reach(counts: DataFrame, by: list[str], within_days: int, prefix: str) -> DataFrame:
-    """``counts`` of each ``by`` and ``date`` with the deposits up to ``within_days`` later and the transfers as long before.
+    def period(day: Column) -> Column:
+        return F.floor(day / (7 * within_days + 1))
 
-    A window holds one row a day at most.
-    """
-    days = Window.partitionBy(*by).orderBy("date")
-    later, before = days.rangeBetween(0, within_days), days.rangeBetween(-within_days, 0)
-    zero = F.lit(0)
-    parts = {"id": F.col("deposit_ids"), "account": F.col("deposit_accounts"), "date": _if_odd("deposits", "date")}
-    return counts.select(
-        *by,
-        "date",
-        *[c for c in ("transfers", "deposits") if prefix == "own"],
-        F.sum("deposits").over(later).alias(f"{prefix}_deposits"),
-        F.sum("transfers").over(before).alias(f"{prefix}_transfers"),
-        *[F.coalesce(F.bit_xor(value).over(later), zero).alias(f"{prefix}_{part}") for part, value in parts.items()],
+    day, step = F.col("day"), F.col("step")
+    steps = movements.sparkSession.range(-1, 2, numPartitions=1).toDF("step")
+    in_reach = (period(day) + step).between(period(day - within_days), period(day + within_days))
+    return movements.join(F.broadcast(steps), in_reach).select(
+        *movements.columns, (period(day) + step).alias("period"), (step == 0).alias("is_home")
     )
 
 
@@ -51,63 +44,51 @@ def transfer_counterparties(movements: DataFrame, within_days: int = 2) -> DataF
 
     There is none if the transfer has one candidate, and that deposit is a candidate of no other transfer.
     """
-    kind = type_key("transaction_type")
-    known = dedupe_movements(movements).where(
-        F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull() & (F.col("amount") > 0)
-    )
-    is_transfer, is_deposit = kind == "TRANSFERENCIA", kind == "DEPOSITO"
-    transfers = known.where(is_transfer)
-    cells = (
-        known.where(is_transfer | is_deposit)
-        .groupBy("amount", "account_id", F.unix_date("transaction_date").alias("date"))
-        .agg(
-            F.count(F.when(is_transfer, 1)).alias("transfers"),
-            F.count(F.when(is_deposit, 1)).alias("deposits"),
-            F.bit_xor(F.when(is_deposit, F.col("movement_id"))).alias("deposit_ids"),
+    kind, is_transfer = type_key("transaction_type"), F.col("transfer_id").isNotNull()
+    known = (
+        dedupe_movements(movements)
+        .where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull() & (F.col("amount") > 0))
+        .where(kind.isin("TRANSFERENCIA", "DEPOSITO"))
+        .select(
+            F.when(kind == "TRANSFERENCIA", F.col("movement_id")).alias("transfer_id"),
+            F.when(kind == "DEPOSITO", F.col("movement_id")).alias("deposit_id"),
+            "account_id",
+            F.unix_date("transaction_date").alias("day"),
+            "amount",
         )
-        .withColumn("deposit_accounts", _if_odd("deposits", "account_id"))
-    )
-    totals = cells.groupBy("amount", "date").agg(
-        F.sum("transfers").alias("transfers"),
-        F.sum("deposits").alias("deposits"),
-        F.bit_xor("deposit_ids").alias("deposit_ids"),
-        F.bit_xor("deposit_accounts").alias("deposit_accounts"),
     )
-    own = _in_reach(cells, ["amount", "account_id"], within_days, "own")
-    near = own.join(_in_reach(totals, ["amount"], within_days, "all"), ["amount", "date"]).select(
-        "amount",
-        "date",
-        "account_id",
-        "transfers",
-        "deposits",
-        (F.col("all_deposits") - F.col("own_deposits")).alias("candidates"),
-        (F.col("all_transfers") - F.col("own_transfers")).alias("wanted"),
-        *[F.col(f"all_{part}").bitwiseXOR(F.col(f"own_{part}")).alias(f"deposit_{part}") for part in PARTS],
-    )
-    # Deposits that are a candidate of one transfer only.
-    sure = near.where((F.col("deposits") > 0) & (F.col("wanted") == 1)).select(
-        "amount", F.col("date").alias("deposit_date"), F.col("account_id").alias("deposit_account"), F.lit(True).alias("sure")
+
+    def in_reach(*by: str) -> tuple[Column, Column]:
+        """Number and XOR of the deposits in reach of a transfer; number of the transfers in reach of a deposit."""
+        days = Window.partitionBy("amount", "period", *by).orderBy("day")
+        later, before = days.rangeBetween(0, within_days), days.rangeBetween(-within_days, 0)
+        number = F.when(is_transfer, F.count("deposit_id").over(later)).otherwise(F.count("transfer_id").over(before))
+        return number, F.coalesce(F.bit_xor("deposit_id").over(later), F.lit(0))
+
+    number, ids = in_reach()
+    own_number, own_ids = in_reach("account_id")
+    others = (
+        _by_period(known, within_days)
+        .withColumns({"number": number, "ids": ids})
+        .where(is_transfer | (F.col("number") > 0))
+        .withColumns({"number": F.col("number") - own_number, "ids": F.col("ids").bitwiseXOR(own_ids)})
+        # Of the deposits, only those that are a candidate of one transfer can be told for sure.
+        .where((is_transfer & F.col("is_home")) | (~is_transfer & (F.col("number") == 1)))
+        .withColumn("deposit_id", F.when(~is_transfer, F.col("deposit_id")).when(F.col("number") == 1, F.col("ids")))
     )
-    single = F.col("candidates") == 1
-    found = (
-        near.where(F.col("transfers") > 0)
+    # A transfer and its only candidate now have the same deposit_id.
+    same_deposit = Window.partitionBy("amount", "period", "deposit_id")
+    receiver = F.max(F.when(~is_transfer, F.col("account_id"))).over(same_deposit)
+    return (
+        others.withColumn("deposit_account_id", receiver)
+        .where(is_transfer)
         .select(
-            "amount",
-            F.date_from_unix_date("date").alias("transaction_date"),
+            F.col("transfer_id").alias("movement_id"),
             "account_id",
-            "candidates",
-            *[F.when(single, F.col(f"deposit_{part}")).alias(f"deposit_{part}") for part in PARTS],
-        )
-        .join(sure, ["amount", "deposit_date", "deposit_account"], "left")
-        .select(
+            F.date_from_unix_date("day").alias("transaction_date"),
             "amount",
-            "transaction_date",
-            "account_id",
-            "candidates",
-            F.when(F.col("sure"), F.col("deposit_id")).alias("deposit_id"),
-            F.when(F.col("sure"), F.col("deposit_account")).alias("deposit_account_id"),
+            F.col("number").alias("candidates"),
+            F.when(F.col("deposit_account_id").isNotNull(), F.col("deposit_id")).alias("deposit_id"),
+            "deposit_account_id",
         )
     )
-    return transfers.join(found, ["amount", "transaction_date", "account_id"]).select(
-        "movement_id", "account_id", "transaction_date", "amount", "candidates", "deposit_id", "deposit_account_id"
-    )

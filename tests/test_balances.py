@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import hmac
+import random
 import uuid
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -111,6 +113,35 @@ def test_movements_are_not_repeated_for_each_day_a_transfer_may_take(spark, caps
     assert "Window" in plan and "Generate" not in plan
 
 
+@pytest.mark.parametrize("within_days", [0, 2])
+def test_transfers_are_matched_as_by_comparing_all_pairs(spark, within_days):
+    rng = random.Random(4)
+    # Made-up movements of few accounts and amounts over two months, some without an account or a day.
+    rows = [
+        (rng.choice([1, 2, 3, 4, None]), f"{start + dt.timedelta(rng.randrange(60))}", rng.choice(["Transferencia", " deposito", "Retiro", None]), rng.choice([5.0, 7.5, 9.0, 0.0, None]))
+        for start in (day("1969-12-01"), day("2024-01-01"))
+        for _ in range(400)
+    ]
+    m = moved(spark, *rows).withColumn("transaction_date", F.expr("if(movement_id % 50 = 0, NULL, transaction_date)"))
+    known = [(i, account, day(on), kind, amount) for i, (account, on, kind, amount) in enumerate(rows) if account and amount and i % 50]
+    sent, received = ([r for r in known if r[3] == kind] for kind in ("Transferencia", " deposito"))
+    reach = {t[0]: [d for d in received if d[1] != t[1] and d[4] == t[4] and 0 <= (d[2] - t[2]).days <= within_days] for t in sent}
+    wanted = Counter(d[0] for found in reach.values() for d in found)
+    expected = set()
+    for t in sent:
+        sure = len(reach[t[0]]) == 1 and wanted[reach[t[0]][0][0]] == 1
+        expected.add((t[0], t[1], t[2], t[4], len(reach[t[0]]), *(reach[t[0]][0][:2] if sure else (None, None))))
+    assert len({e[5] for e in expected}) > 5
+    # Repeated rows count once.
+    assert sorted(map(tuple, transfers.transfer_counterparties(m.union(m), within_days).collect())) == sorted(expected)
+
+
+def test_transfers_and_deposits_are_shuffled_once_to_be_matched(spark, capsys):
+    transfers.transfer_counterparties(moved(spark, (1, "2024-01-01", "Transferencia", 10.0))).explain()
+    # The latest versions of movements, and those of one amount.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_names_in_revoking_statements_are_quoted(spark):
     grants = spark.createDataFrame(
         [("a`b", "SELECT", "TABLE", "t"), ("gone", "READ FILES", "EXTERNAL LOCATION", "x y"), ("team", "SELECT", "TABLE", "t"), ("ana", "SELECT", "TABLE", "t")],
