@@ -488,11 +488,14 @@ def refresh_gold_incrementally(
     only the buckets holding them are rewritten; other rows stay as stored.
     The result equals a full rebuild over ``movements_after``.
     """
+    ensure_checkpoint_dir(spark)
     owners = account_owners(accounts, holders)
+    # Every step below needs these ids.
     affected = (
         owners.join(changed_accounts.select("account_id").distinct(), "account_id", "left_semi")
         .select("customer_id")
         .distinct()
+        .checkpoint(eager=True)
     )
     their_accounts = owners.join(affected, "customer_id", "left_semi")
     # Only movements of the affected customers' accounts are aggregated.
@@ -520,7 +523,9 @@ def incremental_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     before = target.read()
     gold.write_all(customer_summary_from_sources(before, accounts, holders))
 
-    source = landing_transaction_updates(tables.landing_lines(spark, data_dir))
+    # The lines are parsed once for all steps of the merge.
+    ensure_checkpoint_dir(spark)
+    source = landing_transaction_updates(tables.landing_lines(spark, data_dir)).checkpoint(eager=True)
     # The accounts that lose a movement are known only before the merge.
     earlier = earlier_versions(target, source, "account_id")
     changed = earlier.select("account_id").unionByName(source.select("account_id"))

@@ -82,6 +82,29 @@ def test_movement_store_moves_corrected_rows_between_months(spark, scratch):
     assert store.read().count() == 3
 
 
+def test_delivery_and_affected_customers_are_worked_out_once_for_gold(spark, sf0001, monkeypatch, capsys):
+    def explained(df):
+        capsys.readouterr()
+        df.explain()
+        return capsys.readouterr().out
+
+    merge, replace, plans = refresh.merge_into_movements, BucketedTable.replace_buckets, []
+
+    def merge_source(session, table, source, earlier):
+        plans.append(explained(source))
+        return merge(session, table, source, earlier)
+
+    def replace_touched(table, new_rows, touched):
+        plans.append(explained(touched))
+        replace(table, new_rows, touched)
+
+    monkeypatch.setattr(refresh, "merge_into_movements", merge_source)
+    monkeypatch.setattr(BucketedTable, "replace_buckets", replace_touched)
+    assert not refresh.incremental_gold_job(spark, sf0001).isEmpty()
+    # Both were stored: neither the delivered lines nor the accounts are read again.
+    assert len(plans) == 2 and not [plan for plan in plans if "FileScan" in plan]
+
+
 def test_whole_movements_are_shuffled_twice_per_batch(spark, scratch, monkeypatch, capsys):
     rows = spark.range(20).selectExpr(
         "id movement_id", "id % 3 account_id", "DATE'2024-01-05' transaction_date", "'Retiro' transaction_type",
